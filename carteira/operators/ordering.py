@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART, _POS, _MID, _TIE = "__part", "__pos", "__mid", "__tie"
+_PART, _POS, _MID, _TIE = "__nr_part", "__nr_pos", "__nr_mid", "__nr_tie"
 _LOW_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -43,26 +43,26 @@ def number_rows(df: DataFrame, order_by: list[str | Column], name: str,
               .withColumn(_MID, F.monotonically_increasing_id())
               .withColumn(_PART, F.shiftright(F.col(_MID), _LOW_BITS))
               .withColumn(_POS, F.col(_MID).bitwiseAND(F.lit((1 << _LOW_BITS) - 1))))
-    aggs = [F.count(F.lit(1)).alias("__n")]
+    aggs = [F.count(F.lit(1)).alias("__nr_n")]
     if running_sum:
-        aggs.append(F.sum(running_sum).alias("__s"))
+        aggs.append(F.sum(running_sum).alias("__nr_s"))
     sizes = tagged.groupBy(_PART).agg(*aggs)
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         _PART,
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
-        *([F.sum("__s").over(before).alias("__off_s")] if running_sum else []),
+        F.coalesce(F.sum("__nr_n").over(before), F.lit(0)).alias("__nr_off_n"),
+        *([F.sum("__nr_s").over(before).alias("__nr_off_s")] if running_sum else []),
     )
     out = tagged.join(F.broadcast(offsets), _PART, "left")
-    out = out.withColumn(name, (F.col("__off_n") + F.col(_POS) + 1).cast("bigint"))
+    out = out.withColumn(name, (F.col("__nr_off_n") + F.col(_POS) + 1).cast("bigint"))
     if running_sum:
         within = (Window.partitionBy(_PART).orderBy(_POS)
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         out = out.withColumn(
             running_name or f"{running_sum}_acumulado",
-            F.coalesce(F.col("__off_s"), F.lit(0)) + F.sum(running_sum).over(within),
+            F.coalesce(F.col("__nr_off_s"), F.lit(0)) + F.sum(running_sum).over(within),
         )
-    return out.drop(_PART, _POS, _MID, _TIE, "__off_n", "__off_s")
+    return out.drop(_PART, _POS, _MID, _TIE, "__nr_off_n", "__nr_off_s")
 
 
 def average_ranks(df: DataFrame, value: str, name: str, group: str | None = None) -> DataFrame:

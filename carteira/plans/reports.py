@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carteira import DEFAULT_REF_DATE as REF
-from carteira.plans import actuarial, commercial
-from carteira.plans.warehouse import warehouse_for
+from carteira.plans import (actuarial, adhoc, commercial, concentration, quality, segmentation, utilization,
+                            warehouse)
+from carteira.plans.warehouse import session_location, warehouse_for
+from carteira.sources import raw, storage
+from carteira.sources.raw import ENTITIES
+from carteira.streaming import claims as stream
 
 QUARTER = ("2025-04-01", "2025-06-30")
+CLAIM_FILES = "utilizacao*.parquet"  # raw claim files in the extract folder
 
 
 def _wh(spark: SparkSession, raw_dir: str):
@@ -176,3 +181,237 @@ def loss_ratio_by_employer_month(spark: SparkSession, raw_dir: str) -> DataFrame
 
 def claims_without_exposure(spark: SparkSession, raw_dir: str) -> DataFrame:
     return actuarial.claims_without_exposure(_wh(spark, raw_dir), REF)
+
+
+# Concentration and high-cost claimants --------------------------------------
+def claims_with_member(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.claims_with_member(_wh(spark, raw_dir))
+
+
+def member_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.member_cost(claims_with_member(spark, raw_dir))
+
+
+def lorenz_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.lorenz_curve(member_cost(spark, raw_dir))
+
+
+def top_cost_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.top_cost_share(member_cost(spark, raw_dir))
+
+
+def member_cost_gini(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.member_cost_gini(member_cost(spark, raw_dir))
+
+
+def population_for_half_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.population_for_half_cost(lorenz_curve(spark, raw_dir))
+
+
+def high_cost_claim_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
+    claims = claims_with_member(spark, raw_dir)
+    return concentration.high_cost_claim_flags(claims, concentration.member_cost(claims))
+
+
+def frequency_severity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.frequency_severity(high_cost_claim_flags(spark, raw_dir))
+
+
+def age_histogram_by_group(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.age_histogram_by_group(high_cost_claim_flags(spark, raw_dir))
+
+
+def median_age_by_group(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.median_age_by_group(high_cost_claim_flags(spark, raw_dir))
+
+
+def cost_mix_by_event_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.cost_mix_by_event_type(high_cost_claim_flags(spark, raw_dir))
+
+
+def cost_mix_gap_by_specialty(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.cost_mix_gap_by_specialty(high_cost_claim_flags(spark, raw_dir))
+
+
+def high_cost_demographics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.high_cost_demographics(high_cost_claim_flags(spark, raw_dir))
+
+
+def member_cost_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.member_cost_distribution(member_cost(spark, raw_dir))
+
+
+def member_cost_quantiles_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return concentration.member_cost_quantiles_approx(member_cost(spark, raw_dir))
+
+
+def distinct_claimants_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return utilization.distinct_claimants_approx(_wh(spark, raw_dir))
+
+
+# Utilisation ----------------------------------------------------------------
+def claims_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return utilization.claims_wide(_wh(spark, raw_dir))
+
+
+def cost_by_event_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return utilization.cost_by_event_type(claims_wide(spark, raw_dir))
+
+
+def cost_by_specialty(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return utilization.cost_by_specialty(claims_wide(spark, raw_dir))
+
+
+def er_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return utilization.er_summary(claims_wide(spark, raw_dir))
+
+
+def er_by_specialty(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return utilization.er_by_specialty(claims_wide(spark, raw_dir))
+
+
+def er_recurrence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return utilization.er_recurrence(claims_wide(spark, raw_dir))
+
+
+def event_group_savings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return utilization.event_group_savings(claims_wide(spark, raw_dir))
+
+
+def flag_dependency_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return utilization.flag_dependency_check(claims_wide(spark, raw_dir))
+
+
+# Segmentation and statistics ----------------------------------------------
+def member_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segmentation.member_features(claims_wide(spark, raw_dir))
+
+
+def permutation_test_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segmentation.permutation_test_cost(member_features(spark, raw_dir), "porte")
+
+
+def screen_dimensions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segmentation.screen_dimensions(member_features(spark, raw_dir))
+
+
+def log_standardize_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segmentation.log_standardize_features(member_features(spark, raw_dir))
+
+
+def _cohorts(spark: SparkSession, raw_dir: str):
+    wh = _wh(spark, raw_dir)
+    features = wh.derived("member_features", lambda: segmentation.member_features(utilization.claims_wide(wh)))
+    clusters = wh.derived("member_clusters", lambda: segmentation.cluster_members(
+        segmentation.log_standardize_features(features)))
+    return clusters, features
+
+
+def cluster_members(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _cohorts(spark, raw_dir)[0]
+
+
+def name_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    clusters, features = _cohorts(spark, raw_dir)
+    return segmentation.name_cohorts(clusters, features)
+
+
+def cohort_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    clusters, features = _cohorts(spark, raw_dir)
+    return segmentation.cohort_profile(segmentation.name_cohorts(clusters, features), features)
+
+
+def cohort_composition(spark: SparkSession, raw_dir: str) -> DataFrame:
+    clusters, features = _cohorts(spark, raw_dir)
+    return segmentation.cohort_composition(segmentation.name_cohorts(clusters, features), features)
+
+
+def cohort_chi_square(spark: SparkSession, raw_dir: str) -> DataFrame:
+    clusters, features = _cohorts(spark, raw_dir)
+    return segmentation.cohort_chi_square(segmentation.name_cohorts(clusters, features), features)
+
+
+def cohort_hospital_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    clusters, features = _cohorts(spark, raw_dir)
+    return segmentation.cohort_hospital_share(segmentation.name_cohorts(clusters, features),
+                                              claims_wide(spark, raw_dir))
+
+
+def age_spearman(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segmentation.age_spearman(member_features(spark, raw_dir))
+
+
+def surgery_kruskal_wallis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segmentation.surgery_kruskal_wallis(claims_wide(spark, raw_dir))
+
+
+def er_admission_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segmentation.er_admission_correlation(claims_wide(spark, raw_dir))
+
+
+def copay_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wide = claims_wide(spark, raw_dir)
+    return segmentation.copay_comparison(segmentation.member_features(wide), wide)
+
+
+def insurer_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segmentation.insurer_profile(member_features(spark, raw_dir))
+
+
+# Quality ------------------------------------------------------------------
+def data_quality_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.data_quality_audit(_wh(spark, raw_dir))
+
+
+# Storage, refresh and ad hoc SQL -------------------------------------------
+def _location(spark: SparkSession, raw_dir: str, leaf: str) -> str:
+    base = session_location(spark, raw_dir, REF)
+    if not base:
+        raise ValueError("this job publishes tables: set spark.checkpoint.dir to a shared folder")
+    return f"{base}/{leaf}"
+
+
+def bronze_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land all seven raw entities as bronze text tables; returns the claims table."""
+    location = _location(spark, raw_dir, "bronze")
+    for entity in ENTITIES:
+        storage.publish_table(raw.bronze_ingest(spark, raw_dir, entity), storage.table_path(location, "bronze", entity))
+    return storage.read_layer(spark, location, "bronze", "utilizacao")
+
+
+def row_count_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return storage.row_count_audit({e: raw.read_raw(spark, raw_dir, e) for e in ENTITIES})
+
+
+def silver_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return warehouse.silver_refresh(spark, raw_dir, _location(spark, raw_dir, "refresh"))
+
+
+def gold_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    location = _location(spark, raw_dir, "refresh")
+    warehouse.silver_refresh(spark, raw_dir, location)
+    return warehouse.gold_refresh(spark, raw_dir, location, REF)
+
+
+def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return warehouse.warehouse_refresh(spark, raw_dir, _location(spark, raw_dir, "refresh"), REF)
+
+
+def query_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Example ad hoc question: claims and cost per event group in a bound date range."""
+    return adhoc.query_gold(spark, _wh(spark, raw_dir), adhoc.COST_BY_EVENT_GROUP_SQL,
+                            {"inicio": 20240701, "fim": 20250630})
+
+
+# Streaming ------------------------------------------------------------------
+def claims_stream_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
+    base = _location(spark, raw_dir, "stream/claims")
+    return stream.claims_stream_clean(spark, raw_dir, f"{base}/silver_utilizacao", f"{base}/checkpoint",
+                                      name_pattern=CLAIM_FILES)
+
+
+def monthly_claims_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    base = _location(spark, raw_dir, "stream/monthly")
+    members = _wh(spark, raw_dir)["silver_beneficiarios"]
+    return stream.monthly_claims_stream(spark, raw_dir, members, f"{base}/totals", f"{base}/checkpoint",
+                                        name_pattern=CLAIM_FILES)

@@ -62,6 +62,21 @@ class Warehouse(Mapping):
     def __len__(self) -> int:
         return len(SILVER_TABLES) + len(GOLD_TABLES)
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A table derived from the model (e.g. member features, cluster assignments), built once.
+
+        With a location it is published under the ``derived`` layer, so every
+        report of the session reads the same rows.
+        """
+        if name not in self._tables:
+            df = build()
+            if self.location:
+                path = storage.table_path(self.location, "derived", name)
+                self.counts[name] = storage.publish_table(df, path)
+                df = storage.read_table(self.spark, path)
+            self._tables[name] = df
+        return self._tables[name]
+
     @staticmethod
     def layer(name: str) -> str:
         return "silver" if name.startswith("silver_") else "gold"
