@@ -120,3 +120,25 @@ def as_long(c: str | Column) -> Column:
 def as_int(c: str | Column) -> Column:
     """Keep an integer column as given, typed as a 32-bit integer."""
     return _col(c).try_cast("int")
+
+
+# The same rules in DuckDB SQL, as templates over one column expression ``{x}``;
+# used by the reference SQL that tests compare the Spark jobs with.
+FOLD_SQL = f"upper(trim(translate(CAST({{x}} AS VARCHAR), '{FOLD_ACCENTED}', '{FOLD_PLAIN}')))"
+CODE_SQL = "upper(trim(CAST({x} AS VARCHAR)))"
+ID_SQL = "TRY_CAST(regexp_replace(CAST({x} AS VARCHAR), '[^0-9]', '', 'g') AS BIGINT)"
+DATE_SQL = (
+    "coalesce("
+    "CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END, "
+    "CASE WHEN regexp_full_match({x}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN CAST(try_strptime({x}, '%d-%m-%Y') AS DATE) END, "
+    "CASE WHEN regexp_full_match({x}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime({x}, '%d/%m/%Y') AS DATE) END)"
+)
+MONEY_SQL = (
+    "TRY_CAST(CASE WHEN contains(trim(regexp_replace({x}, 'R\\$\\s*', '', 'g')), ',') "
+    "THEN replace(replace(trim(regexp_replace({x}, 'R\\$\\s*', '', 'g')), '.', ''), ',', '.') "
+    "ELSE trim(regexp_replace({x}, 'R\\$\\s*', '', 'g')) END AS DECIMAL(18,2))"
+)
+SEX_SQL = ("CASE upper(trim({x})) WHEN 'FEMININO' THEN 'F' WHEN 'MASCULINO' THEN 'M' "
+           "ELSE upper(trim({x})) END")
+STATE_SQL = ("CASE {x} " + " ".join(f"WHEN '{name}' THEN '{code}'" for name, code in STATE_CODES.items())
+             + " ELSE {x} END")

@@ -233,3 +233,111 @@ def technical_loss_ranking(bands: DataFrame, loss_ratio: DataFrame, watch_from:
     return out.select("posicao", "empresa_id", "codigo", "setor", "porte", "premio", "sinistros",
                       "resultado_tecnico", "sinistralidade", "faixa", F.coalesce(watch, F.lit(False)).alias("em_observacao"),
                       "sinalizadas_setor", "sinalizadas_porte").orderBy("posicao")
+
+
+# Reference SQL (DuckDB) over the warehouse CTEs; {ref} is the reference date.
+EMPLOYER_LOSS_RATIO_SQL = """
+SELECT e.empresa_id, e.empresa_nome, CAST(sum(f.premio_competencia) AS DECIMAL(28,2)) AS premio,
+       CAST(sum(f.valor_sinistros_mes) AS DECIMAL(28,2)) AS sinistros,
+       CASE WHEN sum(f.premio_competencia) <> 0
+            THEN CAST(sum(f.valor_sinistros_mes) AS DOUBLE) * 100 / CAST(sum(f.premio_competencia) AS DOUBLE) END
+       AS sinistralidade
+FROM fct_mensal_contrato f JOIN dim_empresa e ON f.sk_empresa = e.sk_empresa
+WHERE f.sk_mes_competencia > CAST(strftime(DATE '{ref}' - INTERVAL 12 MONTH, '%Y%m%d') AS INTEGER)
+  AND f.sk_mes_competencia <= CAST(strftime(DATE '{ref}', '%Y%m%d') AS INTEGER)
+GROUP BY e.empresa_id, e.empresa_nome
+"""
+
+LOSS_RATIO_RISK_BANDS_SQL = """
+SELECT r.empresa_id, nullif(regexp_extract(e.empresa_nome, 'EMPRESA\\s+(\\w+)\\s+LTDA', 1), '') AS codigo,
+       e.setor, e.porte, r.sinistralidade,
+       CASE WHEN r.sinistralidade >= 100 THEN 'CRITICO' WHEN r.sinistralidade >= 70 THEN 'ALERTA' ELSE 'ACEITAVEL' END AS faixa
+FROM employer_loss_ratio r LEFT JOIN dim_empresa e ON r.empresa_id = e.empresa_id
+"""
+
+PORTFOLIO_RISK_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM loss_ratio_risk_bands) AS empresas,
+       (SELECT count(*) FROM loss_ratio_risk_bands WHERE faixa = 'CRITICO') AS criticas,
+       (SELECT count(*) FROM loss_ratio_risk_bands WHERE faixa IN ('ALERTA', 'CRITICO')) AS alerta_ou_pior,
+       (SELECT count(*) FROM loss_ratio_risk_bands WHERE faixa = 'ACEITAVEL') AS aceitaveis,
+       (SELECT CAST(sum(sinistros) AS DOUBLE) * 100 / CAST(sum(premio) AS DOUBLE) FROM employer_loss_ratio)
+       AS sinistralidade_carteira
+"""
+
+PMPM_TREND_SQL = """
+SELECT ano_mes, CAST(sum(vidas_ativas) AS BIGINT) AS vidas, CAST(sum(premio_competencia) AS DECIMAL(28,2)) AS premio,
+       CAST(sum(valor_sinistros_mes) AS DECIMAL(28,2)) AS sinistros,
+       CASE WHEN sum(vidas_ativas) <> 0 THEN CAST(sum(premio_competencia) AS DOUBLE) / sum(vidas_ativas) END AS premio_pmpm,
+       CASE WHEN sum(vidas_ativas) <> 0 THEN CAST(sum(valor_sinistros_mes) AS DOUBLE) / sum(vidas_ativas) END AS custo_pmpm
+FROM fct_mensal_contrato GROUP BY ano_mes
+"""
+
+LOSS_RATIO_BY_EMPLOYER_MONTH_SQL = """
+WITH p AS (SELECT sk_empresa, ano_mes, sum(premio_competencia) AS p FROM fct_mensal_contrato
+           WHERE sk_mes_competencia > CAST(strftime(DATE '{ref}' - INTERVAL 12 MONTH, '%Y%m%d') AS INTEGER)
+             AND sk_mes_competencia <= CAST(strftime(DATE '{ref}', '%Y%m%d') AS INTEGER)
+           GROUP BY 1, 2),
+     s AS (SELECT sk_empresa, substr(CAST(sk_data_evento AS VARCHAR), 1, 4) || '-' || substr(CAST(sk_data_evento AS VARCHAR), 5, 2)
+                  AS ano_mes, sum(valor_sinistro) AS s
+           FROM fct_utilizacao
+           WHERE strftime(CAST(strptime(CAST(sk_data_evento AS VARCHAR), '%Y%m%d') AS DATE), '%Y-%m') IN
+                 (SELECT DISTINCT ano_mes FROM fct_mensal_contrato
+                  WHERE sk_mes_competencia > CAST(strftime(DATE '{ref}' - INTERVAL 12 MONTH, '%Y%m%d') AS INTEGER)
+                    AND sk_mes_competencia <= CAST(strftime(DATE '{ref}', '%Y%m%d') AS INTEGER))
+           GROUP BY 1, 2),
+     j AS (SELECT coalesce(p.sk_empresa, s.sk_empresa) AS sk_empresa, p.p, s.s FROM p FULL JOIN s
+           ON p.sk_empresa = s.sk_empresa AND p.ano_mes = s.ano_mes)
+SELECT e.empresa_id, CAST(coalesce(sum(j.p), 0) AS DECIMAL(28,2)) AS premio, CAST(coalesce(sum(j.s), 0) AS DECIMAL(28,2)) AS sinistros,
+       CASE WHEN coalesce(sum(j.p), 0) <> 0 THEN CAST(coalesce(sum(j.s), 0) AS DOUBLE) * 100 / CAST(sum(j.p) AS DOUBLE) END
+       AS sinistralidade
+FROM j JOIN dim_empresa e ON j.sk_empresa = e.sk_empresa
+WHERE j.sk_empresa IS NOT NULL AND e.empresa_id IS NOT NULL
+GROUP BY e.empresa_id
+"""
+
+CLAIM_ALLOCATION_SQL = """
+WITH c AS (SELECT contrato_id, min(vigencia_inicio) AS inicio, max(vigencia_fim) AS fim FROM silver_contratos GROUP BY 1),
+     u AS (SELECT f.*, CAST(strptime(CAST(f.sk_data_evento AS VARCHAR), '%Y%m%d') AS DATE) AS d, c.inicio, c.fim,
+                  c.contrato_id AS cid
+           FROM fct_utilizacao f LEFT JOIN c ON f.contrato_id = c.contrato_id
+           WHERE f.sk_data_evento >= CAST(strftime(DATE '{ref}' - INTERVAL 12 MONTH, '%Y%m%d') AS INTEGER)
+             AND f.sk_data_evento <= CAST(strftime(DATE '{ref}', '%Y%m%d') AS INTEGER))
+SELECT CASE WHEN contrato_id IS NULL OR cid IS NULL THEN 'ORFAO'
+            WHEN inicio IS NULL OR fim IS NULL THEN 'BORDA'
+            WHEN date_trunc('month', d) BETWEEN date_trunc('month', inicio) AND date_trunc('month', fim)
+                 AND date_trunc('month', d) > DATE '{ref}' - INTERVAL 12 MONTH THEN 'ALOCADO'
+            WHEN date_trunc('month', d) > date_trunc('month', fim) THEN 'APOS'
+            WHEN date_trunc('month', d) < date_trunc('month', inicio) THEN 'ANTES'
+            ELSE 'BORDA' END AS classe,
+       count(*) AS qtd, CAST(coalesce(sum(valor_sinistro), 0) AS DECIMAL(28,2)) AS custo
+FROM u GROUP BY 1
+"""
+
+CLAIMS_WITHOUT_EXPOSURE_SQL = """
+WITH w AS (SELECT * FROM fct_utilizacao
+           WHERE sk_empresa IS NOT NULL
+             AND strftime(CAST(strptime(CAST(sk_data_evento AS VARCHAR), '%Y%m%d') AS DATE), '%Y-%m') IN
+                 (SELECT DISTINCT strftime(d, '%Y-%m') FROM (SELECT unnest(generate_series(
+                     date_trunc('month', DATE '{ref}' - INTERVAL 11 MONTH), DATE '{ref}', INTERVAL 1 MONTH)) AS d))),
+     x AS (SELECT DISTINCT sk_empresa FROM fct_mensal_contrato
+           WHERE sk_mes_competencia > CAST(strftime(DATE '{ref}' - INTERVAL 12 MONTH, '%Y%m%d') AS INTEGER)
+             AND sk_mes_competencia <= CAST(strftime(DATE '{ref}', '%Y%m%d') AS INTEGER) AND sk_empresa IS NOT NULL)
+SELECT e.empresa_id, count(*) AS qtd, CAST(coalesce(sum(w.valor_sinistro), 0) AS DECIMAL(28,2)) AS custo
+FROM w JOIN dim_empresa e ON w.sk_empresa = e.sk_empresa
+WHERE w.sk_empresa NOT IN (SELECT sk_empresa FROM x)
+GROUP BY e.empresa_id
+"""
+
+EARNED_VS_ANNUALIZED_PREMIUM_SQL = """
+WITH r AS (SELECT * FROM fct_mensal_contrato
+           WHERE sk_mes_competencia > CAST(strftime(DATE '{ref}' - INTERVAL 12 MONTH, '%Y%m%d') AS INTEGER)
+             AND sk_mes_competencia <= CAST(strftime(DATE '{ref}', '%Y%m%d') AS INTEGER)),
+     pc AS (SELECT contrato_id, count(*) AS meses FROM r GROUP BY 1)
+SELECT (SELECT count(*) FROM pc) AS contratos, (SELECT avg(meses) FROM pc) AS meses_medio,
+       (SELECT quantile_cont(meses, 0.5) FROM pc) AS meses_mediana,
+       (SELECT CAST(sum(premio_competencia) AS DECIMAL(28,2)) FROM r) AS premio_ganho,
+       (SELECT CAST(sum(valor_anualizado) AS DECIMAL(28,2)) FROM fct_contratos WHERE contrato_id IN (SELECT contrato_id FROM pc))
+       AS premio_anualizado,
+       (SELECT CAST(sum(valor_anualizado) AS DOUBLE) FROM fct_contratos WHERE contrato_id IN (SELECT contrato_id FROM pc))
+       / (SELECT CAST(sum(premio_competencia) AS DOUBLE) FROM r) AS fator
+"""

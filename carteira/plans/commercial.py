@@ -205,3 +205,113 @@ def broker_index_diagnostics(index: DataFrame, totals: DataFrame) -> DataFrame:
     by_level = df.groupBy("senioridade").agg(*aggs)
     overall = df.agg(*aggs).select(F.lit("TODOS").alias("senioridade"), "*")
     return by_level.unionByName(overall).orderBy("senioridade")
+
+
+# Reference SQL (DuckDB) over the warehouse CTEs; {ref} is the reference date.
+_SOLD_IN_WINDOW = """sk_data_venda > CAST(strftime(DATE '{ref}' - INTERVAL 12 MONTH, '%Y%m%d') AS INTEGER)
+  AND sk_data_venda <= CAST(strftime(DATE '{ref}', '%Y%m%d') AS INTEGER)"""
+
+PLAN_SALES_SQL = f"""
+SELECT p.plano_nome, p.operadora_nome, p.segmentacao, count(DISTINCT f.contrato_id) AS vendas,
+       CAST(sum(f.num_vidas) AS BIGINT) AS vidas
+FROM fct_contratos f JOIN dim_plano p ON f.sk_plano = p.sk_plano
+WHERE {_SOLD_IN_WINDOW}
+GROUP BY 1, 2, 3
+"""
+
+TOP_PLANS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY vendas DESC, plano_nome NULLS LAST, operadora_nome NULLS LAST,
+                                segmentacao NULLS LAST) AS INTEGER) AS posicao,
+       plano_nome, operadora_nome, segmentacao, vendas, vendas = max(vendas) OVER () AS empate_maximo
+FROM plan_sales
+ORDER BY posicao LIMIT 10
+"""
+
+EMPLOYER_PREMIUM_SQL = f"""
+SELECT e.empresa_nome, e.setor, e.porte, CAST(sum(f.valor_mensal) AS DECIMAL(28,2)) AS premio_mensal, count(*) AS contratos
+FROM fct_contratos f JOIN dim_empresa e ON f.sk_empresa = e.sk_empresa
+WHERE {_SOLD_IN_WINDOW}
+GROUP BY 1, 2, 3
+"""
+
+TOP_ACCOUNT_SHARE_SQL = """
+WITH v AS (SELECT * FROM employer_premium WHERE premio_mensal IS NOT NULL),
+     r AS (SELECT *, row_number() OVER (ORDER BY premio_mensal DESC, empresa_nome NULLS LAST) AS posicao FROM v)
+SELECT CAST(k AS INTEGER) AS k, CAST(posicao AS INTEGER) AS posicao, empresa_nome,
+       nullif(regexp_extract(empresa_nome, 'EMPRESA\\s+(\\w+)\\s+LTDA', 1), '') AS codigo, premio_mensal,
+       CAST(premio_mensal AS DOUBLE) * 100 / (SELECT CAST(sum(premio_mensal) AS DOUBLE) FROM v) AS participacao
+FROM r, (VALUES (5), (10)) AS t(k) WHERE posicao <= k
+"""
+
+_CONTRACTS_WITH_BROKER = """
+SELECT f.contrato_id, f.status, f.num_vidas, f.valor_mensal, CAST(f.valor_mensal * 3 AS DECIMAL(18,2)) AS valor_trimestral,
+       di.data AS vigencia_inicio, df.data AS vigencia_fim, k.corretor_id, k.corretor_nome, k.senioridade, k.regiao,
+       k.meses_de_casa
+FROM fct_contratos f
+JOIN dim_data di ON f.sk_vigencia_inicio = di.sk_data
+JOIN dim_data df ON f.sk_vigencia_fim = df.sk_data
+JOIN dim_corretor k ON f.sk_corretor = k.sk_corretor
+"""
+
+CONTRACTS_IN_FORCE_SQL = _CONTRACTS_WITH_BROKER + """
+WHERE di.data <= DATE '2025-06-30' AND df.data >= DATE '2025-04-01'
+"""
+
+EXPIRING_CONTRACTS_SQL = _CONTRACTS_WITH_BROKER + """
+WHERE df.data BETWEEN DATE '{ref}' - INTERVAL 29 DAY AND DATE '{ref}'
+"""
+
+BROKER_TOTALS_SQL = """
+SELECT corretor_id, corretor_nome, senioridade, meses_de_casa,
+       CAST(coalesce(sum(valor_mensal), 0) AS DECIMAL(28,2)) AS premio, count(*) AS contratos,
+       CAST(coalesce(sum(num_vidas), 0) AS BIGINT) AS vidas, count(*) FILTER (WHERE status = 'CANCELADO') AS cancelados
+FROM contracts_in_force WHERE corretor_id IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+BROKER_PERFORMANCE_INDEX_SQL = """
+WITH r AS (SELECT corretor_id,
+                  CASE WHEN meses_de_casa > 0 THEN CAST(premio AS DOUBLE) / (meses_de_casa / 12.0) END AS premio_ano,
+                  CASE WHEN meses_de_casa > 0 THEN contratos / (meses_de_casa / 12.0) END AS contratos_ano,
+                  CASE WHEN meses_de_casa > 0 THEN vidas / (meses_de_casa / 12.0) END AS vidas_ano
+           FROM broker_totals),
+     k AS (SELECT *,
+             (rank() OVER (ORDER BY premio_ano) + (count(*) OVER (PARTITION BY premio_ano) - 1) / 2.0)
+               / count(premio_ano) OVER () AS p1,
+             (rank() OVER (ORDER BY contratos_ano) + (count(*) OVER (PARTITION BY contratos_ano) - 1) / 2.0)
+               / count(contratos_ano) OVER () AS p2,
+             (rank() OVER (ORDER BY vidas_ano) + (count(*) OVER (PARTITION BY vidas_ano) - 1) / 2.0)
+               / count(vidas_ano) OVER () AS p3
+           FROM r)
+SELECT corretor_id, premio_ano, contratos_ano, vidas_ano,
+       CASE WHEN premio_ano IS NOT NULL AND contratos_ano IS NOT NULL AND vidas_ano IS NOT NULL
+            THEN (p1 + p2 + p3) / 3 * 100 END AS indice
+FROM k
+"""
+
+VALUE_AT_RISK_SQL = """
+SELECT CAST(coalesce(sum(coalesce(valor_mensal, 0)), 0) AS DECIMAL(28,2)) AS premio_total,
+       CAST(coalesce(sum(coalesce(num_vidas, 0)), 0) AS BIGINT) AS vidas_total,
+       CAST(coalesce(sum(coalesce(valor_mensal, 0)) FILTER (WHERE status = 'CANCELADO'), 0) AS DECIMAL(28,2)) AS premio_cancelado,
+       CAST(coalesce(sum(coalesce(valor_mensal, 0)) FILTER (WHERE status = 'RENOVADO'), 0) AS DECIMAL(28,2)) AS premio_renovado,
+       CASE WHEN coalesce(sum(valor_mensal), 0) <> 0 THEN
+            CAST(coalesce(sum(coalesce(valor_mensal, 0)) FILTER (WHERE status = 'CANCELADO'), 0) AS DOUBLE) * 100
+            / CAST(sum(coalesce(valor_mensal, 0)) AS DOUBLE) END AS pct_cancelado,
+       CAST(coalesce(sum(coalesce(valor_mensal, 0)), 0) * 3 AS DECIMAL(28,2)) AS premio_trimestral
+FROM expiring_contracts
+"""
+
+SALES_SHARE_SQL = """
+SELECT operadora_nome AS valor, CAST(sum(vendas) AS BIGINT) AS vendas,
+       sum(vendas) * 100.0 / (SELECT sum(vendas) FROM plan_sales) AS pct, count(*) AS planos,
+       avg(vendas) AS media, quantile_cont(vendas, 0.5) AS mediana, count(*) FILTER (WHERE vendas = 1) AS planos_uma_venda
+FROM plan_sales GROUP BY 1
+"""
+
+PREMIUM_BY_SEGMENT_SQL = """
+WITH v AS (SELECT * FROM employer_premium WHERE premio_mensal IS NOT NULL)
+SELECT porte AS valor, count(*) AS empresas, CAST(sum(premio_mensal) AS DECIMAL(28,2)) AS premio,
+       CAST(sum(premio_mensal) AS DOUBLE) * 100 / (SELECT CAST(sum(premio_mensal) AS DOUBLE) FROM v) AS pct,
+       avg(CAST(premio_mensal AS DOUBLE)) AS media, quantile_cont(CAST(premio_mensal AS DOUBLE), 0.5) AS mediana
+FROM v GROUP BY 1
+"""

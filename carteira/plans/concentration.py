@@ -222,3 +222,108 @@ def high_cost_demographics(flags: DataFrame) -> DataFrame:
         F.struct(F.lit("pct_cancelados").alias("dimensao"), F.lit(None).cast("string").alias("valor"),
                  F.col("hcc_canc").alias("hcc"), F.col("demais_canc").alias("demais")))).alias("r")).select("r.*")
     return shares.unionByName(extra).orderBy("dimensao", "valor")
+
+
+# Reference SQL (DuckDB) over the warehouse CTEs.
+CLAIMS_WITH_MEMBER_SQL = """
+SELECT f.evento_id, f.valor_sinistro, e.tipo_evento, e.especialidade, e.grupo_evento, e.flag_ps_evitavel,
+       m.beneficiario_id, m.sexo, m.idade, m.faixa_etaria, m.tipo_beneficiario, m.data_adesao, m.data_cancelamento,
+       m.flag_ativo
+FROM fct_utilizacao f JOIN dim_evento_saude e ON f.sk_evento_saude = e.sk_evento_saude
+LEFT JOIN dim_beneficiario m ON f.sk_beneficiario = m.sk_beneficiario
+"""
+
+MEMBER_COST_SQL = """
+SELECT beneficiario_id, CAST(coalesce(sum(valor_sinistro), 0) AS DECIMAL(28,2)) AS custo, count(valor_sinistro) AS sinistros
+FROM claims_with_member WHERE beneficiario_id IS NOT NULL GROUP BY 1
+"""
+
+LORENZ_CURVE_SQL = """
+WITH r AS (SELECT row_number() OVER (ORDER BY custo DESC, beneficiario_id) AS posicao,
+                  sum(custo) OVER (ORDER BY custo DESC, beneficiario_id ROWS UNBOUNDED PRECEDING) AS acumulado
+           FROM member_cost)
+SELECT CAST(0 AS BIGINT) AS posicao, 0.0 AS pct_membros, 0.0 AS pct_custo
+UNION ALL
+SELECT posicao, posicao * 100.0 / (SELECT count(*) FROM member_cost),
+       CAST(acumulado AS DOUBLE) * 100 / (SELECT CAST(sum(custo) AS DOUBLE) FROM member_cost)
+FROM r
+"""
+
+TOP_COST_SHARE_SQL = """
+WITH r AS (SELECT row_number() OVER (ORDER BY custo DESC, beneficiario_id) AS posicao, custo FROM member_cost),
+     n AS (SELECT count(*) AS n, sum(custo) AS t FROM member_cost),
+     p AS (SELECT p, greatest(1, (n * p + 99) // 100) AS k FROM n, (VALUES (1), (2), (5), (10), (20), (50)) AS v(p))
+SELECT CAST(p.p AS INTEGER) AS p, CAST(p.k AS BIGINT) AS k,
+       CAST(sum(r.custo) AS DOUBLE) * 100 / (SELECT CAST(t AS DOUBLE) FROM n) AS pct_custo
+FROM p JOIN r ON r.posicao <= p.k GROUP BY p.p, p.k
+"""
+
+MEMBER_COST_GINI_SQL = """
+WITH r AS (SELECT CAST(custo AS DOUBLE) AS x, row_number() OVER (ORDER BY custo) AS i FROM member_cost)
+SELECT CASE WHEN sum(x) <> 0 THEN 2 * sum(i * x) / (count(*) * sum(x)) - (count(*) + 1.0) / count(*) END AS gini FROM r
+"""
+
+POPULATION_FOR_HALF_COST_SQL = """
+SELECT count(*) FILTER (WHERE pct_custo <= 50) * 100.0 / count(*) AS pct_membros FROM lorenz_curve WHERE posicao >= 1
+"""
+
+HIGH_COST_CLAIM_FLAGS_SQL = """
+WITH r AS (SELECT beneficiario_id, row_number() OVER (ORDER BY custo DESC, beneficiario_id) AS posicao FROM member_cost),
+     h AS (SELECT beneficiario_id FROM r WHERE posicao <= ((SELECT count(*) FROM member_cost) * 5 + 99) // 100)
+SELECT c.evento_id, c.beneficiario_id, c.valor_sinistro, c.tipo_evento, c.especialidade, c.idade, c.faixa_etaria, c.sexo,
+       c.tipo_beneficiario, c.flag_ativo,
+       CASE WHEN c.beneficiario_id IN (SELECT beneficiario_id FROM h) THEN 'HCC' ELSE 'DEMAIS' END AS grupo
+FROM claims_with_member c
+"""
+
+FREQUENCY_SEVERITY_SQL = """
+WITH g AS (SELECT grupo, count(DISTINCT beneficiario_id) AS membros, count(valor_sinistro) AS sinistros,
+                  CAST(coalesce(sum(valor_sinistro), 0) AS DECIMAL(28,2)) AS custo
+           FROM high_cost_claim_flags WHERE beneficiario_id IS NOT NULL GROUP BY grupo),
+     m AS (SELECT *, sinistros / membros AS frequencia, CAST(custo AS DOUBLE) / sinistros AS severidade,
+                  CAST(custo AS DOUBLE) / membros AS custo_membro FROM g)
+SELECT grupo, membros, sinistros, custo, frequencia, severidade, custo_membro FROM m
+UNION ALL
+SELECT 'RAZAO', NULL, NULL, NULL, h.frequencia / d.frequencia, h.severidade / d.severidade, h.custo_membro / d.custo_membro
+FROM m h, m d WHERE h.grupo = 'HCC' AND d.grupo = 'DEMAIS'
+"""
+
+AGE_HISTOGRAM_BY_GROUP_SQL = """
+WITH i AS (SELECT grupo, 5 + 5 * least(CAST(floor((idade - 5) / 5) AS INTEGER), 12) AS bin_inicio
+           FROM high_cost_claim_flags WHERE idade BETWEEN 5 AND 70),
+     t AS (SELECT grupo, count(*) AS n FROM i GROUP BY grupo),
+     c AS (SELECT grupo, bin_inicio, count(*) AS n FROM i GROUP BY 1, 2),
+     grid AS (SELECT g.grupo, CAST(5 + 5 * b.b AS INTEGER) AS bin_inicio
+              FROM (VALUES ('HCC'), ('DEMAIS')) AS g(grupo), range(13) AS b(b))
+SELECT grid.grupo, grid.bin_inicio, coalesce(CAST(c.n AS DOUBLE) / (t.n * 5), 0.0) AS densidade
+FROM grid LEFT JOIN c ON grid.grupo = c.grupo AND grid.bin_inicio = c.bin_inicio LEFT JOIN t ON grid.grupo = t.grupo
+"""
+
+MEDIAN_AGE_BY_GROUP_SQL = """
+SELECT grupo, quantile_cont(idade, 0.5) AS idade_mediana FROM high_cost_claim_flags WHERE idade IS NOT NULL GROUP BY grupo
+"""
+
+_MIX = """
+WITH t AS (SELECT sum(valor_sinistro) FILTER (WHERE grupo = 'HCC') AS th,
+                  sum(valor_sinistro) FILTER (WHERE grupo = 'DEMAIS') AS tr FROM high_cost_claim_flags),
+     c AS (SELECT {by}, sum(valor_sinistro) FILTER (WHERE grupo = 'HCC') AS h,
+                  sum(valor_sinistro) FILTER (WHERE grupo = 'DEMAIS') AS r
+           FROM high_cost_claim_flags WHERE {by} IS NOT NULL GROUP BY 1),
+     m AS (SELECT {by}, CAST(h AS DOUBLE) * 100 / CAST(th AS DOUBLE) AS pct_hcc,
+                  CAST(r AS DOUBLE) * 100 / CAST(tr AS DOUBLE) AS pct_demais FROM c, t)
+"""
+
+COST_MIX_BY_EVENT_TYPE_SQL = _MIX.replace("{by}", "tipo_evento") + """
+SELECT tipo_evento, coalesce(pct_hcc, 0.0) AS pct_hcc, coalesce(pct_demais, 0.0) AS pct_demais FROM m
+WHERE greatest(coalesce(pct_hcc, 0.0), coalesce(pct_demais, 0.0)) > 1
+"""
+
+COST_MIX_GAP_BY_SPECIALTY_SQL = _MIX.replace("{by}", "especialidade") + """
+SELECT especialidade, pct_hcc, pct_demais, pct_hcc - pct_demais AS gap FROM m
+"""
+
+MEMBER_COST_DISTRIBUTION_SQL = """
+SELECT quantile_cont(CAST(custo AS DOUBLE), 0.5) AS mediana, avg(CAST(custo AS DOUBLE)) AS media,
+       quantile_cont(CAST(custo AS DOUBLE), 0.9) AS p90, max(CAST(custo AS DOUBLE)) AS maximo
+FROM member_cost
+"""

@@ -84,3 +84,49 @@ def dim_event(claims: DataFrame) -> DataFrame:
     )
     keyed = number_rows(pairs, ["tipo_evento", "especialidade"], "sk_evento_saude")
     return keyed.select("sk_evento_saude", "tipo_evento", "especialidade", "grupo_evento", "flag_ps_evitavel")
+
+
+def _months_between_sql(later: str, earlier: str) -> str:
+    """Spark's month difference in DuckDB SQL: whole when days match or both are month ends."""
+    return (f"((year({later}) * 12 + month({later})) - (year({earlier}) * 12 + month({earlier})) + "
+            f"CASE WHEN day({later}) = day({earlier}) OR ({later} = last_day({later}) AND {earlier} = last_day({earlier})) "
+            f"THEN 0 ELSE (day({later}) - day({earlier})) / 31.0 END)")
+
+
+def _age_band_sql(age: str) -> str:
+    whens = " ".join(f"WHEN {age} <= {upper} THEN '{label}'" for upper, label in D.AGE_BANDS)
+    return f"CASE {whens} ELSE '{D.OLDEST_BAND}' END"
+
+
+def _event_group_sql(tipo: str) -> str:
+    whens = " ".join(f"WHEN {tipo} = '{t}' THEN '{g}'" for t, g in D.EVENT_GROUPS.items())
+    return f"CASE {whens} ELSE '{D.DEFAULT_EVENT_GROUP}' END"
+
+
+_AVOIDABLE_SQL = ", ".join(f"'{s}'" for s in D.AVOIDABLE_ER_SPECIALTIES)
+
+# Reference SQL (DuckDB) of the dimensions over the silver CTEs; the reference date is {ref}.
+DIMENSIONS_SQL = {
+    "dim_data": f"""SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS sk_data, CAST(d AS DATE) AS data,
+        year(d) AS ano, month(d) AS mes, quarter(d) AS trimestre, strftime(d, '%Y-%m') AS ano_mes
+        FROM (SELECT unnest(generate_series(DATE '{CALENDAR_START}', DATE '{CALENDAR_END}', INTERVAL 1 DAY)) AS d)""",
+    "dim_empresa": """SELECT row_number() OVER (ORDER BY empresa_id NULLS FIRST) AS sk_empresa, empresa_id, empresa_nome,
+        setor, porte, uf, data_inicio_relacionamento FROM silver_empresas""",
+    "dim_plano": """SELECT row_number() OVER (ORDER BY p.plano_id NULLS FIRST) AS sk_plano, p.plano_id, p.plano_nome,
+        p.operadora_id, o.operadora_nome, p.segmentacao, p.acomodacao,
+        coalesce(p.coparticipacao = 'SIM', false) AS flag_coparticipacao, p.preco_vida_mes
+        FROM silver_planos p LEFT JOIN silver_operadoras o ON p.operadora_id = o.operadora_id""",
+    "dim_corretor": f"""SELECT row_number() OVER (ORDER BY corretor_id NULLS FIRST) AS sk_corretor, corretor_id,
+        corretor_nome, regiao, senioridade, data_admissao,
+        CAST(floor({_months_between_sql("DATE '{ref}'", 'data_admissao')}) AS INTEGER) AS meses_de_casa
+        FROM silver_corretores""",
+    "dim_beneficiario": f"""SELECT row_number() OVER (ORDER BY beneficiario_id NULLS FIRST) AS sk_beneficiario,
+        beneficiario_id, sexo, data_nascimento, idade, {_age_band_sql('idade')} AS faixa_etaria, tipo_beneficiario,
+        data_adesao, data_cancelamento, (data_cancelamento IS NULL OR data_cancelamento > DATE '{{ref}}') AS flag_ativo
+        FROM (SELECT *, CAST(floor({_months_between_sql("DATE '{ref}'", 'data_nascimento')} / 12) AS INTEGER) AS idade
+              FROM silver_beneficiarios)""",
+    "dim_evento_saude": f"""SELECT row_number() OVER (ORDER BY tipo_evento NULLS FIRST, especialidade NULLS FIRST)
+        AS sk_evento_saude, tipo_evento, especialidade, {_event_group_sql('tipo_evento')} AS grupo_evento,
+        coalesce(tipo_evento = '{D.EMERGENCY}' AND especialidade IN ({_AVOIDABLE_SQL}), false) AS flag_ps_evitavel
+        FROM (SELECT DISTINCT tipo_evento, especialidade FROM silver_utilizacao)""",
+}

@@ -159,3 +159,55 @@ def fact_contract_month(contracts: DataFrame, members: DataFrame, claims: DataFr
         F.coalesce(F.col("valor_sinistros_mes"), F.lit(0)).try_cast(MONEY).alias("valor_sinistros_mes"),
         F.coalesce(F.col("qtd_eventos_mes"), F.lit(0)).cast("int").alias("qtd_eventos_mes"),
     )
+
+
+def _key_sql(d: str) -> str:
+    return f"CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER)"
+
+
+# Reference SQL (DuckDB) of the facts over the silver and dimension CTEs.
+FACTS_SQL = {
+    "fct_contratos": f"""SELECT {_key_sql('c.data_venda')} AS sk_data_venda, {_key_sql('c.vigencia_inicio')} AS sk_vigencia_inicio,
+        {_key_sql('c.vigencia_fim')} AS sk_vigencia_fim, e.sk_empresa, p.sk_plano, k.sk_corretor, c.contrato_id, c.status,
+        c.num_vidas, c.valor_mensal, CAST(c.valor_mensal * 12 AS DECIMAL(18,2)) AS valor_anualizado,
+        CASE WHEN c.num_vidas > 0 THEN CAST(sign(c.valor_mensal) * ((2 * abs(CAST(c.valor_mensal * 100 AS BIGINT)) + c.num_vidas)
+             // (2 * c.num_vidas)) / 100 AS DECIMAL(18,2)) END AS ticket_por_vida
+        FROM silver_contratos c
+        LEFT JOIN dim_empresa e ON c.empresa_id = e.empresa_id
+        LEFT JOIN dim_plano p ON c.plano_id = p.plano_id
+        LEFT JOIN dim_corretor k ON c.corretor_id = k.corretor_id""",
+    "fct_utilizacao": f"""SELECT {_key_sql('u.data_evento')} AS sk_data_evento, db.sk_beneficiario, de.sk_empresa,
+        dp.sk_plano, ev.sk_evento_saude, u.evento_id, m.contrato_id, u.valor_sinistro
+        FROM silver_utilizacao u
+        LEFT JOIN silver_beneficiarios m ON u.beneficiario_id = m.beneficiario_id
+        LEFT JOIN silver_contratos k ON m.contrato_id = k.contrato_id
+        LEFT JOIN dim_beneficiario db ON u.beneficiario_id = db.beneficiario_id
+        LEFT JOIN dim_empresa de ON m.empresa_id = de.empresa_id
+        LEFT JOIN dim_plano dp ON k.plano_id = dp.plano_id
+        LEFT JOIN dim_evento_saude ev ON u.tipo_evento = ev.tipo_evento AND u.especialidade = ev.especialidade""",
+    "grade_mensal": """SELECT c.*, CAST(unnest(generate_series(date_trunc('month', c.vigencia_inicio),
+            date_trunc('month', c.vigencia_fim), INTERVAL 1 MONTH)) AS DATE) AS mes
+        FROM silver_contratos c
+        WHERE c.vigencia_inicio IS NOT NULL AND c.vigencia_fim IS NOT NULL
+          AND date_trunc('month', c.vigencia_inicio) <= date_trunc('month', c.vigencia_fim)""",
+    "vidas_mes": """SELECT g.contrato_id, g.mes, count(*) AS vidas FROM grade_mensal g
+        JOIN silver_beneficiarios m ON g.contrato_id = m.contrato_id
+        WHERE m.data_adesao <= last_day(g.mes) AND (m.data_cancelamento IS NULL OR m.data_cancelamento >= g.mes)
+        GROUP BY g.contrato_id, g.mes""",
+    "sinistros_mes": """SELECT m.contrato_id, CAST(date_trunc('month', u.data_evento) AS DATE) AS mes,
+        sum(u.valor_sinistro) AS valor, count(u.evento_id) AS qtd
+        FROM silver_utilizacao u JOIN silver_beneficiarios m ON u.beneficiario_id = m.beneficiario_id
+        WHERE m.contrato_id IS NOT NULL AND u.data_evento IS NOT NULL
+        GROUP BY m.contrato_id, date_trunc('month', u.data_evento)""",
+    "fct_mensal_contrato": f"""SELECT {_key_sql('g.mes')} AS sk_mes_competencia, e.sk_empresa, p.sk_plano, k.sk_corretor,
+        g.contrato_id, strftime(g.mes, '%Y-%m') AS ano_mes, g.valor_mensal AS premio_competencia,
+        CAST(coalesce(v.vidas, 0) AS INTEGER) AS vidas_ativas,
+        CAST(coalesce(s.valor, 0) AS DECIMAL(18,2)) AS valor_sinistros_mes,
+        CAST(coalesce(s.qtd, 0) AS INTEGER) AS qtd_eventos_mes
+        FROM grade_mensal g
+        LEFT JOIN dim_empresa e ON g.empresa_id = e.empresa_id
+        LEFT JOIN dim_plano p ON g.plano_id = p.plano_id
+        LEFT JOIN dim_corretor k ON g.corretor_id = k.corretor_id
+        LEFT JOIN vidas_mes v ON g.contrato_id = v.contrato_id AND g.mes = v.mes
+        LEFT JOIN sinistros_mes s ON g.contrato_id = s.contrato_id AND g.mes = s.mes""",
+}

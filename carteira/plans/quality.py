@@ -47,3 +47,24 @@ def data_quality_audit(model: Mapping[str, DataFrame]) -> DataFrame:
                F.count(F.lit(1))),
     ]
     return reduce(DataFrame.unionByName, checks)
+
+
+# Reference SQL (DuckDB) over the silver CTEs.
+DATA_QUALITY_AUDIT_SQL = """
+SELECT 'claims_orfaos' AS verificacao, count(*) AS qtd, CAST(coalesce(sum(valor_sinistro), 0) AS DECIMAL(28,2)) AS valor
+FROM silver_utilizacao u WHERE NOT EXISTS (SELECT 1 FROM silver_beneficiarios m WHERE m.beneficiario_id = u.beneficiario_id)
+UNION ALL SELECT 'contratos_sem_premio', count(*), NULL FROM silver_contratos WHERE valor_mensal IS NULL
+UNION ALL SELECT 'sinistros_sem_sexo', count(*), NULL FROM silver_utilizacao u
+  WHERE EXISTS (SELECT 1 FROM silver_beneficiarios m WHERE m.beneficiario_id = u.beneficiario_id AND m.sexo IS NULL)
+UNION ALL SELECT 'membros_sem_sexo', count(*), NULL FROM silver_beneficiarios WHERE sexo IS NULL
+UNION ALL SELECT 'contratos_duplicados', count(*), NULL FROM (SELECT contrato_id FROM silver_contratos
+  WHERE contrato_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'membros_duplicados', count(*), NULL FROM (SELECT beneficiario_id FROM silver_beneficiarios
+  WHERE beneficiario_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'sinistros_duplicados', count(*), NULL FROM (SELECT evento_id FROM silver_utilizacao
+  WHERE evento_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'empresas_duplicadas', count(*), NULL FROM (SELECT empresa_id FROM silver_empresas
+  WHERE empresa_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'vigencia_invertida', count(*), NULL FROM silver_contratos WHERE vigencia_fim < vigencia_inicio
+UNION ALL SELECT 'vigencia_nula', count(*), NULL FROM silver_contratos WHERE vigencia_inicio IS NULL OR vigencia_fim IS NULL
+"""

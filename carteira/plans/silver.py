@@ -126,3 +126,40 @@ CLEANERS = {
     "beneficiarios": clean_members,
     "utilizacao": clean_claims,
 }
+
+
+def _sql(template: str, col: str) -> str:
+    return template.format(x=col) + f" AS {col}"
+
+
+# Reference SQL (DuckDB) of the seven cleansing jobs, as common table
+# expressions over the raw tables registered under their own names.
+SILVER_SQL = {
+    "silver_operadoras": f"""SELECT {_sql(C.ID_SQL, 'operadora_id')}, {_sql(C.FOLD_SQL, 'operadora_nome')}
+        FROM (SELECT DISTINCT * FROM operadoras)""",
+    "silver_planos": f"""SELECT CAST(plano_id AS BIGINT) AS plano_id, {_sql(C.ID_SQL, 'operadora_id')},
+        {_sql(C.FOLD_SQL, 'plano_nome')}, {_sql(C.FOLD_SQL, 'segmentacao')}, {_sql(C.FOLD_SQL, 'acomodacao')},
+        {_sql(C.FOLD_SQL, 'coparticipacao')}, {_sql(C.MONEY_SQL, 'preco_vida_mes')}
+        FROM (SELECT DISTINCT * FROM planos)""",
+    "silver_corretores": f"""SELECT CAST(corretor_id AS BIGINT) AS corretor_id, {_sql(C.FOLD_SQL, 'corretor_nome')},
+        {_sql(C.FOLD_SQL, 'regiao')}, {_sql(C.FOLD_SQL, 'senioridade')}, {_sql(C.DATE_SQL, 'data_admissao')}
+        FROM (SELECT DISTINCT * FROM corretores)""",
+    "silver_empresas": f"""SELECT CAST(empresa_id AS BIGINT) AS empresa_id, {_sql(C.FOLD_SQL, 'empresa_nome')},
+        {_sql(C.FOLD_SQL, 'setor')}, {_sql(C.FOLD_SQL, 'porte')},
+        {C.STATE_SQL.format(x=C.FOLD_SQL.format(x='uf'))} AS uf, {_sql(C.DATE_SQL, 'data_inicio_relacionamento')}
+        FROM (SELECT DISTINCT * FROM empresas)""",
+    "silver_contratos": f"""SELECT CAST(contrato_id AS BIGINT) AS contrato_id, {_sql(C.ID_SQL, 'empresa_id')},
+        {_sql(C.ID_SQL, 'plano_id')}, {_sql(C.ID_SQL, 'corretor_id')}, {_sql(C.DATE_SQL, 'data_venda')},
+        {_sql(C.DATE_SQL, 'vigencia_inicio')}, {_sql(C.DATE_SQL, 'vigencia_fim')},
+        CAST(num_vidas AS INTEGER) AS num_vidas, {_sql(C.MONEY_SQL, 'valor_mensal')}, {_sql(C.CODE_SQL, 'status')}
+        FROM (SELECT DISTINCT * FROM contratos)""",
+    "silver_beneficiarios": f"""SELECT CAST(beneficiario_id AS BIGINT) AS beneficiario_id,
+        CAST(contrato_id AS BIGINT) AS contrato_id, CAST(empresa_id AS BIGINT) AS empresa_id,
+        {_sql(C.SEX_SQL, 'sexo')}, {_sql(C.CODE_SQL, 'tipo_beneficiario')}, {_sql(C.DATE_SQL, 'data_nascimento')},
+        {_sql(C.DATE_SQL, 'data_adesao')}, {_sql(C.DATE_SQL, 'data_cancelamento')}
+        FROM (SELECT DISTINCT * FROM beneficiarios)""",
+    "silver_utilizacao": f"""SELECT CAST(evento_id AS BIGINT) AS evento_id, {_sql(C.ID_SQL, 'beneficiario_id')},
+        {_sql(C.DATE_SQL, 'data_evento')}, {_sql(C.FOLD_SQL, 'tipo_evento')}, {_sql(C.FOLD_SQL, 'especialidade')},
+        {_sql(C.MONEY_SQL, 'valor_sinistro')}
+        FROM (SELECT DISTINCT * FROM utilizacao)""",
+}

@@ -145,3 +145,68 @@ def distinct_claimants_approx(model, rsd: float = 0.02) -> DataFrame:
     df = claims.join(members, "sk_beneficiario", "left").join(employers, "sk_empresa")
     return (df.groupBy("empresa_id", month.alias("ano_mes"))
             .agg(F.approx_count_distinct("beneficiario_id", rsd).cast("bigint").alias("membros")))
+
+
+# Reference SQL (DuckDB) over the warehouse CTEs.
+CLAIMS_WIDE_SQL = """
+SELECT f.evento_id, m.beneficiario_id, f.valor_sinistro, e.tipo_evento, e.especialidade, e.grupo_evento,
+       e.flag_ps_evitavel, m.sexo, m.idade, m.faixa_etaria, m.tipo_beneficiario, de.empresa_nome, de.setor, de.porte,
+       de.uf, p.plano_nome, p.operadora_nome, p.segmentacao, p.acomodacao, p.flag_coparticipacao, p.preco_vida_mes
+FROM fct_utilizacao f JOIN dim_evento_saude e ON f.sk_evento_saude = e.sk_evento_saude
+LEFT JOIN dim_beneficiario m ON f.sk_beneficiario = m.sk_beneficiario
+LEFT JOIN dim_empresa de ON f.sk_empresa = de.sk_empresa
+LEFT JOIN dim_plano p ON f.sk_plano = p.sk_plano
+"""
+
+_BY_CATEGORY = """
+SELECT {by}, count(valor_sinistro) AS qtd, CAST(sum(valor_sinistro) AS DECIMAL(28,2)) AS custo,
+       CAST(sum(valor_sinistro) AS DOUBLE) / count(valor_sinistro) AS ticket,
+       count(valor_sinistro) * 100.0 / (SELECT count(*) FROM claims_wide) AS pct_volume,
+       CAST(sum(valor_sinistro) AS DOUBLE) * 100 / (SELECT CAST(sum(valor_sinistro) AS DOUBLE) FROM claims_wide) AS pct_custo
+FROM claims_wide WHERE {by} IS NOT NULL GROUP BY 1
+"""
+
+COST_BY_EVENT_TYPE_SQL = _BY_CATEGORY.replace("{by}", "tipo_evento")
+
+COST_BY_SPECIALTY_SQL = ("SELECT especialidade, qtd, custo, ticket, pct_custo, avg(pct_custo) OVER () AS pct_medio FROM ("
+                         + _BY_CATEGORY.replace("{by}", "especialidade") + ")")
+
+EVENT_GROUP_SAVINGS_SQL = ("SELECT *, CAST(custo AS DOUBLE) * 0.10 AS economia FROM ("
+                           + _BY_CATEGORY.replace("{by}", "grupo_evento") + ")")
+
+ER_SUMMARY_SQL = """
+WITH a AS (SELECT count(*) AS n, sum(valor_sinistro) AS c,
+                  count(*) FILTER (WHERE tipo_evento = 'PRONTO-SOCORRO') AS ps_qtd,
+                  sum(valor_sinistro) FILTER (WHERE tipo_evento = 'PRONTO-SOCORRO') AS psc,
+                  count(*) FILTER (WHERE flag_ps_evitavel) AS ev_qtd,
+                  sum(valor_sinistro) FILTER (WHERE flag_ps_evitavel) AS evc,
+                  avg(valor_sinistro) FILTER (WHERE flag_ps_evitavel) AS tev,
+                  avg(valor_sinistro) FILTER (WHERE tipo_evento = 'PRONTO-SOCORRO' AND NOT flag_ps_evitavel) AS tne
+           FROM claims_wide)
+SELECT ps_qtd, CAST(coalesce(psc, 0) AS DECIMAL(28,2)) AS ps_custo, ps_qtd * 100.0 / n AS ps_pct_qtd,
+       CAST(psc AS DOUBLE) * 100 / CAST(c AS DOUBLE) AS ps_pct_custo,
+       ev_qtd, CAST(coalesce(evc, 0) AS DECIMAL(28,2)) AS ev_custo, ev_qtd * 100.0 / n AS ev_pct_qtd,
+       CAST(evc AS DOUBLE) * 100 / CAST(c AS DOUBLE) AS ev_pct_custo, ev_qtd * 100.0 / ps_qtd AS ev_pct_do_ps,
+       CAST(tev AS DOUBLE) AS ticket_evitavel, CAST(tne AS DOUBLE) AS ticket_nao_evitavel
+FROM a
+"""
+
+ER_BY_SPECIALTY_SQL = """
+SELECT especialidade, count(*) FILTER (WHERE flag_ps_evitavel) AS evitaveis,
+       count(*) FILTER (WHERE NOT coalesce(flag_ps_evitavel, false)) AS nao_evitaveis, count(*) AS total
+FROM claims_wide WHERE tipo_evento = 'PRONTO-SOCORRO' GROUP BY 1
+"""
+
+ER_RECURRENCE_SQL = """
+WITH p AS (SELECT beneficiario_id, count(*) FILTER (WHERE flag_ps_evitavel) AS x
+           FROM claims_wide WHERE beneficiario_id IS NOT NULL GROUP BY 1)
+SELECT CAST(x AS BIGINT) AS visitas, count(*) AS membros, count(*) * 100.0 / (SELECT count(*) FROM p) AS pct_usuarios,
+       x * count(*) * 100.0 / (SELECT sum(x) FROM p) AS pct_visitas
+FROM p WHERE x >= 1 GROUP BY x
+"""
+
+FLAG_DEPENDENCY_CHECK_SQL = """
+SELECT especialidade, count(DISTINCT flag_ps_evitavel) AS valores,
+       avg(CAST(flag_ps_evitavel AS DOUBLE)) * 100 AS pct_evitavel, count(DISTINCT flag_ps_evitavel) = 1 AS determinado
+FROM claims_wide WHERE tipo_evento = 'PRONTO-SOCORRO' GROUP BY 1
+"""
