@@ -31,12 +31,18 @@ GOLD_TABLES = ("dim_data", "dim_empresa", "dim_plano", "dim_corretor", "dim_bene
 
 
 class Warehouse(Mapping):
-    """Lazily built, optionally published silver and gold tables of one raw extract."""
+    """Lazily built, optionally published silver and gold tables of one raw extract.
+
+    ``raw_tables`` may supply raw entity DataFrames directly (e.g. already in
+    memory); other entities are read from ``raw_dir``.
+    """
 
     def __init__(self, spark: SparkSession, raw_dir: str, ref_date: str = DEFAULT_REF_DATE,
                  location: str | None = None, raw_format: str = "parquet",
-                 calendar: tuple[str, str] = (dims.CALENDAR_START, dims.CALENDAR_END)):
+                 calendar: tuple[str, str] = (dims.CALENDAR_START, dims.CALENDAR_END),
+                 raw_tables: Mapping[str, DataFrame] | None = None):
         self.spark = spark
+        self.raw_tables = dict(raw_tables or {})
         self.raw_dir = raw_dir
         self.ref_date = ref_date
         self.location = location
@@ -82,6 +88,8 @@ class Warehouse(Mapping):
         return "silver" if name.startswith("silver_") else "gold"
 
     def raw(self, entity: str) -> DataFrame:
+        if entity in self.raw_tables:
+            return self.raw_tables[entity]
         return read_raw(self.spark, self.raw_dir, entity, self.raw_format)
 
     # Builders ----------------------------------------------------------

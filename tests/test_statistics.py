@@ -70,7 +70,7 @@ def test_spearman_constant_side_is_null(spark):
 
 
 def test_kruskal_wallis(spark):
-    rows = [("a", v) for v in (1, 2, 2)] + [("b", v) for v in (2, 5, 7)] + [("c", v) for v in (7, 8, 9)]
+    rows = [(g, float(v)) for g, vs in (("a", (1, 2, 2)), ("b", (2, 5, 7)), ("c", (7, 8, 9))) for v in vs]
     out = kruskal_wallis(spark.createDataFrame(rows, "g string, v double"), "g", "v").first()
     assert out["h"] == pytest.approx(6.330435, abs=1e-6) and out["p_valor"] == pytest.approx(0.042205, abs=1e-6)
 
