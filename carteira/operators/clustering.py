@@ -10,6 +10,8 @@ the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -37,22 +39,25 @@ def _centres(df: DataFrame, features: list[str], k: int) -> list[list[float]] |
 
 
 def kmeans_best_of(df: DataFrame, key: str, features: list[str], k: int = 4, n_init: int = 10, seed: int = 42,
-                   max_iter: int = 300, tol: float = 1e-10, settle_passes: int = 30) -> DataFrame:
-    """Cluster rows (NULL features excluded) into ``k`` groups; returns (key, cluster)."""
+                   max_iter: int = 300, tol: float = 1e-10, settle_passes: int = 30, workers: int = 4) -> DataFrame:
+    """Cluster rows (NULL features excluded) into ``k`` groups; returns (key, cluster).
+
+    The ``n_init`` seeded fits are independent Spark jobs and run side by side.
+    """
     data = df.select(key, *features)
     for f in features:
         data = data.where(F.col(f).isNotNull())
     vec = VectorAssembler(inputCols=features, outputCol="__features").transform(data)
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        best = None
-        for i in range(n_init):
+        def fit(i: int):
             model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="__features",
                            predictionCol="cluster").fit(vec)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
-        centres = best[1]
+            return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
+
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+            fits = list(pool.map(fit, range(n_init)))
+        centres = min(fits)[2]  # lowest cost; ties go to the earliest seed
         assigned = vec.withColumn("cluster", _nearest(features, centres))
         for _ in range(settle_passes):
             new = _centres(assigned, features, k)

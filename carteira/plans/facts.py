@@ -90,29 +90,34 @@ def coverage_months(contracts: DataFrame) -> DataFrame:
     return valid.withColumn("mes", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))))
 
 
-def active_lives(grid: DataFrame, members: DataFrame) -> DataFrame:
-    """Active member rows per (contrato_id, mes) of the grid.
+def active_lives(months: DataFrame, members: DataFrame) -> DataFrame:
+    """Active member rows per (contrato_id, mes) of ``months`` (distinct contract-months).
 
     A member row counts in month m when it joined on or before the month's
     last day and was not cancelled before its first day, i.e. for months in
     [month(data_adesao), month(data_cancelamento)]. Each member contributes a
-    +1 at its first month and a -1 after its last; a running sum per contract
-    over the few distinct months gives the count, whatever the contract size.
+    +1 at its first month and a -1 after its last (one scan, two events); a
+    running sum per contract over its few distinct months gives the count,
+    whatever the contract size. The deltas are pre-aggregated per
+    (contract, month) before the window, so a contract holding a large share
+    of all members adds no skew.
     """
     first = F.trunc("data_adesao", "MM")
     last = F.trunc("data_cancelamento", "MM")
     spans = (members.where(F.col("contrato_id").isNotNull() & F.col("data_adesao").isNotNull())
              .select("contrato_id", first.alias("first"), last.alias("last"))
              .where(F.col("last").isNull() | (F.col("last") >= F.col("first"))))
-    deltas = spans.select("contrato_id", F.col("first").alias("mes"), F.lit(1).alias("d")).unionByName(
-        spans.where(F.col("last").isNotNull())
-        .select("contrato_id", F.add_months("last", 1).alias("mes"), F.lit(-1).alias("d")))
-    months = grid.select("contrato_id", "mes").distinct()
-    combined = (deltas.unionByName(months.withColumn("d", F.lit(0)))
+    events = F.explode(F.array(
+        F.struct(F.col("first").alias("mes"), F.lit(1).alias("d")),
+        F.struct(F.add_months("last", 1).alias("mes"), F.lit(-1).alias("d"))))
+    deltas = (spans.select("contrato_id", events.alias("e"))
+              .select("contrato_id", "e.mes", "e.d").where(F.col("mes").isNotNull()))
+    keys = months.select("contrato_id", "mes")
+    combined = (deltas.unionByName(keys.withColumn("d", F.lit(0)))
                 .groupBy("contrato_id", "mes").agg(F.sum("d").alias("d")))
     running = Window.partitionBy("contrato_id").orderBy("mes").rowsBetween(Window.unboundedPreceding, 0)
     counts = combined.withColumn("ativos", F.sum("d").over(running))
-    return counts.join(months, ["contrato_id", "mes"], "left_semi").select("contrato_id", "mes", "ativos")
+    return counts.join(keys, ["contrato_id", "mes"], "left_semi").select("contrato_id", "mes", "ativos")
 
 
 def monthly_claims(claims: DataFrame, members: DataFrame) -> DataFrame:
@@ -141,7 +146,7 @@ def fact_contract_month(contracts: DataFrame, members: DataFrame, claims: DataFr
     """
     grid = coverage_months(contracts)
     multiplicity = grid.groupBy("contrato_id", "mes").agg(F.count(F.lit(1)).alias("k"))
-    lives = (active_lives(grid, members).join(multiplicity, ["contrato_id", "mes"])
+    lives = (active_lives(multiplicity, members).join(multiplicity, ["contrato_id", "mes"])
              .select("contrato_id", "mes", (F.col("ativos") * F.col("k")).alias("vidas")))
     claims_m = monthly_claims(claims, members)
     df = (grid

@@ -14,7 +14,9 @@ work); results are the same.
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +28,9 @@ from carteira.sources import storage
 from carteira.sources.raw import ENTITIES, read_raw
 
 SILVER_TABLES = tuple(f"silver_{e}" for e in ENTITIES)
-GOLD_TABLES = ("dim_data", "dim_empresa", "dim_plano", "dim_corretor", "dim_beneficiario",
-               "dim_evento_saude", "fct_contratos", "fct_utilizacao", "fct_mensal_contrato")
+DIMENSION_TABLES = ("dim_data", "dim_empresa", "dim_plano", "dim_corretor", "dim_beneficiario", "dim_evento_saude")
+FACT_TABLES = ("fct_contratos", "fct_utilizacao", "fct_mensal_contrato")
+GOLD_TABLES = DIMENSION_TABLES + FACT_TABLES
 
 
 class Warehouse(Mapping):
@@ -50,17 +53,34 @@ class Warehouse(Mapping):
         self.calendar = calendar
         self._tables: dict[str, DataFrame] = {}
         self.counts: dict[str, int] = {}
+        self._lock = threading.RLock()
 
     # Mapping interface -------------------------------------------------
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            df = self._build(name)
-            if self.location:
-                path = storage.table_path(self.location, self.layer(name), name)
-                self.counts[name] = storage.publish_table(df, path)
-                df = storage.read_table(self.spark, path)
-            self._tables[name] = df
-        return self._tables[name]
+        with self._lock:
+            if name in self._tables:
+                return self._tables[name]
+        df = self._build(name)
+        if self.location:
+            path = storage.table_path(self.location, self.layer(name), name)
+            count = storage.publish_table(df, path)
+            df = storage.read_table(self.spark, path)
+            with self._lock:
+                self.counts[name] = count
+        with self._lock:
+            return self._tables.setdefault(name, df)
+
+    def build(self, names: tuple[str, ...], workers: int = 4) -> None:
+        """Build (and publish) ``names`` level by level, independent tables as concurrent Spark jobs.
+
+        Silver tables depend only on raw, dimensions only on silver, facts on
+        silver and dimensions, so each level's tables run side by side.
+        """
+        levels = [tuple(n for n in names if n in SILVER_TABLES), tuple(n for n in names if n in DIMENSION_TABLES),
+                  tuple(n for n in names if n in FACT_TABLES)]
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+            for level in levels:
+                list(pool.map(self.__getitem__, level))
 
     def __iter__(self):
         return iter(SILVER_TABLES + GOLD_TABLES)
@@ -128,13 +148,11 @@ class Warehouse(Mapping):
         """Rebuild and publish ``names`` in order; return (table_name, rows written)."""
         if not self.location:
             raise ValueError("a refresh needs a storage location")
-        for n in names:
-            self._tables.pop(n, None)
-        out = []
-        for n in names:
-            self[n]
-            out.append((n, self.counts[n]))
-        return out
+        with self._lock:
+            for n in names:
+                self._tables.pop(n, None)
+        self.build(names)
+        return [(n, self.counts[n]) for n in names]
 
 
 _SESSION_WAREHOUSES: dict[tuple, Warehouse] = {}
