@@ -14,7 +14,11 @@ from carteira.plans import actuarial as A
 from carteira.plans import commercial as CM
 from carteira.plans import concentration as CC
 from carteira.plans import quality as Q
+from carteira.plans import segmentation as S
 from carteira.plans import utilization as U
+from carteira.plans.warehouse import GOLD_TABLES, SILVER_TABLES
+from carteira.sources.raw import BRONZE_CLAIMS_SQL, RAW_ROW_COUNTS_SQL
+from carteira.streaming.claims import MONTHLY_CLAIMS_STREAM_SQL
 from carteira.plans.dimensions import DIMENSIONS_SQL
 from carteira.plans.facts import FACTS_SQL
 from carteira.plans.silver import SILVER_SQL
@@ -33,8 +37,14 @@ _STEPS = {
     "lorenz_curve": CC.LORENZ_CURVE_SQL,
     "high_cost_claim_flags": CC.HIGH_COST_CLAIM_FLAGS_SQL,
     "claims_wide": U.CLAIMS_WIDE_SQL,
+    "member_features": S.MEMBER_FEATURES_SQL,
 }
 
+
+def _audit_sql(tables: tuple[str, ...], layer: str | None) -> str:
+    prefix = f"'{layer}' AS layer, " if layer else ""
+    return " UNION ALL ".join(f"SELECT {prefix}'{t}' AS table_name, count(*) AS row_count FROM {t}" for t in tables)
+
 # Final statements of the queries that are not intermediate steps.
 _FINAL = {
     "portfolio_risk_summary": A.PORTFOLIO_RISK_SUMMARY_SQL,
@@ -66,6 +76,13 @@ _FINAL = {
     "er_recurrence": U.ER_RECURRENCE_SQL,
     "flag_dependency_check": U.FLAG_DEPENDENCY_CHECK_SQL,
     "data_quality_audit": Q.DATA_QUALITY_AUDIT_SQL,
+    "log_standardize_features": S.LOG_STANDARDIZE_FEATURES_SQL,
+    "monthly_claims_stream": MONTHLY_CLAIMS_STREAM_SQL,
+    "bronze_ingest": BRONZE_CLAIMS_SQL,
+    "row_count_audit": RAW_ROW_COUNTS_SQL,
+    "silver_refresh": _audit_sql(SILVER_TABLES, None),
+    "gold_refresh": _audit_sql(GOLD_TABLES, None),
+    "warehouse_refresh": _audit_sql(SILVER_TABLES, "silver") + " UNION ALL " + _audit_sql(GOLD_TABLES, "gold"),
 }
 
 # Query name -> the table (CTE) it returns, for queries that return a model table.
@@ -76,6 +93,7 @@ _TABLES = {
     "dim_employer": "dim_empresa", "dim_plan": "dim_plano", "dim_broker": "dim_corretor",
     "dim_member": "dim_beneficiario", "dim_event": "dim_evento_saude",
     "fact_contracts": "fct_contratos", "fact_claims": "fct_utilizacao", "fact_contract_month": "fct_mensal_contrato",
+    "claims_stream_clean": "silver_utilizacao",
     **{name: name for name in _STEPS},
 }
 

@@ -215,3 +215,28 @@ __all__ = ["member_features", "permutation_test_cost", "screen_dimensions", "log
            "cluster_members", "name_cohorts", "cohort_profile", "cohort_composition", "cohort_chi_square",
            "age_spearman", "surgery_kruskal_wallis", "er_admission_correlation", "cohort_hospital_share",
            "copay_comparison", "insurer_profile", "pearson", "spearman"]
+
+
+# Reference SQL (DuckDB) over the warehouse CTEs (claims_wide as defined for the utilisation reports).
+MEMBER_FEATURES_SQL = """
+SELECT beneficiario_id, CAST(coalesce(sum(valor_sinistro), 0) AS DECIMAL(28,2)) AS custo, count(*) AS sinistros,
+       CAST(coalesce(sum(valor_sinistro), 0) AS DOUBLE) / count(*) AS ticket,
+       count(*) FILTER (WHERE flag_ps_evitavel) AS ps_evitavel,
+       arg_min_null(idade, evento_id) AS idade, arg_min_null(sexo, evento_id) AS sexo,
+       arg_min_null(tipo_beneficiario, evento_id) AS tipo_beneficiario,
+       arg_min_null(faixa_etaria, evento_id) AS faixa_etaria,
+       arg_min_null(flag_coparticipacao, evento_id) AS flag_coparticipacao,
+       arg_min_null(acomodacao, evento_id) AS acomodacao, arg_min_null(porte, evento_id) AS porte,
+       arg_min_null(setor, evento_id) AS setor, arg_min_null(segmentacao, evento_id) AS segmentacao,
+       arg_min_null(uf, evento_id) AS uf, arg_min_null(operadora_nome, evento_id) AS operadora_nome
+FROM claims_wide WHERE beneficiario_id IS NOT NULL GROUP BY beneficiario_id
+"""
+
+LOG_STANDARDIZE_FEATURES_SQL = """
+WITH l AS (SELECT beneficiario_id, CASE WHEN sinistros > -1 THEN ln(1 + sinistros) END AS a,
+                  CASE WHEN ticket > -1 THEN ln(1 + ticket) END AS b FROM member_features),
+     s AS (SELECT avg(a) AS ma, stddev_pop(a) AS sa, avg(b) AS mb, stddev_pop(b) AS sb FROM l)
+SELECT beneficiario_id, CASE WHEN sa > 0 THEN (a - ma) / sa END AS z_sinistros,
+       CASE WHEN sb > 0 THEN (b - mb) / sb END AS z_ticket
+FROM l, s
+"""

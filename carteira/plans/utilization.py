@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carteira.functions import domain as D
@@ -56,9 +56,8 @@ def cost_by_event_type(wide: DataFrame) -> DataFrame:
 def cost_by_specialty(wide: DataFrame) -> DataFrame:
     """Per specialty: volume, cost, ticket and % of cost, with the mean share across specialties."""
     per = _by_category(wide, "especialidade").drop("pct_volume")
-    # the mean runs over the aggregated specialties only (one row each)
-    return (per.withColumn("pct_medio", F.avg("pct_custo").over(Window.partitionBy()))
-            .orderBy(F.desc("custo"), "especialidade"))
+    mean = per.agg(F.avg("pct_custo").alias("pct_medio"))
+    return attach_totals(per, mean).orderBy(F.desc("custo"), "especialidade")
 
 
 def event_group_savings(wide: DataFrame, cut: float = 0.10) -> DataFrame:

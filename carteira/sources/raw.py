@@ -59,3 +59,10 @@ def as_text(df: DataFrame, entity: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, raw_dir: str, entity: str, fmt: str = "parquet") -> DataFrame:
     """Land one raw entity unchanged with a declared all-text schema, repeats and junk included."""
     return as_text(read_raw(spark, raw_dir, entity, fmt), entity)
+
+
+# Reference SQL (DuckDB) of the bronze claims table and of the raw-layer row counts.
+BRONZE_CLAIMS_SQL = "SELECT " + ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in RAW_COLUMNS["utilizacao"]) + \
+    " FROM utilizacao"
+RAW_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS table_name, count(*) AS row_count FROM {e}" for e in RAW_COLUMNS)
