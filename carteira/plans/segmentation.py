@@ -20,6 +20,7 @@ SCREENED = ("flag_coparticipacao", "tipo_beneficiario", "sexo", "acomodacao", "p
             "faixa_etaria", "operadora_nome")
 CHI_SQUARE_DIMENSIONS = ("flag_coparticipacao", "setor", "porte", "faixa_etaria", "operadora_nome")
 SURGERY = "CIRURGIA"
+NULL_MARK = "\u0001"  # sorts before any text, marks a NULL attribute in tie-breaks
 
 # Cohort naming rules, first match wins: (minimum mean cost, minimum mean claims, name).
 COHORT_RULES = (
@@ -35,14 +36,18 @@ def member_features(wide: DataFrame) -> DataFrame:
 
     Attributes come from the member's claim with the smallest evento_id
     (``min_by``, which combines map-side, so a member with many claims costs
-    one partial row per task).
+    one partial row per task). When several rows share that evento_id (a
+    member or contract listed twice), the attribute values themselves break
+    the tie, so the choice never depends on row order.
     """
     attrs = F.struct(*[F.col(c) for c in ("idade",) + ATTRIBUTES])
+    order = F.concat_ws("|", F.format_string("%020d", F.col("evento_id")),
+                        *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_MARK)) for c in ("idade",) + ATTRIBUTES])
     per = (wide.where(F.col("beneficiario_id").isNotNull()).groupBy("beneficiario_id")
            .agg(F.coalesce(F.sum("valor_sinistro"), F.lit(0)).cast(SUM_MONEY).alias("custo"),
                 F.count(F.lit(1)).alias("sinistros"),
                 F.count_if(F.col("flag_ps_evitavel")).alias("ps_evitavel"),
-                F.min_by(attrs, F.col("evento_id")).alias("__a")))
+                F.min_by(attrs, order).alias("__a")))
     return per.select("beneficiario_id", "custo", "sinistros",
                       D.ratio(F.col("custo"), F.col("sinistros")).alias("ticket"), "ps_evitavel",
                       *[F.col(f"__a.{c}").alias(c) for c in ("idade",) + ATTRIBUTES])
@@ -218,17 +223,20 @@ __all__ = ["member_features", "permutation_test_cost", "screen_dimensions", "log
 
 
 # Reference SQL (DuckDB) over the warehouse CTEs (claims_wide as defined for the utilisation reports).
-MEMBER_FEATURES_SQL = """
+_TIE_SQL = ("printf('%020d', evento_id) || '|' || " + " || '|' || ".join(
+    f"coalesce(CAST({c} AS VARCHAR), chr(1))" for c in ("idade",) + ATTRIBUTES))
+
+MEMBER_FEATURES_SQL = f"""
 SELECT beneficiario_id, CAST(coalesce(sum(valor_sinistro), 0) AS DECIMAL(28,2)) AS custo, count(*) AS sinistros,
        CAST(coalesce(sum(valor_sinistro), 0) AS DOUBLE) / count(*) AS ticket,
        count(*) FILTER (WHERE flag_ps_evitavel) AS ps_evitavel,
-       arg_min_null(idade, evento_id) AS idade, arg_min_null(sexo, evento_id) AS sexo,
-       arg_min_null(tipo_beneficiario, evento_id) AS tipo_beneficiario,
-       arg_min_null(faixa_etaria, evento_id) AS faixa_etaria,
-       arg_min_null(flag_coparticipacao, evento_id) AS flag_coparticipacao,
-       arg_min_null(acomodacao, evento_id) AS acomodacao, arg_min_null(porte, evento_id) AS porte,
-       arg_min_null(setor, evento_id) AS setor, arg_min_null(segmentacao, evento_id) AS segmentacao,
-       arg_min_null(uf, evento_id) AS uf, arg_min_null(operadora_nome, evento_id) AS operadora_nome
+       arg_min_null(idade, {_TIE_SQL}) AS idade, arg_min_null(sexo, {_TIE_SQL}) AS sexo,
+       arg_min_null(tipo_beneficiario, {_TIE_SQL}) AS tipo_beneficiario,
+       arg_min_null(faixa_etaria, {_TIE_SQL}) AS faixa_etaria,
+       arg_min_null(flag_coparticipacao, {_TIE_SQL}) AS flag_coparticipacao,
+       arg_min_null(acomodacao, {_TIE_SQL}) AS acomodacao, arg_min_null(porte, {_TIE_SQL}) AS porte,
+       arg_min_null(setor, {_TIE_SQL}) AS setor, arg_min_null(segmentacao, {_TIE_SQL}) AS segmentacao,
+       arg_min_null(uf, {_TIE_SQL}) AS uf, arg_min_null(operadora_nome, {_TIE_SQL}) AS operadora_nome
 FROM claims_wide WHERE beneficiario_id IS NOT NULL GROUP BY beneficiario_id
 """
 
