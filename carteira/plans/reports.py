@@ -1,8 +1,10 @@
 """Report entry points: each takes (spark, raw_dir) and returns a lazy DataFrame.
 
 They resolve the session's shared warehouse for ``raw_dir`` (silver and gold
-are published once under the cluster's checkpoint folder and reused), then
-run the named report with the portfolio defaults: reference date 2025-06-30,
+are published once under the cluster's checkpoint folder and reused, as are
+the claim-level tables many reports share: claims with member attributes,
+wide claims, member cost, high-cost flags and member features), then run
+the named report with the portfolio defaults: reference date 2025-06-30,
 trailing twelve months, second quarter of 2025 for contracts in force.
 """
 
@@ -185,11 +187,13 @@ def claims_without_exposure(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Concentration and high-cost claimants --------------------------------------
 def claims_with_member(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return concentration.claims_with_member(_wh(spark, raw_dir))
+    wh = _wh(spark, raw_dir)
+    return wh.derived("claims_with_member", lambda: concentration.claims_with_member(wh))
 
 
 def member_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return concentration.member_cost(claims_with_member(spark, raw_dir))
+    wh = _wh(spark, raw_dir)
+    return wh.derived("member_cost", lambda: concentration.member_cost(claims_with_member(spark, raw_dir)))
 
 
 def lorenz_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -209,8 +213,9 @@ def population_for_half_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def high_cost_claim_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
-    claims = claims_with_member(spark, raw_dir)
-    return concentration.high_cost_claim_flags(claims, concentration.member_cost(claims))
+    wh = _wh(spark, raw_dir)
+    return wh.derived("high_cost_claim_flags", lambda: concentration.high_cost_claim_flags(
+        claims_with_member(spark, raw_dir), member_cost(spark, raw_dir)))
 
 
 def frequency_severity(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -251,7 +256,8 @@ def distinct_claimants_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Utilisation ----------------------------------------------------------------
 def claims_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return utilization.claims_wide(_wh(spark, raw_dir))
+    wh = _wh(spark, raw_dir)
+    return wh.derived("claims_wide", lambda: utilization.claims_wide(wh))
 
 
 def cost_by_event_type(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -284,7 +290,8 @@ def flag_dependency_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Segmentation and statistics ----------------------------------------------
 def member_features(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return segmentation.member_features(claims_wide(spark, raw_dir))
+    wh = _wh(spark, raw_dir)
+    return wh.derived("member_features", lambda: segmentation.member_features(claims_wide(spark, raw_dir)))
 
 
 def permutation_test_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -301,7 +308,7 @@ def log_standardize_features(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _cohorts(spark: SparkSession, raw_dir: str):
     wh = _wh(spark, raw_dir)
-    features = wh.derived("member_features", lambda: segmentation.member_features(utilization.claims_wide(wh)))
+    features = member_features(spark, raw_dir)
     clusters = wh.derived("member_clusters", lambda: segmentation.cluster_members(
         segmentation.log_standardize_features(features)))
     return clusters, features
@@ -350,8 +357,7 @@ def er_admission_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def copay_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wide = claims_wide(spark, raw_dir)
-    return segmentation.copay_comparison(segmentation.member_features(wide), wide)
+    return segmentation.copay_comparison(member_features(spark, raw_dir), claims_wide(spark, raw_dir))
 
 
 def insurer_profile(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -94,14 +94,18 @@ class Warehouse(Mapping):
         With a location it is published under the ``derived`` layer, so every
         report of the session reads the same rows.
         """
-        if name not in self._tables:
-            df = build()
-            if self.location:
-                path = storage.table_path(self.location, "derived", name)
-                self.counts[name] = storage.publish_table(df, path)
-                df = storage.read_table(self.spark, path)
-            self._tables[name] = df
-        return self._tables[name]
+        with self._lock:
+            if name in self._tables:
+                return self._tables[name]
+        df = build()
+        if self.location:
+            path = storage.table_path(self.location, "derived", name)
+            count = storage.publish_table(df, path)
+            df = storage.read_table(self.spark, path)
+            with self._lock:
+                self.counts[name] = count
+        with self._lock:
+            return self._tables.setdefault(name, df)
 
     @staticmethod
     def layer(name: str) -> str:
