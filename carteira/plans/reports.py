@@ -361,7 +361,7 @@ def copay_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def insurer_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return segmentation.insurer_profile(member_features(spark, raw_dir))
+    return segmentation.insurer_profile(member_features(spark, raw_dir), claims_wide(spark, raw_dir))
 
 
 # Quality ------------------------------------------------------------------

@@ -190,29 +190,39 @@ def copay_comparison(features: DataFrame, wide: DataFrame, reps: int = 4000, see
             .select("metrica", "media_com", "media_sem", "p_valor").orderBy("metrica"))
 
 
-def insurer_profile(features: DataFrame) -> DataFrame:
-    """Per insurer: members, mean and median cost and claims per member (section ``perfil``),
-    plus Kruskal-Wallis tests of cost, claims and age across insurers (sections
-    ``kruskal_<metric>``, insurer NULL)."""
+def insurer_profile(features: DataFrame, wide: DataFrame) -> DataFrame:
+    """Per insurer: members, mean and median cost, claims per member and mean plan price per life
+    (section ``perfil``); Kruskal-Wallis tests of cost, claims and age across insurers (sections
+    ``kruskal_<metric>``); and the Pearson correlation of plan price with member cost
+    (section ``correlacao_preco_custo``). The member's plan price is the one of its first claim."""
     df = features.where(F.col("operadora_nome").isNotNull())
+    first = F.concat_ws("|", F.format_string("%020d", F.col("evento_id")),
+                        F.coalesce(F.col("preco_vida_mes").cast("string"), F.lit(NULL_MARK)))
+    prices = (wide.where(F.col("beneficiario_id").isNotNull()).groupBy("beneficiario_id")
+              .agg(F.min_by(F.col("preco_vida_mes"), first).cast("double").alias("preco")))
+    df = df.join(prices, "beneficiario_id", "left")
     per = df.groupBy("operadora_nome").agg(
         F.count(F.lit(1)).alias("membros"), F.avg(F.col("custo").cast("double")).alias("custo_medio"),
-        F.avg("sinistros").alias("sinistros_por_membro"))
+        F.avg("sinistros").alias("sinistros_por_membro"), F.avg("preco").alias("preco_medio"))
     med = exact_quantiles(df, "custo", [0.5], group="operadora_nome").select(
         "operadora_nome", F.col("quantile").alias("custo_mediano"))
-    profile = per.join(med, "operadora_nome", "left").select(
+    empty = [F.lit(None).cast("double").alias(c) for c in ("custo_medio", "custo_mediano", "sinistros_por_membro",
+                                                          "preco_medio")]
+    out = per.join(med, "operadora_nome", "left").select(
         F.lit("perfil").alias("secao"), "operadora_nome", "membros", "custo_medio", "custo_mediano",
-        "sinistros_por_membro", F.lit(None).cast("double").alias("estatistica"), F.lit(None).cast("double").alias("p_valor"))
-    tests = []
+        "sinistros_por_membro", "preco_medio", F.lit(None).cast("double").alias("estatistica"),
+        F.lit(None).cast("double").alias("p_valor"))
     for metric in ("custo", "sinistros", "idade"):
         kw = kruskal_wallis(df, "operadora_nome", metric)
-        tests.append(kw.select(F.lit(f"kruskal_{metric}").alias("secao"), F.lit(None).cast("string").alias("operadora_nome"),
-                               F.col("n").alias("membros"), *[F.lit(None).cast("double").alias(c) for c in
-                                                             ("custo_medio", "custo_mediano", "sinistros_por_membro")],
-                               F.col("h").alias("estatistica"), "p_valor"))
-    out = profile
-    for t in tests:
-        out = out.unionByName(t)
+        out = out.unionByName(kw.select(F.lit(f"kruskal_{metric}").alias("secao"),
+                                        F.lit(None).cast("string").alias("operadora_nome"),
+                                        F.col("n").alias("membros"), *empty, F.col("h").alias("estatistica"),
+                                        "p_valor"))
+    corr = df.where(F.col("preco").isNotNull()).agg(F.count(F.lit(1)).alias("membros"),
+                                                    pearson("preco", "custo").alias("estatistica"))
+    out = out.unionByName(corr.select(F.lit("correlacao_preco_custo").alias("secao"),
+                                      F.lit(None).cast("string").alias("operadora_nome"), "membros", *empty,
+                                      "estatistica", F.lit(None).cast("double").alias("p_valor")))
     return out.orderBy("secao", "operadora_nome")
 
 
