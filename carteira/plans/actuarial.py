@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.functions import domain as D
@@ -146,6 +146,24 @@ def claim_allocation(model: Mapping[str, DataFrame], ref_date: str, months: int
             .orderBy("classe"))
 
 
+def employer_day_coverage(contracts: DataFrame, days: DataFrame) -> DataFrame:
+    """Number of an employer's contracts in force on each (empresa_id, data_evento) of ``days``."""
+    valid = contracts.where(F.col("empresa_id").isNotNull() & F.col("vigencia_inicio").isNotNull()
+                            & F.col("vigencia_fim").isNotNull() & (F.col("vigencia_inicio") <= F.col("vigencia_fim")))
+    events = F.explode(F.array(
+        F.struct(F.col("vigencia_inicio").alias("dia"), F.lit(1).alias("d")),
+        F.struct(F.date_add("vigencia_fim", 1).alias("dia"), F.lit(-1).alias("d"))))
+    deltas = valid.select("empresa_id", events.alias("e")).select("empresa_id", "e.dia", "e.d")
+    wanted = days.where(F.col("empresa_id").isNotNull() & F.col("data_evento").isNotNull()).select(
+        "empresa_id", F.col("data_evento").alias("dia")).distinct()
+    per_day = (deltas.unionByName(wanted.withColumn("d", F.lit(0)))
+               .groupBy("empresa_id", "dia").agg(F.sum("d").alias("d")))
+    running = Window.partitionBy("empresa_id").orderBy("dia").rowsBetween(Window.unboundedPreceding, 0)
+    counts = per_day.withColumn("em_vigor", F.sum("d").over(running))
+    return (counts.join(wanted, ["empresa_id", "dia"], "left_semi")
+            .select("empresa_id", F.col("dia").alias("data_evento"), "em_vigor"))
+
+
 def post_coverage_diagnosis(model: Mapping[str, DataFrame], ref_date: str, months: int = 12) -> DataFrame:
     """Claims dated after their contract's coverage: count, cost, median days late and the share of
     value that another contract of the member's employer covered on the event date, per status
@@ -157,12 +175,13 @@ def post_coverage_diagnosis(model: Mapping[str, DataFrame], ref_date: str, month
     emp = model["dim_empresa"].select("sk_empresa", "empresa_id")
     late = (late.join(status, "contrato_id", "left").join(emp, "sk_empresa", "left")
             .withColumn("dias_atraso", F.datediff("data_evento", "fim")))
-    contracts = model["silver_contratos"].select(F.col("empresa_id").alias("e"), F.col("contrato_id").alias("c"),
-                                                 F.col("vigencia_inicio").alias("i"), F.col("vigencia_fim").alias("f"))
-    cond = ((late["empresa_id"] == contracts["e"]) & (late["contrato_id"] != contracts["c"])
-            & (contracts["i"] <= late["data_evento"]) & (contracts["f"] >= late["data_evento"]))
-    covered = late.join(contracts, cond, "left_semi").select("evento_id", F.lit(True).alias("coberto")).distinct()
-    late = late.join(covered, "evento_id", "left").withColumn("coberto", F.coalesce("coberto", F.lit(False)))
+    # A late claim's own contract ended before the claim's month, so "another contract in force"
+    # is any contract of the employer covering the event day. Coverage per (employer, day) comes
+    # from +1 / -1 deltas summed per day and a running sum over the employer's distinct days,
+    # then an equi-join: no claim x contract pairs, whatever the employer's size.
+    covered = employer_day_coverage(model["silver_contratos"], late.select("empresa_id", "data_evento"))
+    late = (late.join(covered, ["empresa_id", "data_evento"], "left")
+            .withColumn("coberto", F.coalesce(F.col("em_vigor") > 0, F.lit(False))))
     late = late.withColumn("status", F.coalesce("status", F.lit("SEM STATUS")))
     both = late.unionByName(late.withColumn("status", F.lit("TODOS")))
     agg = both.groupBy("status").agg(
