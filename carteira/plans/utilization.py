@@ -20,7 +20,14 @@ ADMISSION = "INTERNACAO"
 
 
 def claims_wide(model: Mapping[str, DataFrame]) -> DataFrame:
-    """Claims with event, member, employer and plan attributes; NULL where unmatched."""
+    """Claims with event, member, employer and plan attributes; NULL where unmatched.
+
+    Member, employer and plan attributes are attached to the distinct
+    (member, employer, plan) key combinations of the claims first (about one
+    row per member, combined map-side), so the claims themselves are shuffled
+    once, by that key triple, instead of once per dimension.
+    """
+    keys = ["sk_beneficiario", "sk_empresa", "sk_plano"]
     events = model["dim_evento_saude"].select("sk_evento_saude", "tipo_evento", "especialidade", "grupo_evento",
                                               "flag_ps_evitavel")
     members = model["dim_beneficiario"].select("sk_beneficiario", "beneficiario_id", "sexo", "idade",
@@ -28,10 +35,19 @@ def claims_wide(model: Mapping[str, DataFrame]) -> DataFrame:
     employers = model["dim_empresa"].select("sk_empresa", "empresa_nome", "setor", "porte", "uf")
     plans = model["dim_plano"].select("sk_plano", "plano_nome", "operadora_nome", "segmentacao", "acomodacao",
                                       "flag_coparticipacao", "preco_vida_mes")
-    df = (model["fct_utilizacao"].join(events, "sk_evento_saude")
-          .join(members, "sk_beneficiario", "left")
-          .join(employers, "sk_empresa", "left")
-          .join(plans, "sk_plano", "left"))
+    facts = model["fct_utilizacao"]
+    combos = facts.select(*keys).distinct()
+    attrs = (combos.join(members, "sk_beneficiario", "left")
+             .join(employers, "sk_empresa", "left")
+             .join(plans, "sk_plano", "left"))
+    attrs = attrs.select(*[F.col(k).alias(f"__{k}") for k in keys],
+                         *[c for c in attrs.columns if c not in keys])
+    cond = None
+    for k in keys:
+        eq = facts[k].eqNullSafe(attrs[f"__{k}"])
+        cond = eq if cond is None else cond & eq
+    # the event dimension holds the observed (type, specialty) pairs: small at any scale
+    df = facts.join(attrs, cond, "inner").join(events, "sk_evento_saude")
     return df.select("evento_id", "beneficiario_id", "valor_sinistro", "tipo_evento", "especialidade",
                      "grupo_evento", "flag_ps_evitavel", "sexo", "idade", "faixa_etaria", "tipo_beneficiario",
                      "empresa_nome", "setor", "porte", "uf", "plano_nome", "operadora_nome", "segmentacao",
