@@ -32,6 +32,14 @@ DIMENSION_TABLES = ("dim_data", "dim_empresa", "dim_plano", "dim_corretor", "dim
 FACT_TABLES = ("fct_contratos", "fct_utilizacao", "fct_mensal_contrato")
 GOLD_TABLES = DIMENSION_TABLES + FACT_TABLES
 
+# Facts are written sorted by their date key inside each file, so the Parquet
+# row-group statistics let date-window filters skip most of a large fact.
+PUBLISH_ORDER = {
+    "fct_contratos": "sk_data_venda",
+    "fct_utilizacao": "sk_data_evento",
+    "fct_mensal_contrato": "sk_mes_competencia",
+}
+
 
 class Warehouse(Mapping):
     """Lazily built, optionally published silver and gold tables of one raw extract.
@@ -63,7 +71,8 @@ class Warehouse(Mapping):
         df = self._build(name)
         if self.location:
             path = storage.table_path(self.location, self.layer(name), name)
-            count = storage.publish_table(df, path)
+            ordered = df.sortWithinPartitions(PUBLISH_ORDER[name]) if name in PUBLISH_ORDER else df
+            count = storage.publish_table(ordered, path)
             df = storage.read_table(self.spark, path)
             with self._lock:
                 self.counts[name] = count
