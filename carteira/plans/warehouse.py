@@ -62,22 +62,37 @@ class Warehouse(Mapping):
         self._tables: dict[str, DataFrame] = {}
         self.counts: dict[str, int] = {}
         self._lock = threading.RLock()
+        self._building: dict[str, threading.Lock] = {}
 
     # Mapping interface -------------------------------------------------
-    def __getitem__(self, name: str) -> DataFrame:
+    def _name_lock(self, name: str) -> threading.Lock:
         with self._lock:
-            if name in self._tables:
-                return self._tables[name]
-        df = self._build(name)
-        if self.location:
-            path = storage.table_path(self.location, self.layer(name), name)
-            ordered = df.sortWithinPartitions(PUBLISH_ORDER[name]) if name in PUBLISH_ORDER else df
-            count = storage.publish_table(ordered, path)
-            df = storage.read_table(self.spark, path)
+            return self._building.setdefault(name, threading.Lock())
+
+    def _resolve(self, name: str, layer: str, build) -> DataFrame:
+        """Build ``name`` once (one builder per name, even across threads), publish it, cache it.
+
+        Locks follow the table dependencies (facts wait on dimensions, which
+        wait on silver), so nested builds cannot deadlock.
+        """
+        with self._name_lock(name):
             with self._lock:
-                self.counts[name] = count
-        with self._lock:
-            return self._tables.setdefault(name, df)
+                if name in self._tables:
+                    return self._tables[name]
+            df = build()
+            if self.location:
+                path = storage.table_path(self.location, layer, name)
+                ordered = df.sortWithinPartitions(PUBLISH_ORDER[name]) if name in PUBLISH_ORDER else df
+                count = storage.publish_table(ordered, path)
+                df = storage.read_table(self.spark, path)
+                with self._lock:
+                    self.counts[name] = count
+            with self._lock:
+                self._tables[name] = df
+            return df
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._resolve(name, self.layer(name), lambda: self._build(name))
 
     def build(self, names: tuple[str, ...], workers: int = 4) -> None:
         """Build (and publish) ``names`` level by level, independent tables as concurrent Spark jobs.
@@ -103,18 +118,7 @@ class Warehouse(Mapping):
         With a location it is published under the ``derived`` layer, so every
         report of the session reads the same rows.
         """
-        with self._lock:
-            if name in self._tables:
-                return self._tables[name]
-        df = build()
-        if self.location:
-            path = storage.table_path(self.location, "derived", name)
-            count = storage.publish_table(df, path)
-            df = storage.read_table(self.spark, path)
-            with self._lock:
-                self.counts[name] = count
-        with self._lock:
-            return self._tables.setdefault(name, df)
+        return self._resolve(name, "derived", build)
 
     @staticmethod
     def layer(name: str) -> str:

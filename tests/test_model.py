@@ -102,3 +102,15 @@ def test_refresh_is_idempotent(spark, tmp_path):
     counts = {(r[0], r[1]): r[2] for r in first}
     assert counts[("gold", "dim_data")] == 2556
     assert {name for layer, name in counts if layer == "gold"} == set(GOLD_TABLES)
+
+
+def test_concurrent_requests_build_each_table_once(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from .conftest import data_dir
+    wh = Warehouse(spark, data_dir("sf0.001"), "2025-06-30", location=str(tmp_path))
+    names = ["fct_mensal_contrato", "fct_utilizacao", "fct_contratos", "fct_mensal_contrato", "dim_empresa"]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        frames = list(pool.map(wh.__getitem__, names))
+    assert frames[0] is frames[3]
+    assert frames[0].count() == wh.counts["fct_mensal_contrato"]
