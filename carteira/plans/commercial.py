@@ -315,3 +315,11 @@ SELECT porte AS valor, count(*) AS empresas, CAST(sum(premio_mensal) AS DECIMAL(
        avg(CAST(premio_mensal AS DOUBLE)) AS media, quantile_cont(CAST(premio_mensal AS DOUBLE), 0.5) AS mediana
 FROM v GROUP BY 1
 """
+
+UPCOMING_RENEWALS_SQL = _CONTRACTS_WITH_BROKER + """
+WHERE df.data > DATE '{ref}' AND df.data <= DATE '{ref}' + INTERVAL 30 DAY
+"""
+
+SALES_SHARE_BY_SEGMENTATION_SQL = SALES_SHARE_SQL.replace("SELECT operadora_nome AS valor", "SELECT segmentacao AS valor")
+
+PREMIUM_BY_SECTOR_SQL = PREMIUM_BY_SEGMENT_SQL.replace("SELECT porte AS valor", "SELECT setor AS valor")

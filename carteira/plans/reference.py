@@ -59,6 +59,9 @@ _FINAL = {
     "value_at_risk": CM.VALUE_AT_RISK_SQL,
     "sales_share": CM.SALES_SHARE_SQL,
     "premium_by_segment": CM.PREMIUM_BY_SEGMENT_SQL,
+    "upcoming_renewals": CM.UPCOMING_RENEWALS_SQL,
+    "sales_share_by_segmentation": CM.SALES_SHARE_BY_SEGMENTATION_SQL,
+    "premium_by_sector": CM.PREMIUM_BY_SECTOR_SQL,
     "top_cost_share": CC.TOP_COST_SHARE_SQL,
     "member_cost_gini": CC.MEMBER_COST_GINI_SQL,
     "population_for_half_cost": CC.POPULATION_FOR_HALF_COST_SQL,

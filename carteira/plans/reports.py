@@ -131,6 +131,19 @@ def value_at_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     return commercial.value_at_risk(expiring_contracts(spark, raw_dir))
 
 
+def upcoming_renewals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Contracts whose coverage ends in the 30 days after the reference date."""
+    return commercial.expiring_contracts(_wh(spark, raw_dir), REF, direction="next")
+
+
+def sales_share_by_segmentation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return commercial.sales_share(plan_sales(spark, raw_dir), "segmentacao")
+
+
+def premium_by_sector(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return commercial.premium_by_segment(employer_premium(spark, raw_dir), "setor")
+
+
 def sales_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     return commercial.sales_share(plan_sales(spark, raw_dir), "operadora_nome")
 
