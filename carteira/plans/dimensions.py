@@ -33,29 +33,37 @@ def dim_calendar(spark: SparkSession, start: str = CALENDAR_START, end: str = CA
     )
 
 
+EMPLOYER_COLUMNS = ("empresa_id", "empresa_nome", "setor", "porte", "uf", "data_inicio_relacionamento")
+PLAN_COLUMNS = ("plano_id", "plano_nome", "operadora_id", "operadora_nome", "segmentacao", "acomodacao",
+                "flag_coparticipacao", "preco_vida_mes")
+BROKER_COLUMNS = ("corretor_id", "corretor_nome", "regiao", "senioridade", "data_admissao", "meses_de_casa")
+MEMBER_COLUMNS = ("beneficiario_id", "sexo", "data_nascimento", "idade", "faixa_etaria", "tipo_beneficiario",
+                  "data_adesao", "data_cancelamento", "flag_ativo")
+
+
+def _keyed(df: DataFrame, columns: tuple[str, ...], sk: str) -> DataFrame:
+    """Number rows 1..N by natural key (first column), NULLs first; rows sharing a key are
+    ordered by their other columns, so the numbering never depends on row order."""
+    return number_rows(df.select(*columns), list(columns), sk).select(sk, *columns)
+
+
 def dim_employer(employers: DataFrame) -> DataFrame:
     """Employer dimension over the clean employer rows."""
-    keyed = number_rows(employers, ["empresa_id"], "sk_empresa")
-    return keyed.select("sk_empresa", "empresa_id", "empresa_nome", "setor", "porte", "uf",
-                        "data_inicio_relacionamento")
+    return _keyed(employers, EMPLOYER_COLUMNS, "sk_empresa")
 
 
 def dim_plan(plans: DataFrame, insurers: DataFrame) -> DataFrame:
     """Plan dimension with its insurer flattened in; co-pay true only for SIM."""
     flat = plans.join(insurers.select("operadora_id", "operadora_nome"), "operadora_id", "left")
     flat = flat.withColumn("flag_coparticipacao", F.coalesce(F.col("coparticipacao") == "SIM", F.lit(False)))
-    keyed = number_rows(flat, ["plano_id"], "sk_plano")
-    return keyed.select("sk_plano", "plano_id", "plano_nome", "operadora_id", "operadora_nome",
-                        "segmentacao", "acomodacao", "flag_coparticipacao", "preco_vida_mes")
+    return _keyed(flat, PLAN_COLUMNS, "sk_plano")
 
 
 def dim_broker(brokers: DataFrame, ref_date: str) -> DataFrame:
     """Broker dimension with tenure in whole months at the reference date."""
     df = brokers.withColumn("meses_de_casa",
                             D.whole_months_between(F.lit(ref_date).cast("date"), F.col("data_admissao")))
-    keyed = number_rows(df, ["corretor_id"], "sk_corretor")
-    return keyed.select("sk_corretor", "corretor_id", "corretor_nome", "regiao", "senioridade",
-                        "data_admissao", "meses_de_casa")
+    return _keyed(df, BROKER_COLUMNS, "sk_corretor")
 
 
 def dim_member(members: DataFrame, ref_date: str) -> DataFrame:
@@ -69,9 +77,7 @@ def dim_member(members: DataFrame, ref_date: str) -> DataFrame:
           .withColumn("idade", D.age_at(ref_date, F.col("data_nascimento")))
           .withColumn("faixa_etaria", D.age_band(F.col("idade")))
           .withColumn("flag_ativo", F.col("data_cancelamento").isNull() | (F.col("data_cancelamento") > ref)))
-    keyed = number_rows(df, ["beneficiario_id"], "sk_beneficiario")
-    return keyed.select("sk_beneficiario", "beneficiario_id", "sexo", "data_nascimento", "idade",
-                        "faixa_etaria", "tipo_beneficiario", "data_adesao", "data_cancelamento", "flag_ativo")
+    return _keyed(df, MEMBER_COLUMNS, "sk_beneficiario")
 
 
 def dim_event(claims: DataFrame) -> DataFrame:
@@ -103,6 +109,10 @@ def _event_group_sql(tipo: str) -> str:
     return f"CASE {whens} ELSE '{D.DEFAULT_EVENT_GROUP}' END"
 
 
+def _order_sql(columns: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} NULLS FIRST" for c in columns)
+
+
 _AVOIDABLE_SQL = ", ".join(f"'{s}'" for s in D.AVOIDABLE_ER_SPECIALTIES)
 
 # Reference SQL (DuckDB) of the dimensions over the silver CTEs; the reference date is {ref}.
@@ -110,21 +120,22 @@ DIMENSIONS_SQL = {
     "dim_data": f"""SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS sk_data, CAST(d AS DATE) AS data,
         year(d) AS ano, month(d) AS mes, quarter(d) AS trimestre, strftime(d, '%Y-%m') AS ano_mes
         FROM (SELECT unnest(generate_series(DATE '{CALENDAR_START}', DATE '{CALENDAR_END}', INTERVAL 1 DAY)) AS d)""",
-    "dim_empresa": """SELECT row_number() OVER (ORDER BY empresa_id NULLS FIRST) AS sk_empresa, empresa_id, empresa_nome,
-        setor, porte, uf, data_inicio_relacionamento FROM silver_empresas""",
-    "dim_plano": """SELECT row_number() OVER (ORDER BY p.plano_id NULLS FIRST) AS sk_plano, p.plano_id, p.plano_nome,
-        p.operadora_id, o.operadora_nome, p.segmentacao, p.acomodacao,
-        coalesce(p.coparticipacao = 'SIM', false) AS flag_coparticipacao, p.preco_vida_mes
-        FROM silver_planos p LEFT JOIN silver_operadoras o ON p.operadora_id = o.operadora_id""",
-    "dim_corretor": f"""SELECT row_number() OVER (ORDER BY corretor_id NULLS FIRST) AS sk_corretor, corretor_id,
-        corretor_nome, regiao, senioridade, data_admissao,
-        CAST(floor({_months_between_sql("DATE '{ref}'", 'data_admissao')}) AS INTEGER) AS meses_de_casa
-        FROM silver_corretores""",
-    "dim_beneficiario": f"""SELECT row_number() OVER (ORDER BY beneficiario_id NULLS FIRST) AS sk_beneficiario,
-        beneficiario_id, sexo, data_nascimento, idade, {_age_band_sql('idade')} AS faixa_etaria, tipo_beneficiario,
-        data_adesao, data_cancelamento, (data_cancelamento IS NULL OR data_cancelamento > DATE '{{ref}}') AS flag_ativo
-        FROM (SELECT *, CAST(floor({_months_between_sql("DATE '{ref}'", 'data_nascimento')} / 12) AS INTEGER) AS idade
-              FROM silver_beneficiarios)""",
+    "dim_empresa": f"""SELECT row_number() OVER (ORDER BY {_order_sql(EMPLOYER_COLUMNS)}) AS sk_empresa, empresa_id,
+        empresa_nome, setor, porte, uf, data_inicio_relacionamento FROM silver_empresas""",
+    "dim_plano": f"""SELECT row_number() OVER (ORDER BY {_order_sql(PLAN_COLUMNS)}) AS sk_plano, *
+        FROM (SELECT p.plano_id, p.plano_nome, p.operadora_id, o.operadora_nome, p.segmentacao, p.acomodacao,
+              coalesce(p.coparticipacao = 'SIM', false) AS flag_coparticipacao, p.preco_vida_mes
+              FROM silver_planos p LEFT JOIN silver_operadoras o ON p.operadora_id = o.operadora_id)""",
+    "dim_corretor": f"""SELECT row_number() OVER (ORDER BY {_order_sql(BROKER_COLUMNS)}) AS sk_corretor, *
+        FROM (SELECT corretor_id, corretor_nome, regiao, senioridade, data_admissao,
+              CAST(floor({_months_between_sql("DATE '{ref}'", 'data_admissao')}) AS INTEGER) AS meses_de_casa
+              FROM silver_corretores)""",
+    "dim_beneficiario": f"""SELECT row_number() OVER (ORDER BY {_order_sql(MEMBER_COLUMNS)}) AS sk_beneficiario, *
+        FROM (SELECT beneficiario_id, sexo, data_nascimento, idade, {_age_band_sql('idade')} AS faixa_etaria,
+              tipo_beneficiario, data_adesao, data_cancelamento,
+              (data_cancelamento IS NULL OR data_cancelamento > DATE '{{ref}}') AS flag_ativo
+              FROM (SELECT *, CAST(floor({_months_between_sql("DATE '{ref}'", 'data_nascimento')} / 12) AS INTEGER)
+                    AS idade FROM silver_beneficiarios))""",
     "dim_evento_saude": f"""SELECT row_number() OVER (ORDER BY tipo_evento NULLS FIRST, especialidade NULLS FIRST)
         AS sk_evento_saude, tipo_evento, especialidade, {_event_group_sql('tipo_evento')} AS grupo_evento,
         coalesce(tipo_evento = '{D.EMERGENCY}' AND especialidade IN ({_AVOIDABLE_SQL}), false) AS flag_ps_evitavel

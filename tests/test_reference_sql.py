@@ -1,7 +1,7 @@
 """Every query with reference SQL returns the same rows as that SQL run in DuckDB (sf0.01).
 
-Surrogate keys of rows sharing a natural key are numbered in an open order, so
-dimension tables compare equal only as multisets, which is what is checked.
+Rows are compared as multisets; surrogate keys included, since rows sharing a
+natural key are numbered in the order of their other columns in both engines.
 """
 
 from __future__ import annotations
@@ -35,13 +35,7 @@ def test_matches_reference_sql(spark, duck, name):
     cols = [c[0] for c in cur.description]
     assert df.columns == cols, f"columns {df.columns} != {cols}"
     if name.startswith("dim_"):
-        # rows sharing a natural key may swap surrogate keys: compare without them,
-        # then check the keys are exactly 1..N in natural-key order
         keys = sorted(r[0] for r in actual)
         assert keys == list(range(1, len(actual) + 1))
-        natural = [r[1] for r in sorted(actual, key=lambda r: r[0])]
-        assert natural == sorted(natural, key=lambda v: (v is not None, v))
-        actual = [r[1:] for r in actual]
-        expected = [r[1:] for r in expected]
     ok, why = same_rows(actual, expected)
     assert ok, why
