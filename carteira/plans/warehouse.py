@@ -94,17 +94,17 @@ class Warehouse(Mapping):
     def __getitem__(self, name: str) -> DataFrame:
         return self._resolve(name, self.layer(name), lambda: self._build(name))
 
-    def build(self, names: tuple[str, ...], workers: int = 4) -> None:
-        """Build (and publish) ``names`` level by level, independent tables as concurrent Spark jobs.
-
-        Silver tables depend only on raw, dimensions only on silver, facts on
-        silver and dimensions, so each level's tables run side by side.
+    def build(self, names: tuple[str, ...], workers: int = 6) -> None:
+        """Build (and publish) ``names`` as concurrent Spark jobs.
+
+        Every table is submitted at once; a table whose inputs are still being
+        built waits on their per-table locks, so independent tables overlap and
+        each table is still built exactly once. Tables depend only on tables
+        of earlier layers (silver, then dimensions, then facts), so waits
+        cannot form a cycle.
         """
-        levels = [tuple(n for n in names if n in SILVER_TABLES), tuple(n for n in names if n in DIMENSION_TABLES),
-                  tuple(n for n in names if n in FACT_TABLES)]
         with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-            for level in levels:
-                list(pool.map(self.__getitem__, level))
+            list(pool.map(self.__getitem__, names))
 
     def __iter__(self):
         return iter(SILVER_TABLES + GOLD_TABLES)

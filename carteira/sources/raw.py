@@ -38,16 +38,22 @@ def raw_path(raw_dir: str, entity: str, fmt: str = "parquet") -> str:
     return f"{base}/{entity}.parquet" if fmt == "parquet" else f"{base}/{entity}"
 
 
-def read_raw(spark: SparkSession, raw_dir: str, entity: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw entity extract as delivered (Parquet, or CSV with a header)."""
+def read_raw(spark: SparkSession, raw_dir: str, entity: str, fmt: str = "parquet", infer: bool = False) -> DataFrame:
+    """Read one raw entity extract as delivered (Parquet, or CSV with a header).
+
+    CSV columns are read as text with a declared schema; ``infer=True`` lets
+    Spark infer types instead (then ``0042`` or ``12.0`` lose their text).
+    """
     if entity not in RAW_COLUMNS:
         raise ValueError(f"unknown entity {entity!r}; expected one of {ENTITIES}")
     path = raw_path(raw_dir, entity, fmt)
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return (spark.read.schema(text_schema(entity)).option("header", True)
-                .option("encoding", "UTF-8").csv(path))
+        reader = spark.read.option("header", True).option("encoding", "UTF-8")
+        if infer:
+            return reader.option("inferSchema", True).csv(path)
+        return reader.schema(text_schema(entity)).csv(path)
     raise ValueError(f"unsupported raw format {fmt!r}")
 
 
