@@ -127,22 +127,29 @@ def broker_totals(in_force: DataFrame) -> DataFrame:
 def broker_performance_index(totals: DataFrame) -> DataFrame:
     """0-100 index: mean of the average-rank percentiles of premium, contracts and lives per year.
 
-    Brokers with no positive tenure get NULL rates and are not ranked.
+    Brokers with no positive tenure get NULL rates and are not ranked. The
+    three rates are stacked and ranked in one pass grouped by rate.
     """
+    names = ("premio_ano", "contratos_ano", "vidas_ano")
     years = F.col("meses_de_casa") / 12.0
     rates = totals.select(
         "corretor_id",
         *[F.when(years > 0, F.col(c).cast("double") / years).alias(f"{c}_ano")
           for c in ("premio", "contratos", "vidas")],
     )
-    ranked = rates
-    for c in ("premio_ano", "contratos_ano", "vidas_ano"):
-        ranked = average_ranks(ranked, c, f"__r_{c}")
-    counts = rates.agg(*[F.count(c).alias(f"__n_{c}") for c in ("premio_ano", "contratos_ano", "vidas_ano")])
-    ranked = attach_totals(ranked, counts)
-    pcts = [F.col(f"__r_{c}") / F.col(f"__n_{c}") for c in ("premio_ano", "contratos_ano", "vidas_ano")]
-    return ranked.select("corretor_id", "premio_ano", "contratos_ano", "vidas_ano",
-                         ((pcts[0] + pcts[1] + pcts[2]) / 3.0 * 100.0).alias("indice"))
+    stacked = rates.select("corretor_id", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("taxa"), F.col(n).alias("valor")) for n in names])).alias("s")
+    ).select("corretor_id", "s.taxa", "s.valor")
+    ranked = average_ranks(stacked, "valor", "rank", group="taxa")
+    counts = stacked.groupBy("taxa").agg(F.count("valor").alias("n"))
+    pct = ranked.join(F.broadcast(counts), "taxa").withColumn("pct", F.col("rank") / F.col("n"))
+    wide = pct.groupBy("corretor_id").agg(*[F.max(F.when(F.col("taxa") == n, F.col("pct"))).alias(f"__p_{n}")
+                                            for n in names])
+    out = rates.join(wide, "corretor_id", "left")
+    mean = sum(F.col(f"__p_{n}") for n in names) / 3.0 * 100.0
+    return out.select("corretor_id", *names, F.when(
+        F.col("premio_ano").isNotNull() & F.col("contratos_ano").isNotNull() & F.col("vidas_ano").isNotNull(),
+        mean).alias("indice"))
 
 
 def value_at_risk(expiring: DataFrame) -> DataFrame:
