@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from carteira.plans import actuarial, commercial, concentration
 from carteira.plans.warehouse import GOLD_TABLES, Warehouse
@@ -114,3 +115,31 @@ def test_concurrent_requests_build_each_table_once(spark, tmp_path):
         frames = list(pool.map(wh.__getitem__, names))
     assert frames[0] is frames[3]
     assert frames[0].count() == wh.counts["fct_mensal_contrato"]
+
+
+def test_band_boundaries(spark):
+    ratios = spark.createDataFrame([(1, 70.0), (2, 100.0), (3, 69.999999), (4, None)],
+                                   "empresa_id long, sinistralidade double")
+    dims = spark.createDataFrame([(1, "EMPRESA A LTDA", "S", "P"), (2, "EMPRESA B LTDA", "S", "P"),
+                                  (3, "EMPRESA C LTDA", "S", "P"), (4, "OUTRA", "S", "P")],
+                                 "empresa_id long, empresa_nome string, setor string, porte string")
+    bands = {r["empresa_id"]: (r["faixa"], r["codigo"]) for r in actuarial.loss_ratio_risk_bands(ratios, dims).collect()}
+    assert bands == {1: ("ALERTA", "A"), 2: ("CRITICO", "B"), 3: ("ACEITAVEL", "C"), 4: ("ACEITAVEL", None)}
+
+
+def test_tie_at_the_high_cost_cut(spark):
+    # 40 made-up members: ceil(40 * 5 / 100) = 2 are HCC; members 7 and 9 tie for second place
+    costs = spark.createDataFrame([(i, 10.0) for i in range(1, 41) if i not in (3, 7, 9)]
+                                  + [(3, 99.0), (7, 50.0), (9, 50.0)], "beneficiario_id long, custo double")
+    claims = costs.select("beneficiario_id", (costs["beneficiario_id"] * 10).alias("evento_id"),
+                          costs["custo"].alias("valor_sinistro"))
+    for c in ("tipo_evento", "especialidade", "faixa_etaria", "sexo", "tipo_beneficiario"):
+        claims = claims.withColumn(c, F.lit(None).cast("string"))
+    claims = claims.withColumn("idade", F.lit(None).cast("int")).withColumn("flag_ativo", F.lit(True))
+    flags = {r["beneficiario_id"]: r["grupo"] for r in concentration.high_cost_claim_flags(claims, costs).collect()}
+    assert [m for m, g in sorted(flags.items()) if g == "HCC"] == [3, 7]
+
+
+def test_employer_with_claims_but_no_covered_month(wh):
+    rows = {r["empresa_id"]: r for r in actuarial.claims_without_exposure(wh, "2025-06-30").collect()}
+    assert set(rows) == {3} and rows[3]["qtd"] == 1
