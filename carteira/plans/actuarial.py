@@ -126,14 +126,24 @@ def claim_allocation(model: Mapping[str, DataFrame], ref_date: str, months: int
 
     ORFAO: no contract; ALOCADO: a covered month inside the window; APOS /
     ANTES: after the coverage's last month / before its first; BORDA: a
-    covered month outside the window, or unknown coverage dates.
+    covered month outside the window, or unknown coverage dates. The class
+    depends only on (contract, event month), so claims are summed to that
+    grain before they meet the contracts.
     """
     lo, hi = periods.trailing_window(ref_date, months)
-    df = _claims_with_coverage(model, periods.key(lo), periods.key(hi))
+    k = F.col("sk_data_evento")
+    claims = model["fct_utilizacao"].where((k >= periods.key(lo)) & (k <= periods.key(hi)))
+    month = F.to_date((F.floor(k / 100) * 100 + 1).cast("string"), "yyyyMMdd")
+    per = (claims.groupBy("contrato_id", month.alias("mes"))
+           .agg(F.count(F.lit(1)).alias("qtd"), F.sum("valor_sinistro").alias("custo")))
+    cover = (model["silver_contratos"].groupBy("contrato_id")
+             .agg(F.min("vigencia_inicio").alias("inicio"), F.max("vigencia_fim").alias("fim"),
+                  F.count(F.lit(1)).alias("__rows")))
+    df = per.join(cover, "contrato_id", "left")
     labels = periods.trailing_month_labels(ref_date, months)
-    em = F.trunc("data_evento", "MM")
+    em = F.col("mes")
     sm, endm = F.trunc("inicio", "MM"), F.trunc("fim", "MM")
-    in_window = D.month_label("data_evento").isin(*labels)
+    in_window = D.month_label("mes").isin(*labels)
     classe = (F.when(F.col("contrato_id").isNull() | F.col("__rows").isNull(), F.lit("ORFAO"))
               .when(F.col("inicio").isNull() | F.col("fim").isNull(), F.lit("BORDA"))
               .when((em >= sm) & (em <= endm) & in_window, F.lit("ALOCADO"))
@@ -141,8 +151,8 @@ def claim_allocation(model: Mapping[str, DataFrame], ref_date: str, months: int
               .when(em < sm, F.lit("ANTES"))
               .otherwise(F.lit("BORDA")))
     return (df.groupBy(classe.alias("classe"))
-            .agg(F.count(F.lit(1)).alias("qtd"),
-                 F.coalesce(F.sum("valor_sinistro"), F.lit(0)).cast(SUM_MONEY).alias("custo"))
+            .agg(F.sum("qtd").cast("bigint").alias("qtd"),
+                 F.coalesce(F.sum("custo"), F.lit(0)).cast(SUM_MONEY).alias("custo"))
             .orderBy("classe"))
 
 
@@ -224,9 +234,12 @@ def claims_without_exposure(model: Mapping[str, DataFrame], ref_date: str, month
     lo, hi = _event_month_bounds(ref_date, months)
     k = F.col("sk_data_evento")
     claims = model["fct_utilizacao"].where((k >= lo) & (k <= hi) & F.col("sk_empresa").isNotNull())
-    exposed = _months_in_window(model, ref_date, months).select("sk_empresa").where(F.col("sk_empresa").isNotNull())
-    orphan = (claims.join(exposed, "sk_empresa", "left_anti")
-              .groupBy("sk_empresa").agg(F.count(F.lit(1)).alias("qtd"), F.sum("valor_sinistro").alias("custo")))
+    exposed = (_months_in_window(model, ref_date, months).where(F.col("sk_empresa").isNotNull())
+               .select("sk_empresa").distinct())
+    # claims are summed per employer first, so the anti-join meets one row per employer
+    per_employer = claims.groupBy("sk_empresa").agg(F.count(F.lit(1)).alias("qtd"),
+                                                    F.sum("valor_sinistro").alias("custo"))
+    orphan = per_employer.join(exposed, "sk_empresa", "left_anti")
     emp = model["dim_empresa"].select("sk_empresa", "empresa_id")
     return (orphan.join(emp, "sk_empresa").groupBy("empresa_id")
             .agg(F.sum("qtd").cast("bigint").alias("qtd"),
