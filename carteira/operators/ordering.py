@@ -6,6 +6,12 @@ hash tie-breaker, so one heavy key still spreads over several partitions),
 numbered inside each partition, and shifted by the sizes (and sums) of the
 partitions before them. Only one small row per partition is broadcast back,
 so the work grows with the data across all executors.
+
+Partition sizes and row positions must describe the same partitions, so the
+partition count is fixed (adaptive execution may not merge partitions) and
+the numbered rows are checkpointed to the session's checkpoint folder before
+sizes are taken: both come from the same stored rows, and a lost executor
+cannot renumber a partition differently.
 """
 
 from __future__ import annotations
@@ -17,6 +23,15 @@ _PART, _POS, _MID, _TIE = "__nr_part", "__nr_pos", "__nr_mid", "__nr_tie"
 _LOW_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint in the session's checkpoint folder (when one is set)."""
+    try:
+        folder = df.sparkSession.sparkContext.getCheckpointDir()
+    except Exception:
+        folder = None
+    return df.checkpoint(eager=True) if folder else df
+
+
 def _sort_columns(df: DataFrame, order_by: list[str | Column]) -> list[Column]:
     cols = []
     for c in order_by:
@@ -33,16 +48,18 @@ def number_rows(df: DataFrame, order_by: list[str | Column], name: str,
     With ``running_sum``, also add the cumulative sum of that column in the
     same order (inclusive of the row) as ``running_name``.
     """
+    spark = df.sparkSession
     sort_cols = _sort_columns(df, order_by)
     tie = F.xxhash64(*[F.col(c) for c in df.columns])
     staged = df.withColumn(_TIE, tie)
     keys = sort_cols + [F.col(_TIE).asc()]
-    ranged = (staged.repartitionByRange(partitions, *keys) if partitions
-              else staged.repartitionByRange(*keys))
-    tagged = (ranged.sortWithinPartitions(*keys)
+    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    tagged = (staged.repartitionByRange(count, *keys)
+              .sortWithinPartitions(*keys)
               .withColumn(_MID, F.monotonically_increasing_id())
               .withColumn(_PART, F.shiftright(F.col(_MID), _LOW_BITS))
               .withColumn(_POS, F.col(_MID).bitwiseAND(F.lit((1 << _LOW_BITS) - 1))))
+    tagged = _stored(tagged)
     aggs = [F.count(F.lit(1)).alias("__nr_n")]
     if running_sum:
         aggs.append(F.sum(running_sum).alias("__nr_s"))

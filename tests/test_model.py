@@ -143,3 +143,22 @@ def test_tie_at_the_high_cost_cut(spark):
 def test_employer_with_claims_but_no_covered_month(wh):
     rows = {r["empresa_id"]: r for r in actuarial.claims_without_exposure(wh, "2025-06-30").collect()}
     assert set(rows) == {3} and rows[3]["qtd"] == 1
+
+
+def test_numbering_survives_the_write_path(spark, tmp_path):
+    # writing a numbered table lets adaptive execution plan the size and position branches
+    # separately; keys must still be exactly 1..N
+    from carteira.operators.ordering import number_rows
+    from carteira.plans.silver import clean_members
+    from carteira.sources.raw import read_raw
+    from carteira.sources.storage import publish_table
+
+    from .conftest import data_dir
+    members = clean_members(read_raw(spark, data_dir("sf0.1"), "beneficiarios"))
+    publish_table(members, str(tmp_path / "members"))
+    stored = spark.read.parquet(str(tmp_path / "members"))
+    publish_table(number_rows(stored, ["beneficiario_id"], "sk"), str(tmp_path / "numbered"))
+    row = spark.read.parquet(str(tmp_path / "numbered")).agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("sk").alias("d"), F.min("sk").alias("lo"),
+        F.max("sk").alias("hi")).first()
+    assert row["n"] == row["d"] == row["hi"] and row["lo"] == 1
