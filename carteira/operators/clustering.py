@@ -39,7 +39,7 @@ def _centres(df: DataFrame, features: list[str], k: int) -> list[list[float]] |
 
 
 def kmeans_best_of(df: DataFrame, key: str, features: list[str], k: int = 4, n_init: int = 10, seed: int = 42,
-                   max_iter: int = 300, tol: float = 1e-10, settle_passes: int = 30, workers: int = 4) -> DataFrame:
+                   max_iter: int = 100, tol: float = 1e-6, settle_passes: int = 30, workers: int = 4) -> DataFrame:
     """Cluster rows (NULL features excluded) into ``k`` groups; returns (key, cluster).
 
     The ``n_init`` seeded fits are independent Spark jobs and run side by side.
