@@ -198,19 +198,33 @@ def warehouse_for(spark: SparkSession, raw_dir: str, ref_date: str = DEFAULT_REF
     return wh
 
 
-def silver_refresh(spark: SparkSession, raw_dir: str, location: str, raw_format: str = "parquet") -> DataFrame:
-    """Clean all seven raw entities, publish each silver table and return (table_name, row_count)."""
+SILVER_DATABASE, GOLD_DATABASE = "carteira_silver", "carteira_gold"
+
+
+def silver_refresh(spark: SparkSession, raw_dir: str, location: str, raw_format: str = "parquet",
+                   database: str = SILVER_DATABASE) -> DataFrame:
+    """Clean all seven raw entities, publish each silver table and return (table_name, row_count).
+
+    The tables are also registered in catalog namespace ``database`` (created if absent).
+    """
     wh = Warehouse(spark, raw_dir, location=location, raw_format=raw_format)
-    return storage.audit_frame(spark, wh.refresh(SILVER_TABLES))
+    counts = wh.refresh(SILVER_TABLES)
+    storage.register_tables(spark, database, location, "silver", SILVER_TABLES)
+    return storage.audit_frame(spark, counts)
 
 
 def gold_refresh(spark: SparkSession, raw_dir: str, location: str, ref_date: str = DEFAULT_REF_DATE,
-                 raw_format: str = "parquet") -> DataFrame:
-    """Build and publish the nine gold tables from the published silver tables; return the audit."""
+                 raw_format: str = "parquet", database: str = GOLD_DATABASE) -> DataFrame:
+    """Build and publish the nine gold tables from the published silver tables; return the audit.
+
+    The gold tables are registered in catalog namespace ``database``, created if absent.
+    """
     wh = Warehouse(spark, raw_dir, ref_date, location=location, raw_format=raw_format)
     for name in SILVER_TABLES:  # read the published silver tables; never re-clean here
         wh._tables[name] = storage.read_table(spark, storage.table_path(location, "silver", name))
-    return storage.audit_frame(spark, wh.refresh(GOLD_TABLES))
+    counts = wh.refresh(GOLD_TABLES)
+    storage.register_tables(spark, database, location, "gold", GOLD_TABLES)
+    return storage.audit_frame(spark, counts)
 
 
 def warehouse_refresh(spark: SparkSession, raw_dir: str, location: str, ref_date: str = DEFAULT_REF_DATE,
@@ -223,6 +237,8 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, location: str, ref_date
     """
     wh = Warehouse(spark, raw_dir, ref_date, location=location, raw_format=raw_format)
     silver_counts = wh.refresh(SILVER_TABLES)
+    storage.register_tables(spark, SILVER_DATABASE, location, "silver", SILVER_TABLES)
     gold_counts = wh.refresh(GOLD_TABLES)
+    storage.register_tables(spark, GOLD_DATABASE, location, "gold", GOLD_TABLES)
     rows = [("silver", n, c) for n, c in silver_counts] + [("gold", n, c) for n, c in gold_counts]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")

@@ -78,3 +78,12 @@ def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def register_tables(spark: SparkSession, database: str, location: str, layer: str, names: tuple[str, ...]) -> None:
+    """Create catalog namespace ``database`` if absent and point one external table per name at
+    its published folder, replacing earlier definitions (the data itself is not copied or removed)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/catalog/{database}'")
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{table_path(location, layer, name)}'")

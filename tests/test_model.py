@@ -162,3 +162,11 @@ def test_numbering_survives_the_write_path(spark, tmp_path):
         F.count(F.lit(1)).alias("n"), F.countDistinct("sk").alias("d"), F.min("sk").alias("lo"),
         F.max("sk").alias("hi")).first()
     assert row["n"] == row["d"] == row["hi"] and row["lo"] == 1
+
+
+def test_refresh_registers_catalog_tables(spark, tmp_path):
+    from carteira.plans.warehouse import GOLD_DATABASE, warehouse_refresh
+    from .conftest import data_dir
+    audit = {r["table_name"]: r["row_count"] for r in warehouse_refresh(spark, data_dir("sf0.001"), str(tmp_path)).collect()}
+    assert spark.table(f"{GOLD_DATABASE}.fct_mensal_contrato").count() == audit["fct_mensal_contrato"]
+    assert spark.table(f"{GOLD_DATABASE}.dim_data").count() == 2556
