@@ -39,10 +39,12 @@ def _centres(df: DataFrame, features: list[str], k: int) -> list[list[float]] |
 
 
 def kmeans_best_of(df: DataFrame, key: str, features: list[str], k: int = 4, n_init: int = 10, seed: int = 42,
-                   max_iter: int = 100, tol: float = 1e-6, settle_passes: int = 30, workers: int = 4) -> DataFrame:
+                   max_iter: int = 100, tol: float = 1e-6, settle_passes: int = 30,
+                   workers: int | None = None) -> DataFrame:
     """Cluster rows (NULL features excluded) into ``k`` groups; returns (key, cluster).
 
-    The ``n_init`` seeded fits are independent Spark jobs and run side by side.
+    The ``n_init`` seeded fits are independent Spark jobs and run side by side
+    (by default as many at once as the cluster has task slots, up to ``n_init``).
     """
     data = df.select(key, *features)
     for f in features:
@@ -55,7 +57,8 @@ def kmeans_best_of(df: DataFrame, key: str, features: list[str], k: int = 4, n_i
                            predictionCol="cluster").fit(vec)
             return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
 
-        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        slots = workers or min(n_init, df.sparkSession.sparkContext.defaultParallelism)
+        with ThreadPoolExecutor(max_workers=max(1, slots)) as pool:
             fits = list(pool.map(fit, range(n_init)))
         centres = min(fits)[2]  # lowest cost; ties go to the earliest seed
         assigned = vec.withColumn("cluster", _nearest(features, centres))
