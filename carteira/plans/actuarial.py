@@ -373,3 +373,41 @@ SELECT (SELECT count(*) FROM pc) AS contratos, (SELECT avg(meses) FROM pc) AS me
        (SELECT CAST(sum(valor_anualizado) AS DOUBLE) FROM fct_contratos WHERE contrato_id IN (SELECT contrato_id FROM pc))
        / (SELECT CAST(sum(premio_competencia) AS DOUBLE) FROM r) AS fator
 """
+
+TECHNICAL_LOSS_RANKING_SQL = """
+WITH t AS (SELECT b.*, l.premio, l.sinistros,
+                  CAST(coalesce(l.sinistros, 0) - coalesce(l.premio, 0) AS DECIMAL(28,2)) AS resultado_tecnico
+           FROM loss_ratio_risk_bands b LEFT JOIN employer_loss_ratio l ON b.empresa_id = l.empresa_id),
+     s AS (SELECT setor, count(*) FILTER (WHERE faixa IN ('ALERTA', 'CRITICO')) AS n FROM t GROUP BY setor),
+     p AS (SELECT porte, count(*) FILTER (WHERE faixa IN ('ALERTA', 'CRITICO')) AS n FROM t GROUP BY porte)
+SELECT row_number() OVER (ORDER BY t.resultado_tecnico DESC, t.empresa_id) AS posicao, t.empresa_id, t.codigo,
+       t.setor, t.porte, t.premio, t.sinistros, t.resultado_tecnico, t.sinistralidade, t.faixa,
+       coalesce(t.sinistralidade >= 60 AND t.sinistralidade < 70, false) AS em_observacao,
+       s.n AS sinalizadas_setor, p.n AS sinalizadas_porte
+FROM t LEFT JOIN s ON t.setor IS NOT DISTINCT FROM s.setor LEFT JOIN p ON t.porte IS NOT DISTINCT FROM p.porte
+"""
+
+POST_COVERAGE_DIAGNOSIS_SQL = """
+WITH c AS (SELECT contrato_id, min(vigencia_inicio) AS inicio, max(vigencia_fim) AS fim FROM silver_contratos GROUP BY 1),
+     st AS (SELECT contrato_id, max(status) AS status FROM silver_contratos GROUP BY 1),
+     u AS (SELECT f.*, CAST(strptime(CAST(f.sk_data_evento AS VARCHAR), '%Y%m%d') AS DATE) AS d FROM fct_utilizacao f
+           WHERE f.sk_data_evento >= CAST(strftime(DATE '{ref}' - INTERVAL 12 MONTH, '%Y%m%d') AS INTEGER)
+             AND f.sk_data_evento <= CAST(strftime(DATE '{ref}', '%Y%m%d') AS INTEGER)),
+     late AS (SELECT u.valor_sinistro, u.d, coalesce(st.status, 'SEM STATUS') AS status, e.empresa_id,
+                     datediff('day', c.fim, u.d) AS dias
+              FROM u JOIN c ON u.contrato_id = c.contrato_id
+              LEFT JOIN st ON u.contrato_id = st.contrato_id
+              LEFT JOIN dim_empresa e ON u.sk_empresa = e.sk_empresa
+              WHERE c.fim IS NOT NULL AND date_trunc('month', u.d) > date_trunc('month', c.fim)),
+     cov AS (SELECT late.*, EXISTS (SELECT 1 FROM silver_contratos k
+                                    WHERE k.empresa_id = late.empresa_id AND k.vigencia_inicio <= late.d
+                                      AND k.vigencia_fim >= late.d AND k.vigencia_inicio <= k.vigencia_fim) AS coberto
+             FROM late),
+     todos AS (SELECT status, valor_sinistro, coberto, dias FROM cov
+               UNION ALL SELECT 'TODOS', valor_sinistro, coberto, dias FROM cov)
+SELECT status, count(*) AS qtd, CAST(coalesce(sum(valor_sinistro), 0) AS DECIMAL(28,2)) AS custo,
+       CAST(sum(valor_sinistro) FILTER (WHERE coberto) AS DOUBLE) * 100 / CAST(sum(valor_sinistro) AS DOUBLE)
+       AS pct_valor_outro_contrato,
+       quantile_cont(dias, 0.5) AS atraso_mediano_dias
+FROM todos GROUP BY status
+"""

@@ -52,6 +52,8 @@ _FINAL = {
     "loss_ratio_by_employer_month": A.LOSS_RATIO_BY_EMPLOYER_MONTH_SQL,
     "claim_allocation": A.CLAIM_ALLOCATION_SQL,
     "claims_without_exposure": A.CLAIMS_WITHOUT_EXPOSURE_SQL,
+    "technical_loss_ranking": A.TECHNICAL_LOSS_RANKING_SQL,
+    "post_coverage_diagnosis": A.POST_COVERAGE_DIAGNOSIS_SQL,
     "earned_vs_annualized_premium": A.EARNED_VS_ANNUALIZED_PREMIUM_SQL,
     "top_plans": CM.TOP_PLANS_SQL,
     "top_account_share": CM.TOP_ACCOUNT_SHARE_SQL,
