@@ -330,3 +330,19 @@ WHERE df.data > DATE '{ref}' AND df.data <= DATE '{ref}' + INTERVAL 30 DAY
 SALES_SHARE_BY_SEGMENTATION_SQL = SALES_SHARE_SQL.replace("SELECT operadora_nome AS valor", "SELECT segmentacao AS valor")
 
 PREMIUM_BY_SECTOR_SQL = PREMIUM_BY_SEGMENT_SQL.replace("SELECT porte AS valor", "SELECT setor AS valor")
+
+_BROKER_DIAGNOSTICS_AGGS = """count(*) AS corretores, avg(indice) AS indice_medio, avg(meses_de_casa) AS meses_medio,
+       CASE WHEN sum(contratos) <> 0 THEN CAST(sum(cancelados) AS DOUBLE) * 100 / CAST(sum(contratos) AS DOUBLE) END
+       AS taxa_cancelamento,
+       covar_pop(meses_de_casa, CAST(premio AS DOUBLE))
+         / nullif(stddev_pop(meses_de_casa) * stddev_pop(CAST(premio AS DOUBLE)), 0) AS corr_meses_premio,
+       covar_pop(meses_de_casa, premio_ano) / nullif(stddev_pop(meses_de_casa) * stddev_pop(premio_ano), 0)
+       AS corr_meses_premio_ano"""
+
+BROKER_INDEX_DIAGNOSTICS_SQL = f"""
+WITH d AS (SELECT t.*, i.premio_ano, i.indice FROM broker_totals t
+           LEFT JOIN broker_performance_index i ON t.corretor_id = i.corretor_id)
+SELECT senioridade, {_BROKER_DIAGNOSTICS_AGGS} FROM d GROUP BY senioridade
+UNION ALL
+SELECT 'TODOS', {_BROKER_DIAGNOSTICS_AGGS} FROM d
+"""

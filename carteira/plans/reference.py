@@ -31,6 +31,7 @@ _STEPS = {
     "employer_premium": CM.EMPLOYER_PREMIUM_SQL,
     "contracts_in_force": CM.CONTRACTS_IN_FORCE_SQL,
     "broker_totals": CM.BROKER_TOTALS_SQL,
+    "broker_performance_index": CM.BROKER_PERFORMANCE_INDEX_SQL,
     "expiring_contracts": CM.EXPIRING_CONTRACTS_SQL,
     "claims_with_member": CC.CLAIMS_WITH_MEMBER_SQL,
     "member_cost": CC.MEMBER_COST_SQL,
@@ -57,7 +58,7 @@ _FINAL = {
     "earned_vs_annualized_premium": A.EARNED_VS_ANNUALIZED_PREMIUM_SQL,
     "top_plans": CM.TOP_PLANS_SQL,
     "top_account_share": CM.TOP_ACCOUNT_SHARE_SQL,
-    "broker_performance_index": CM.BROKER_PERFORMANCE_INDEX_SQL,
+    "broker_index_diagnostics": CM.BROKER_INDEX_DIAGNOSTICS_SQL,
     "value_at_risk": CM.VALUE_AT_RISK_SQL,
     "sales_share": CM.SALES_SHARE_SQL,
     "premium_by_segment": CM.PREMIUM_BY_SEGMENT_SQL,
