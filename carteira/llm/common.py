@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+#: ASCII white space by byte value.
+SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+ODD = np.uint64(0x9E3779B97F4A7C15)
+_KEYS = np.random.default_rng(11).integers(0, 1 << 64, (64, 256), np.uint64)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +75,29 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
 def table_of(columns: dict[str, object], schema: pa.Schema) -> pa.RecordBatch:
     """A record batch of ``schema`` from columns by name."""
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
+
+
+def hash_words(data: np.ndarray, at: np.ndarray, space: np.ndarray = SPACE,
+               keys: np.ndarray = _KEYS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a run of texts: start byte and 64-bit hash of each word, and each row's first word (one more at the end).
+
+    ``space`` marks the bytes between words; a word never crosses rows. Each byte adds a random key of its value and
+    its place in the word.
+    """
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
+    solid = ~space[data]
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    rows = at[:-1][at[:-1] < len(data)]
+    begins[rows] = solid[rows]
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return starts, np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
+    place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(data)]])))
+    mixed = keys[place & 63, data]
+    if place.max() > 63:
+        mixed *= (place >> 6).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+    mixed[~solid] = 0
+    hashes = np.add.reduceat(mixed, starts)
+    return starts, (hashes ^ hashes >> np.uint64(31)) * ODD, np.searchsorted(starts, at)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm.common import bounded_sample, id_remainder, read_documents, table_of
+from carteira.llm.common import bounded_sample, hash_words, id_remainder, read_documents, table_of
 
 WORD_BUCKETS = 1 << 14
 FACTORS = 8
@@ -26,10 +26,8 @@ _COUNTED = [np.array([bool(re.match(g, bytes([b]))) for b in range(256)]) for g
 STRUCTURE = len(_GROUPS) + 5
 LEVELS = 8
 FEATURES = WORD_BUCKETS + STRUCTURE * LEVELS
-_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-_LOWER = np.arange(256, dtype=np.uint64)
+_LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -38,19 +36,9 @@ def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     Word values share a norm of 1; each structure statistic sets the one level that it falls in.
     """
     data = np.frombuffer(text, np.uint8)
-    space = np.append(_SPACE[data], True)
-    edge = np.flatnonzero(space[1:] != space[:-1]) + 1
-    starts = edge[::2] if space[0] else np.append(0, edge[1::2])
-    starts = starts[starts < len(data)]
     n = max(len(data), 1)
-    if len(starts):
-        place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff([0, *starts, len(data)]))
-        mixed = (_LOWER[data] + np.uint64(1)) * (place.astype(np.uint64) * np.uint64(2) + np.uint64(1)) * _ODD
-        mixed = (mixed ^ mixed >> np.uint64(29)) * ~space[:-1]
-        hashed = np.add.reduceat(mixed, starts) * _ODD >> np.uint64(64 - 14)
-        words, times = np.unique(hashed.astype(np.int64), return_counts=True)
-    else:
-        words = times = np.zeros(0, np.int64)
+    starts, hashes, _ = hash_words(_LOWER[data], np.array([0, len(data)]))
+    words, times = np.unique((hashes >> np.uint64(64 - 14)).astype(np.int64), return_counts=True)
     hist = np.bincount(data, minlength=256)
     shares = [hist[c].sum() / n for c in _COUNTED]
     length = n / max(len(starts), 1)
