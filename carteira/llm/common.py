@@ -101,3 +101,34 @@ def hash_words(data: np.ndarray, at: np.ndarray, space: np.ndarray = SPACE,
     mixed[~solid] = 0
     hashes = np.add.reduceat(mixed, starts)
     return starts, (hashes ^ hashes >> np.uint64(31)) * ODD, np.searchsorted(starts, at)
+
+
+_STEP_BACK = np.uint64(pow(int(ODD), -1, 1 << 64))
+_powers: list[np.ndarray] = []
+
+
+def _powers_to(count: int) -> list[np.ndarray]:
+    """Powers of ODD and of its inverse, modulo 2**64, at least ``count`` of each."""
+    if not _powers or len(_powers[0]) < count:
+        _powers[:] = []
+        for base in (ODD, _STEP_BACK):
+            table = np.full(max(count, BLOCK_BYTES + 1), base, np.uint64)
+            table[0] = 1
+            _powers.append(np.cumprod(table, dtype=np.uint64))
+    return _powers
+
+
+class StretchHashes:
+    """Polynomial prefix hashes of 64-bit values: the hash of any stretch of them in constant time."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        up, self.down = _powers_to(len(values) + 1)
+        self.prefix = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[:len(values)], out=self.prefix[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.prefix[end] - self.prefix[start]) * self.down[start]
+
+    def every(self, width: int) -> np.ndarray:
+        """Hash of each stretch of ``width`` values."""
+        return (self.prefix[width:] - self.prefix[:-width]) * self.down[:len(self.prefix) - width]
