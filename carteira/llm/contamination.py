@@ -117,7 +117,6 @@ def search_texts(words: np.ndarray, first: np.ndarray, items: list[np.ndarray],
     """Verified (row, item) pairs with their edit distance, for texts given as words and each row's first word."""
     found: dict[tuple[int, int], int] = {}
     tried = set()
-    lists = [item.tolist() for item in items]
     for walk in walks:
         counts = np.maximum((np.diff(first) - walk.width) // walk.stride + 1, 0)
         row = np.repeat(np.arange(len(counts)), counts)
@@ -134,7 +133,7 @@ def search_texts(words: np.ndarray, first: np.ndarray, items: list[np.ndarray],
                 size = len(items[item])
                 slack = int(size * (1 - similarity) + 1e-9)
                 region = words[max(begin - slack, first[r]):min(begin + size + slack, first[r + 1])]
-                if size - sum(map(set(region.tolist()).__contains__, lists[item])) > slack:
+                if size - sum(map(set(region.tolist()).__contains__, items[item].tolist())) > slack:
                     continue
                 distance = edit_distance_within(items[item], region)
                 if distance <= slack:
@@ -156,6 +155,16 @@ def _search(shared, similarity: float):
     return run
 
 
+def _searchers(benchmark: DataFrame, items_a_block: int) -> Iterator:
+    """Broadcast (ids, words, walks) of the benchmark's items, in blocks of bounded size."""
+    known = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    blocks = -(-known.count() // items_a_block) or 1
+    for block in range(blocks):
+        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        items = words_of([r["text"] for r in rows])
+        yield benchmark.sparkSession.sparkContext.broadcast(([r["item_id"] for r in rows], items, prepare_walks(items)))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
                             items_a_block: int = ITEMS_A_BLOCK) -> DataFrame:
     """Documents that hold a benchmark item nearly word for word: doc_id, item_id, distance, words.
@@ -166,15 +175,29 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     table on either side gives no rows. Items travel to the executors in blocks of bounded size, one search each.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    known = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    blocks = -(-known.count() // items_a_block) or 1
-    parts = []
-    for block in range(blocks):
-        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = words_of([r["text"] for r in rows])
-        shared = docs.sparkSession.sparkContext.broadcast(([r["item_id"] for r in rows], items, prepare_walks(items)))
-        parts.append(texts.mapInArrow(_search(shared, similarity), "doc_id long, item_id long, distance int, words int"))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [
+        texts.mapInArrow(_search(shared, similarity), "doc_id long, item_id long, distance int, words int")
+        for shared in _searchers(benchmark, items_a_block)])
+
+
+def _keep_clean(shared, similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, items, walks = shared.value
+        for batch in batches:
+            clean = np.ones(len(batch), bool)
+            for low, _, data, at in text_blocks(batch.column(batch.schema.get_field_index("text"))):
+                _, words, first = hash_words(_LOWER[data], at, _BETWEEN)
+                clean[[low + r for r, _ in search_texts(words, first, items, walks, similarity)]] = False
+            yield batch.filter(pa.array(clean))
+    return run
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
+                      items_a_block: int = ITEMS_A_BLOCK) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item, by the same search; all columns stay as they are."""
+    for shared in _searchers(benchmark, items_a_block):
+        docs = docs.mapInArrow(_keep_clean(shared, similarity), docs.schema)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

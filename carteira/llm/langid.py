@@ -12,12 +12,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm.common import bounded_sample, id_remainder, read_documents, stored, table_of, text_blocks
+from carteira.llm.common import bounded_sample, id_remainder, read_documents, table_of, text_blocks
 
 BUCKETS = 4_096
 DOCUMENTS_A_LANGUAGE = 500
@@ -60,7 +58,7 @@ def trigram_shares(text: bytes, buckets: int = BUCKETS) -> np.ndarray:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("lang", pa.string()), ("shares", pa.list_(pa.float64()))])
+    schema = pa.schema([("lang", pa.string()), ("shares", pa.list_(pa.float32()))])
     for batch in batches:
         for i in range(0, len(batch), 500):
             part = batch.slice(i, 500)
@@ -68,6 +66,24 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             "shares": [trigram_shares(t.as_py()) for t in part.column(1)]}, schema)
 
 
+def separate(rows: np.ndarray, sides: np.ndarray, cost: float = 10.0, passes: int = 20) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a linear support vector machine for sides +1 and -1, by dual coordinate descent."""
+    weights, intercept = np.zeros(rows.shape[1]), 0.0
+    strength = np.zeros(len(rows))
+    norms = (rows ** 2).sum(axis=1) + 1
+    rng = np.random.default_rng(3)
+    for _ in range(passes):
+        for i in rng.permutation(len(rows)):
+            gap = sides[i] * (rows[i] @ weights + intercept) - 1
+            new = min(max(strength[i] - gap / norms[i], 0.0), cost)
+            if new != strength[i]:
+                change = (new - strength[i]) * sides[i]
+                weights += change * rows[i]
+                intercept += change
+                strength[i] = new
+    return weights, intercept
+
+
 def train(labelled: DataFrame, documents_a_language: int = DOCUMENTS_A_LANGUAGE) -> list[tuple[str, str, np.ndarray, float]]:
     """Fit the machines on rows (doc_id, text, lang), about ``documents_a_language`` of each language.
 
@@ -82,9 +98,10 @@ def train(labelled: DataFrame, documents_a_language: int = DOCUMENTS_A_LANGUAGE)
     for lang, n in sorted(counts.items()):
         some = bounded_sample(known.where(F.col("lang") == lang), documents_a_language, n)
         sample = some if sample is None else sample.unionByName(some)
-    rows = stored(sample.select("lang", F.col("text").cast("binary"))
-                  .mapInArrow(_features, "lang string, shares array<double>")
-                  ).withColumn("features", array_to_vector("shares")).coalesce(4)
+    found = sample.select("lang", F.col("text").cast("binary")).mapInArrow(
+        _features, "lang string, shares array<float>").toArrow()
+    langs = np.array(found["lang"].to_pylist(), object)
+    shares = np.stack(found["shares"].to_numpy()).astype(float) if len(langs) else np.zeros((0, BUCKETS))
     families: dict[str, list[str]] = {}
     for lang in sorted(counts):
         families.setdefault(f"family:{family_of(lang)}", []).append(lang)
@@ -92,10 +109,8 @@ def train(labelled: DataFrame, documents_a_language: int = DOCUMENTS_A_LANGUAGE)
     tasks += [(a, b, [a], [b]) for members in families.values() for a, b in combinations(members, 2)]
     machines = []
     for a, b, ours, theirs in tasks:
-        pair = rows.where(F.col("lang").isin(ours + theirs)).select(
-            "features", F.col("lang").isin(ours).cast("double").alias("label"))
-        fitted = LinearSVC(maxIter=12, tol=1e-3, regParam=1e-4, standardization=False).fit(pair)
-        machines.append((a, b, fitted.coefficients.toArray(), float(fitted.intercept)))
+        pair = np.isin(langs, ours + theirs)
+        machines.append((a, b, *separate(shares[pair], np.where(np.isin(langs[pair], ours), 1.0, -1.0))))
     alone = [(lang, lang, np.zeros(BUCKETS), 0.0) for lang in counts]
     return machines + alone
 
