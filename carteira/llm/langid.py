@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm.common import bounded_sample, id_remainder, read_documents, table_of, text_blocks
+from carteira.llm.common import id_remainder, read_documents, table_of, text_blocks
 
 BUCKETS = 4_096
 DOCUMENTS_A_LANGUAGE = 500
@@ -94,10 +94,8 @@ def train(labelled: DataFrame, documents_a_language: int = DOCUMENTS_A_LANGUAGE)
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return []
-    sample = None
-    for lang, n in sorted(counts.items()):
-        some = bounded_sample(known.where(F.col("lang") == lang), documents_a_language, n)
-        sample = some if sample is None else sample.unionByName(some)
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, documents_a_language / n)])
+    sample = known.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     found = sample.select("lang", F.col("text").cast("binary")).mapInArrow(
         _features, "lang string, shares array<float>").toArrow()
     langs = np.array(found["lang"].to_pylist(), object)
