@@ -101,6 +101,27 @@ def word_windows(data: np.ndarray) -> np.ndarray:
     return StretchHashes(words).every(WINDOW) if len(words) >= WINDOW else words[:0]
 
 
+def _run_words(text: bytes, start: np.ndarray, width: np.ndarray) -> list[bytes]:
+    places = np.append(hash_words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0], len(text)).tolist()
+    return [text[places[a]:places[b]] for a, b in zip(start.tolist(), (start + width + WINDOW - 1).tolist())]
+
+
+def earlier_windows(keys: np.ndarray, owners: np.ndarray, widths: np.ndarray,
+                    strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of runs that also stand in a run with a smaller owner: (run, window's place in it)."""
+    at = np.cumsum([0, *map(len, strings)])
+    _, words, first = hash_words(np.frombuffer(b"".join(strings), np.uint8), at)
+    run = np.repeat(np.arange(len(widths)), widths)
+    place = np.arange(len(run)) - np.repeat(np.cumsum(widths) - widths, widths)
+    start = first[run] + place
+    window = StretchHashes(words)(start, start + WINDOW)
+    order = np.lexsort((owners[run], window))
+    new = np.append(True, window[order][1:] != window[order][:-1])
+    lowest = owners[run[order[new]]][np.cumsum(new) - 1]
+    later = order[lowest < owners[run[order]]]
+    return run[later], place[later]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -122,7 +143,7 @@ def drop_repeated_words(docs: DataFrame) -> DataFrame:
     words to each other; a null id comes before all others; an empty table gives no rows.
     """
     texts = texts_of(docs)
-    return remove_repeats(texts, repeated_ranges(texts, word_runs, word_windows), _cut,
+    return remove_repeats(texts, repeated_ranges(texts, word_runs, word_windows, _run_words, earlier_windows), _cut,
                           "n_words long, n_removed long, kept string")
 
 

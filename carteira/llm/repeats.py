@@ -24,6 +24,11 @@ RUNS_A_KEY = 2_000
 _RUNS = pa.schema([("key", pa.int32()), ("span", pa.int64()), ("owner", pa.int64()), ("version", pa.int32()),
                    ("start", pa.int32()), ("width", pa.int32())])
 _WINDOWS = pa.schema([("window", pa.int64()), ("owner", pa.int64()), ("version", pa.int32()), ("start", pa.int32())])
+_STRINGS = pa.schema([("key", pa.int32()), ("owner", pa.int64()), ("version", pa.int32()), ("start", pa.int32()),
+                      ("width", pa.int32()), ("bytes", pa.binary())])
+_RANGES = pa.schema([("owner", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("width", pa.int32())])
+#: Differing runs that are compared at a time, besides those of the last key among them.
+RUNS_AT_ONCE = 20_000
 RUNS_TYPE = "key int, span long, owner long, version int, start int, width int"
 WINDOWS_TYPE = "window long, owner long, version int, start int"
 
@@ -86,6 +91,50 @@ def _list_windows(hash_text: Callable[[np.ndarray], np.ndarray]):
     return run
 
 
+def _cut_runs(text_of_runs):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts: dict[str, list] = {name: [] for name in _STRINGS.names}
+            for owner, version, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
+                start, width = (np.array([r[name] for r in runs]) for name in ("start", "width"))
+                for name, values in (("key", [r["key"] for r in runs]), ("owner", [owner] * len(runs)),
+                                     ("version", [version] * len(runs)), ("start", start), ("width", width),
+                                     ("bytes", text_of_runs(text, start, width))):
+                    parts[name].extend(values)
+            yield table_of(parts, _STRINGS)
+    return run
+
+
+def _compare_runs(earlier):
+    """Ranges of repeated windows from runs sorted by key; a key's runs are held until all have come."""
+    def resolve(rows: pa.Table) -> pa.RecordBatch:
+        key, owner, version, start, width = (rows.column(i).to_numpy() for i in range(5))
+        run, place = earlier(key, owner, width, rows.column(5).to_pylist())
+        order = np.lexsort((place, run))
+        run, place = run[order], place[order]
+        new = np.append(True, (run[1:] != run[:-1]) | (place[1:] != place[:-1] + 1))[:len(run)]
+        count = np.diff(np.append(np.flatnonzero(new), len(run)))
+        run, place = run[new], place[new]
+        return table_of({"owner": owner[run], "version": version[run], "start": start[run] + place, "width": count}, _RANGES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = pa.Table.from_batches([batch], _STRINGS)
+            held = rows if held is None else pa.concat_tables([held, rows])
+            if len(held) >= RUNS_AT_ONCE:
+                keys = held.column(0).to_numpy()
+                done = int(np.searchsorted(keys, keys[-1]))
+                if done:
+                    yield resolve(held.slice(0, done))
+                    held = held.slice(done)
+        if held is not None:
+            yield resolve(held)
+    return run
+
+
 def cover(starts, widths, size: int) -> np.ndarray:
     """Which of ``size`` places lie in any of the ranges."""
     starts = np.asarray(starts, np.int64)
@@ -96,11 +145,14 @@ def cover(starts, widths, size: int) -> np.ndarray:
 
 def repeated_ranges(texts: DataFrame, find: Callable[[np.ndarray, np.ndarray], Runs],
                     hash_text: Callable[[np.ndarray], np.ndarray],
-                    compare: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
+                    text_of_runs: Callable[[bytes, np.ndarray, np.ndarray], list[bytes]],
+                    earlier: Callable[[np.ndarray, np.ndarray, np.ndarray, list[bytes]], tuple[np.ndarray, np.ndarray]],
+                    runs_a_key: int = RUNS_A_KEY) -> DataFrame:
     """Ranges of window starts whose window also stands in a text with a smaller owner: owner, version, start, width.
 
-    ``find`` files the runs of a block of texts and ``hash_text`` hashes every window of one text. ``compare``, if
-    given, resolves differing runs of keys up to RUNS_A_KEY; the rest, or all, go by window hashes.
+    ``find`` files the runs of a block of texts. Where runs of one key differ, ``text_of_runs`` cuts them out and
+    ``earlier`` compares them, all runs of a key in one task. Keys with more than ``runs_a_key`` different runs would
+    outgrow a task; their windows, hashed by ``hash_text``, are compared by a grouped minimum instead.
     """
     runs = texts.mapInArrow(_file_runs(find), RUNS_TYPE)
     keys = (runs.groupBy("key").agg(F.min("owner").alias("low"), F.max("owner").alias("high"))
@@ -111,14 +163,16 @@ def repeated_ranges(texts: DataFrame, find: Callable[[np.ndarray, np.ndarray], R
     known = shared.join(classes, ["key", "span"])
     whole = known.where("owner > first").select("owner", "version", "start", "width")
     open_runs = known.where("owner = first").join(differing, "key")
-    found = whole
-    if compare:
-        found = found.unionByName(compare(texts, open_runs.where(F.col("classes") <= RUNS_A_KEY)))
-        open_runs = open_runs.where(F.col("classes") > RUNS_A_KEY)
-    windows = stored(with_runs(texts, open_runs, "start", "width").mapInArrow(_list_windows(hash_text), WINDOWS_TYPE))
+    few = (with_runs(texts, open_runs.where(F.col("classes") <= runs_a_key), "key", "start", "width")
+           .mapInArrow(_cut_runs(text_of_runs), "key int, owner long, version int, start int, width int, bytes binary")
+           .repartition("key").sortWithinPartitions("key")
+           .mapInArrow(_compare_runs(earlier), "owner long, version int, start int, width int"))
+    windows = with_runs(texts, open_runs.where(F.col("classes") > runs_a_key), "key", "start", "width").mapInArrow(
+        _list_windows(hash_text), WINDOWS_TYPE)
     first = windows.groupBy("window").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
-    return found.unionByName(windows.join(first, "window").where("owner > first")
-                             .select("owner", "version", "start", F.lit(1).alias("width")))
+    many = (windows.join(first, "window").where("owner > first")
+            .select("owner", "version", "start", F.lit(1).alias("width")))
+    return whole.unionByName(few).unionByName(many)
 
 
 def with_runs(texts: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:

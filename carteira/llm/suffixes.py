@@ -17,18 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.llm.common import ODD, StretchHashes, read_documents, table_of, text_blocks
-from carteira.llm.repeats import Runs, collect_runs, cover, remove_repeats, repeated_ranges, texts_of, with_runs
+from carteira.llm.repeats import Runs, collect_runs, cover, remove_repeats, repeated_ranges, texts_of
 
 WINDOW = 100
 ANCHOR = 32
 #: An anchor's possible places in a window.
 PLACES = WINDOW - ANCHOR + 1
-RUNS_AT_ONCE = 20_000
 _CODES = np.random.default_rng(23).integers(0, 1 << 64, 256, np.uint64)
 _MASK = (1 << 64) - 1
-_STRINGS = pa.schema([("key", pa.int32()), ("owner", pa.int64()), ("version", pa.int32()), ("start", pa.int32()),
-                      ("width", pa.int32()), ("bytes", pa.binary())])
-_RANGES = pa.schema([("owner", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("width", pa.int32())])
 _KEPT = pa.schema([("owner", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                    ("kept", pa.binary())])
 
@@ -147,48 +143,8 @@ def earlier_windows(keys: np.ndarray, owners: np.ndarray, widths: np.ndarray, st
     return run, anchors[run] - left - begins[run]
 
 
-def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [(r["key"], owner, version, r["start"], r["width"], text[r["start"]:r["start"] + r["width"] + WINDOW - 1])
-                for owner, version, text, runs in zip(*(c.to_pylist() for c in batch.columns)) for r in runs]
-        for i in range(0, len(rows), RUNS_AT_ONCE):
-            yield table_of(dict(zip(_STRINGS.names, zip(*rows[i:i + RUNS_AT_ONCE]))), _STRINGS)
-
-
-def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges of repeated windows from runs sorted by key; a key's runs are held until all have come."""
-    def resolve(rows: pa.Table) -> pa.RecordBatch:
-        key, owner, version, start, width = (rows.column(i).to_numpy() for i in range(5))
-        run, place = earlier_windows(key, owner, width, rows.column(5).to_pylist())
-        order = np.lexsort((place, run))
-        run, place = run[order], place[order]
-        new = np.append(True, (run[1:] != run[:-1]) | (place[1:] != place[:-1] + 1))[:len(run)]
-        count = np.diff(np.append(np.flatnonzero(new), len(run)))
-        run, place = run[new], place[new]
-        return table_of({"owner": owner[run], "version": version[run], "start": start[run] + place, "width": count}, _RANGES)
-
-    held = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        rows = pa.Table.from_batches([batch], _STRINGS)
-        held = rows if held is None else pa.concat_tables([held, rows])
-        if len(held) >= RUNS_AT_ONCE:
-            keys = held.column(0).to_numpy()
-            done = int(np.searchsorted(keys, keys[-1]))
-            if done:
-                yield resolve(held.slice(0, done))
-                held = held.slice(done)
-    if held is not None:
-        yield resolve(held)
-
-
-def compare_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Ranges of windows that differing runs share with an earlier owner's run of the same key."""
-    strings = with_runs(texts, runs, "key", "start", "width").mapInArrow(
-        _cut_runs, "key int, owner long, version int, start int, width int, bytes binary")
-    return strings.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _compare_runs, "owner long, version int, start int, width int")
+def _run_bytes(text: bytes, start: np.ndarray, width: np.ndarray) -> list[bytes]:
+    return [text[a:b] for a, b in zip(start.tolist(), (start + width + WINDOW - 1).tolist())]
 
 
 def repeated_within(text: bytes) -> np.ndarray:
@@ -244,7 +200,7 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     bytes to each other; a null id comes before all others; an empty table gives no rows.
     """
     texts = texts_of(docs)
-    return remove_repeats(texts, repeated_ranges(texts, byte_runs, byte_windows, compare_runs), _cut,
+    return remove_repeats(texts, repeated_ranges(texts, byte_runs, byte_windows, _run_bytes, earlier_windows), _cut,
                           "n_bytes long, n_removed long, n_spans long, kept binary")
 
 
