@@ -95,8 +95,8 @@ def avoidable_er(tipo: str | Column, especialidade: str | Column,
 
 
 def short_code(empresa_nome: str | Column) -> Column:
-    """The word between 'EMPRESA' and 'LTDA' in an employer name; NULL for other forms."""
-    return F.nullif(F.regexp_extract(_col(empresa_nome), r"EMPRESA\s+(\w+)\s+LTDA", 1), F.lit(""))
+    """The text between 'EMPRESA ' and ' LTDA' in an employer name; NULL for other forms."""
+    return F.nullif(F.regexp_extract(_col(empresa_nome), r"EMPRESA\s+(.+?)\s+LTDA", 1), F.lit(""))
 
 
 def month_label(d: str | Column) -> Column:

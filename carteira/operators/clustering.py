@@ -39,7 +39,7 @@ def _centres(df: DataFrame, features: list[str], k: int) -> list[list[float]] |
 
 
 def kmeans_best_of(df: DataFrame, key: str, features: list[str], k: int = 4, n_init: int = 10, seed: int = 42,
-                   max_iter: int = 100, tol: float = 1e-6, settle_passes: int = 30,
+                   max_iter: int = 100, tol: float = 1e-6, settle_passes: int = 300,
                    workers: int | None = None) -> DataFrame:
     """Cluster rows (NULL features excluded) into ``k`` groups; returns (key, cluster).
 
@@ -65,12 +65,14 @@ def kmeans_best_of(df: DataFrame, key: str, features: list[str], k: int = 4, n_i
         for _ in range(settle_passes):
             new = _centres(assigned, features, k)
             if new is None:
-                break
+                raise RuntimeError("a cluster lost all of its rows; fewer clusters or another seed are needed")
             moved = max(abs(a - b) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
             centres = new
             assigned = vec.withColumn("cluster", _nearest(features, centres))
             if moved <= 1e-12:
                 break
+        else:
+            raise RuntimeError(f"clusters still move after {settle_passes} passes")
         return assigned.select(key, "cluster")
     finally:
         vec.unpersist()

@@ -19,17 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carteira.sources.storage import shared_location
+
 _PART, _POS, _MID, _TIE = "__nr_part", "__nr_pos", "__nr_mid", "__nr_tie"
 _LOW_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the session's checkpoint folder (when one is set)."""
-    try:
-        folder = df.sparkSession.sparkContext.getCheckpointDir()
-    except Exception:
-        folder = None
-    return df.checkpoint(eager=True) if folder else df
+    """Reliable checkpoint in the session's shared folder."""
+    shared_location(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _sort_columns(df: DataFrame, order_by: list[str | Column]) -> list[Column]:

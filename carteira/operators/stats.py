@@ -68,7 +68,8 @@ def chi_square(df: DataFrame, row: str, col: str) -> DataFrame:
     shape = cells.agg(F.sum("__o").alias("__n"), F.countDistinct("__a").alias("__R"),
                       F.countDistinct("__b").alias("__C"))
     # 2 x 2 tables: build all four cells so an empty one still counts
-    grid = rows.limit(2).join(cols.limit(2), how="inner", on=F.lit(True))
+    small = shape.where("__R = 2 and __C = 2").select("__n")
+    grid = rows.join(small, how="inner", on=F.lit(True)).drop("__n").join(cols, how="inner", on=F.lit(True))
     grid = (grid.join(cells, ["__a", "__b"], "left")
             .withColumn("__o", F.coalesce(F.col("__o"), F.lit(0.0))))
     grid = attach_totals(grid, shape.select("__n"))

@@ -509,13 +509,11 @@ def query_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
 def claims_stream_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stream the raw claim files into the silver claims folder, exactly once; returns it."""
     base = _location(spark, raw_dir, "stream/claims")
-    return stream.claims_stream_clean(spark, raw_dir, f"{base}/silver_utilizacao", f"{base}/checkpoint",
-                                      name_pattern=CLAIM_FILES)
+    return stream.claims_stream_clean(spark, f"{raw_dir}/{CLAIM_FILES}", f"{base}/silver_utilizacao", f"{base}/checkpoint")
 
 
 def monthly_claims_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stream claims into running totals per contract and event month; returns the totals."""
     base = _location(spark, raw_dir, "stream/monthly")
     members = _wh(spark, raw_dir)["silver_beneficiarios"]
-    return stream.monthly_claims_stream(spark, raw_dir, members, f"{base}/totals", f"{base}/checkpoint",
-                                        name_pattern=CLAIM_FILES)
+    return stream.monthly_claims_stream(spark, f"{raw_dir}/{CLAIM_FILES}", members, f"{base}/totals", f"{base}/checkpoint")

@@ -7,8 +7,9 @@ read back from storage, so later queries reuse it, its lineage is cut and a
 lost executor never forces a rebuild from raw. Facts are built from the
 *published* dimensions, so their surrogate keys match the stored ones.
 
-Without a location the tables stay lazy plans (useful for tests and ad hoc
-work); results are the same.
+Tables that the location already holds are opened as they are; a refresh
+rebuilds and replaces them. Without a location the tables stay lazy plans
+(useful for tests and ad hoc work); results are the same.
 """
 
 from __future__ import annotations
@@ -63,6 +64,7 @@ class Warehouse(Mapping):
         self.counts: dict[str, int] = {}
         self._lock = threading.RLock()
         self._building: dict[str, threading.Lock] = {}
+        self._refreshed: set[str] = set()
 
     # Mapping interface -------------------------------------------------
     def _name_lock(self, name: str) -> threading.Lock:
@@ -79,9 +81,10 @@ class Warehouse(Mapping):
             with self._lock:
                 if name in self._tables:
                     return self._tables[name]
-            df = build()
-            if self.location:
-                path = storage.table_path(self.location, layer, name)
+            path = self.location and storage.table_path(self.location, layer, name)
+            known = storage.published(self.spark, path) if path and name not in self._refreshed else None
+            df = known if known is not None else build()
+            if self.location and known is None:
                 ordered = df.sortWithinPartitions(PUBLISH_ORDER[name]) if name in PUBLISH_ORDER else df
                 count = storage.publish_table(ordered, path)
                 df = storage.read_table(self.spark, path)
@@ -168,6 +171,7 @@ class Warehouse(Mapping):
         with self._lock:
             for n in names:
                 self._tables.pop(n, None)
+            self._refreshed.update(names)
         self.build(names)
         return [(n, self.counts[n]) for n in names]
 
@@ -175,25 +179,24 @@ class Warehouse(Mapping):
 _SESSION_WAREHOUSES: dict[tuple, Warehouse] = {}
 
 
-def session_location(spark: SparkSession, raw_dir: str, ref_date: str) -> str | None:
-    """Per-application folder for published tables under the cluster's checkpoint folder."""
-    base = storage.shared_location(spark)
-    if not base:
-        return None
-    digest = hashlib.sha1(f"{raw_dir.rstrip('/')}|{ref_date}".encode()).hexdigest()[:12]
-    return f"{base}/carteira/{spark.sparkContext.applicationId}/{digest}"
+def session_location(spark: SparkSession, raw_dir: str, ref_date: str, state: str = "") -> str:
+    """Per-application folder for the tables published from one state of the raw files."""
+    digest = hashlib.sha1(f"{raw_dir.rstrip('/')}|{ref_date}|{state}".encode()).hexdigest()[:12]
+    return f"{storage.shared_location(spark)}/carteira/{spark.sparkContext.applicationId}/{digest}"
 
 
 def warehouse_for(spark: SparkSession, raw_dir: str, ref_date: str = DEFAULT_REF_DATE) -> Warehouse:
     """The session's shared warehouse for one raw folder and reference date.
 
     Tables are published under the cluster's checkpoint folder on first use
-    and reused by every later query of the same application.
+    and reused by every later query of the same application, for as long as
+    the raw files keep their names, sizes and times; changed files start anew.
     """
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), ref_date)
+    state = storage.files_state(spark, [f"{raw_dir.rstrip('/')}/{e}.parquet" for e in ENTITIES])
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), ref_date, state)
     wh = _SESSION_WAREHOUSES.get(key)
     if wh is None:
-        wh = Warehouse(spark, raw_dir, ref_date, location=session_location(spark, raw_dir, ref_date))
+        wh = Warehouse(spark, raw_dir, ref_date, location=session_location(spark, raw_dir, ref_date, state))
         _SESSION_WAREHOUSES[key] = wh
     return wh
 

@@ -11,20 +11,27 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def shared_location(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``), if any."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    try:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        sc_dir = None
-    return sc_dir.rstrip("/") if sc_dir else None
+def shared_location(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; where none is named, one in the warehouse folder is set."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the names, sizes and times of all files under ``paths``; their contents are not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    return ":".join(map(str, files.agg(F.count("file"), F.bit_xor("file")).first()))
 
 
 def table_path(location: str, layer: str, name: str) -> str:
@@ -50,6 +57,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table stored at ``path`` by a completed write, or None."""
+    try:
+        spark.read.format("text").load(f"{path}/_SUCCESS")
+        return read_table(spark, path)
+    except AnalysisException:
+        return None
+
+
 def read_layer(spark: SparkSession, location: str, layer: str, name: str) -> DataFrame:
     """Scan a stored table by layer and name."""
     return read_table(spark, table_path(location, layer, name))
