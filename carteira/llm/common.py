@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carteira.sources.storage import shared_location
+
 BLOCK_BYTES = 1 << 20
 #: ASCII white space by byte value.
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -22,22 +24,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The shared folder of the session's checkpoints; where none is named, one in the warehouse."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and scan it from there.
 
     Later steps start from the written rows, so a lost executor costs a re-read and no recomputation.
     """
-    path = f"{checkpoint_folder(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
+    path = f"{shared_location(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
