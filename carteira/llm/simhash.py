@@ -126,7 +126,7 @@ def _fingerprints(words_a_shingle: int):
     return run
 
 
-def _compare_groups(radius: int):
+def _compare_groups(radius: int, group_limit: int):
     """Link candidates from rows sorted by (table, key); rows of groups over the limit come back as (print, null)."""
     def links_of(prints: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
         found = np.array(link_group_members(prints, starts, radius), np.uint64).reshape(-1, 2)
@@ -148,33 +148,33 @@ def _compare_groups(radius: int):
             starts = np.flatnonzero(np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)))
             last = int(starts[-1])
             if last:
-                yield from _small_and_large(rows[2, :last], starts[:-1], links_of)
+                yield from _small_and_large(rows[2, :last], starts[:-1], links_of, group_limit)
             keep = rows[:, last:]
-            if keep.shape[1] > GROUP_LIMIT:
+            if keep.shape[1] > group_limit:
                 yield table_of({"a": keep[2], "b": [None] * keep.shape[1]}, _LINKS)
                 large, keep = keep[:2, :1], keep[:, :0]
         if keep.shape[1]:
-            yield from _small_and_large(keep[2], np.zeros(1, np.int64), links_of)
+            yield from _small_and_large(keep[2], np.zeros(1, np.int64), links_of, group_limit)
     return run
 
 
-def _small_and_large(prints: np.ndarray, starts: np.ndarray, links_of) -> Iterator[pa.RecordBatch]:
+def _small_and_large(prints: np.ndarray, starts: np.ndarray, links_of, group_limit: int) -> Iterator[pa.RecordBatch]:
     sizes = np.diff(np.append(starts, len(prints)))
     of_row = np.repeat(sizes, sizes)
-    large = prints[of_row > GROUP_LIMIT]
+    large = prints[of_row > group_limit]
     if len(large):
         yield table_of({"a": large, "b": [None] * len(large)}, _LINKS)
-    some = (of_row > 1) & (of_row <= GROUP_LIMIT)
+    some = (of_row > 1) & (of_row <= group_limit)
     if some.any():
-        counts = sizes[(sizes > 1) & (sizes <= GROUP_LIMIT)]
+        counts = sizes[(sizes > 1) & (sizes <= group_limit)]
         yield links_of(prints[some].view(np.uint64), np.cumsum(counts) - counts)
 
 
-def fingerprint_links(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
+def fingerprint_links(prints: DataFrame, radius: int = MAX_DISTANCE, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Pairs (a, b) that connect all distinct fingerprints ``print`` with at most ``radius`` (2) differing bits.
 
     Fingerprints are cut into ``radius + 2`` blocks; near ones agree on two of them at least, so each pair of
-    blocks makes a table of candidates. In a group beyond GROUP_LIMIT, fingerprints that share a one-bit
+    blocks makes a table of candidates. In a group beyond ``group_limit``, fingerprints that share a one-bit
     neighbour are linked: for a radius of 2 these are exactly the near ones.
     """
     if radius != 2:
@@ -186,7 +186,7 @@ def fingerprint_links(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFram
                               .alias("key")) for t, (i, j) in enumerate(combinations(range(radius + 2), 2))])
     found = stored(prints.select("print", F.inline(keys)).select("table", "key", "print")
                    .repartition("table", "key").sortWithinPartitions("table", "key", "print")
-                   .mapInArrow(_compare_groups(radius), "a long, b long"))
+                   .mapInArrow(_compare_groups(radius, group_limit), "a long, b long"))
     flips = F.array(F.lit(0).cast("long"), *[F.lit(signed(1 << i)) for i in range(BITS)])
     flipped = (found.where("b is null").select("a").distinct()
                .select("a", F.explode(F.transform(flips, lambda f: F.col("a").bitwiseXOR(f))).alias("shared")))
