@@ -29,14 +29,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def name_symbols(words: np.ndarray, size: np.ndarray, row: np.ndarray, rounds: int = ROUNDS):
-    """Names after each round, as (name, first word, end) where the words from first to end decide the name.
+    """Symbols named in each round, as (bytes named, first word, end); the words from first to end decide the name.
 
     ``row`` numbers the text of each word; a symbol whose neighbour lies in another text is decided by no window
     and is left out.
     """
     name, text = words, row
     begin, end = np.arange(len(words)), np.arange(len(words)) + 1
-    yield name, size, begin, end
+    yield size, begin, end
     for number in range(1, rounds + 1):
         # A run ends where the symbol changes, which the symbols beside it show.
         starts = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (text[1:] != text[:-1])))
@@ -63,22 +63,24 @@ def name_symbols(words: np.ndarray, size: np.ndarray, row: np.ndarray, rounds: i
         name = np.where(joined, _mixed(name[first] * np.uint64(3) + name[partner]), name[first])
         size = np.where(joined, size[first] + size[partner], size[first])
         begin, end, text = new_begin, new_end, text[first]
-        yield name[joined], size[joined], begin[joined], end[joined]
+        yield size[joined], begin[joined], end[joined]
 
 
 def decisive_symbols(words: np.ndarray, size: np.ndarray, row: np.ndarray) -> np.ndarray:
     """For each window, the rank of the highest symbol that its words decide: long names first, as they are rare.
 
+    A rank ends in the hash of all words that decide the symbol, so equal ranks share more than the symbol itself.
     The best symbol within w words from a place is the best within w - 1 from there or from the next place, or the
     symbol that needs exactly these w words.
     """
     exact = np.zeros((WINDOW + 1, len(words)), np.uint64)
-    for level, (name, length, begin, end) in enumerate(name_symbols(words, size, row)):
-        rank = (name >> np.uint64(10) | np.minimum(length, 255).astype(np.uint64) << np.uint64(54)
-                | np.uint64(level > 0) << np.uint64(62))
+    hashes = StretchHashes(words)
+    for level, (length, begin, end) in enumerate(name_symbols(words, size, row)):
         fits = np.flatnonzero(end - begin <= WINDOW)
         need, place = (end - begin)[fits], begin[fits]
-        exact[need, place] = np.maximum(exact[need, place], rank[fits])
+        rank = (_mixed(hashes(place, end[fits])) >> np.uint64(10) | np.uint64(level > 0) << np.uint64(62)
+                | np.minimum(length[fits], 255).astype(np.uint64) << np.uint64(54))
+        exact[need, place] = np.maximum(exact[need, place], rank)
     best = exact[1]
     for width in range(2, WINDOW + 1):
         best = np.maximum(np.maximum(best[:-1], best[1:]), exact[width, :len(best) - 1])
