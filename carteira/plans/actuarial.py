@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carteira.functions import domain as D
 from carteira.operators.aggregates import attach_totals, histogram_quantile
-from carteira.operators.ordering import number_rows
+from carteira.operators.ordering import exact_quantiles, number_rows
 from carteira.plans import periods
 
 SUM_MONEY = "decimal(28,2)"
@@ -81,6 +81,30 @@ def portfolio_risk_summary(bands: DataFrame, loss_ratio: DataFrame) -> DataFrame
     return attach_totals(counts, ratio)
 
 
+def loss_ratio_by_segment(loss_ratio: DataFrame, dim_empresa: DataFrame) -> DataFrame:
+    """Loss ratio of the portfolio (CARTEIRA), of each sector (SETOR) and of each company size (PORTE).
+
+    ``media`` and ``mediana`` weigh employers alike, ``sinistralidade`` weighs them by premium; ``prejuizo`` is
+    claims minus premium over the critical employers. Employers without a sector or size form a value of their own.
+    """
+    df = (loss_ratio.join(dim_empresa.select("empresa_id", "setor", "porte"), "empresa_id", "left")
+          .withColumn("faixa", risk_band())
+          .withColumn("d", F.explode(F.array(*[
+              F.struct(F.lit(name).alias("dimensao"), value.alias("valor")) for name, value in (
+                  ("CARTEIRA", F.lit("TOTAL")), ("SETOR", F.col("setor")), ("PORTE", F.col("porte")))])))
+          .select("d.*", F.to_json("d").alias("segmento"), "sinistralidade", "premio", "sinistros", "faixa"))
+    critical = F.col("faixa") == BAND_CRITICAL
+    per = df.groupBy("segmento", "dimensao", "valor").agg(
+        F.count(F.lit(1)).alias("empresas"), F.count_if(F.col("faixa").isin(BAND_ALERT, BAND_CRITICAL)).alias("sinalizadas"),
+        F.count_if(critical).alias("criticas"), F.avg("sinistralidade").alias("media"),
+        D.pct(F.sum("sinistros"), F.sum("premio")).alias("sinistralidade"),
+        F.coalesce(F.sum(F.when(critical, F.col("sinistros") - F.col("premio"))), F.lit(0)).cast(SUM_MONEY).alias("prejuizo"))
+    medians = exact_quantiles(df, "sinistralidade", [0.5], group="segmento").select(
+        "segmento", F.col("quantile").alias("mediana"))
+    return per.join(medians, "segmento", "left").select(
+        "dimensao", "valor", "empresas", "sinalizadas", "criticas", "media", "mediana", "sinistralidade", "prejuizo")
+
+
 def pmpm_trend(model: Mapping[str, DataFrame]) -> DataFrame:
     """Per accounting month: active lives, premium, claims and both per member per month."""
     out = (model["fct_mensal_contrato"].groupBy("ano_mes")
@@ -411,3 +435,16 @@ SELECT status, count(*) AS qtd, CAST(coalesce(sum(valor_sinistro), 0) AS DECIMAL
        quantile_cont(dias, 0.5) AS atraso_mediano_dias
 FROM todos GROUP BY status
 """
+
+LOSS_RATIO_BY_SEGMENT_SQL = """
+WITH e AS (SELECT l.*, b.setor, b.porte, b.faixa
+           FROM employer_loss_ratio l JOIN loss_ratio_risk_bands b ON l.empresa_id = b.empresa_id),
+     t AS (SELECT 'CARTEIRA' AS dimensao, 'TOTAL' AS valor, * FROM e UNION ALL SELECT 'SETOR', setor, * FROM e
+           UNION ALL SELECT 'PORTE', porte, * FROM e)
+SELECT dimensao, valor, count(*) AS empresas, count(*) FILTER (WHERE faixa IN ('ALERTA', 'CRITICO')) AS sinalizadas,
+       count(*) FILTER (WHERE faixa = 'CRITICO') AS criticas, avg(sinistralidade) AS media,
+       quantile_cont(sinistralidade, 0.5) AS mediana,
+       CAST(sum(sinistros) AS DOUBLE) * 100 / nullif(CAST(sum(premio) AS DOUBLE), 0) AS sinistralidade,
+       CAST(coalesce(sum(sinistros - premio) FILTER (WHERE faixa = 'CRITICO'), 0) AS DECIMAL(28,2)) AS prejuizo
+FROM t GROUP BY 1, 2
+"""

@@ -114,6 +114,26 @@ def expiring_contracts(model: Mapping[str, DataFrame], ref_date: str, days: int
     return _contracts_with_broker(model, (k >= periods.key(lo)) & (k <= periods.key(hi)))
 
 
+def broker_renewal_rate(contracts: DataFrame, brokers: DataFrame, ref_date: str, months: int = 12) -> DataFrame:
+    """Per broker: contracts that ended in the ``months`` up to ``ref_date``, and how many were renewed or cancelled.
+
+    A contract sent in several rows counts once, as renewed if any of them says so.
+    """
+    ref = F.lit(ref_date).cast("date")
+    ended = contracts.where((F.col("vigencia_fim") > F.add_months(ref, -months)) & (F.col("vigencia_fim") <= ref)
+                            & F.col("corretor_id").isNotNull())
+    per_contract = ended.groupBy("corretor_id", "contrato_id").agg(
+        F.count_if(F.col("status") == D.STATUS_RENEWED).alias("__r"),
+        F.count_if(F.col("status") == D.STATUS_CANCELLED).alias("__c"))
+    per = per_contract.groupBy("corretor_id").agg(
+        F.count(F.lit(1)).alias("vencidos"), F.count_if(F.col("__r") > 0).alias("renovados"),
+        F.count_if((F.col("__r") == 0) & (F.col("__c") > 0)).alias("cancelados"))
+    names = brokers.groupBy("corretor_id").agg(F.min("corretor_nome").alias("corretor_nome"))
+    return per.join(names, "corretor_id").select(
+        "corretor_id", "corretor_nome", "vencidos", "renovados", "cancelados",
+        D.pct(F.col("renovados"), F.col("vencidos")).alias("taxa_renovacao"))
+
+
 def broker_totals(in_force: DataFrame) -> DataFrame:
     """Per broker: premium (NULL as 0), contract rows, lives and cancelled contracts."""
     return (in_force.where(F.col("corretor_id").isNotNull())
@@ -346,3 +366,14 @@ SELECT senioridade, {_BROKER_DIAGNOSTICS_AGGS} FROM d GROUP BY senioridade
 UNION ALL
 SELECT 'TODOS', {_BROKER_DIAGNOSTICS_AGGS} FROM d
 """
+
+BROKER_RENEWAL_RATE_SQL = """
+WITH c AS (SELECT corretor_id, contrato_id, bool_or(coalesce(status = 'RENOVADO', false)) AS r,
+                  bool_or(coalesce(status = 'CANCELADO', false)) AS c
+           FROM silver_contratos
+           WHERE vigencia_fim > DATE '{ref}' - INTERVAL 12 MONTH AND vigencia_fim <= DATE '{ref}' GROUP BY 1, 2)
+SELECT b.corretor_id, b.corretor_nome, count(*) AS vencidos, count(*) FILTER (WHERE r) AS renovados,
+       count(*) FILTER (WHERE c AND NOT r) AS cancelados, count(*) FILTER (WHERE r) * 100.0 / count(*) AS taxa_renovacao
+FROM c JOIN (SELECT DISTINCT corretor_id, corretor_nome FROM silver_corretores) b ON c.corretor_id = b.corretor_id
+GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.functions import domain as D
@@ -195,32 +195,49 @@ def member_cost_quantiles_approx(costs: DataFrame, probs: tuple[float, ...] = (0
                                               F.col("r.valor").alias("valor"))
 
 
+def _cost_by_attribute(flags: DataFrame, attributes: dict[str, str]) -> DataFrame:
+    """Cost per group for each value of each attribute (label -> column), with its share of the group's cost.
+
+    Claims without a value stay out of that attribute's shares. Claims are summed per combination of
+    attributes first, so only those few sums are repeated for each attribute.
+    """
+    v = F.col("valor_sinistro")
+    sums = flags.groupBy(*attributes.values()).agg(
+        F.sum(F.when(F.col("grupo") == HCC, v)).alias("__h"), F.sum(F.when(F.col("grupo") == REST, v)).alias("__r"))
+    tall = sums.select("__h", "__r", F.explode(F.array(*[
+        F.struct(F.lit(label).alias("dimensao"), F.col(c).alias("valor")) for label, c in attributes.items()])).alias("d"))
+    per = (tall.where(F.col("d.valor").isNotNull()).groupBy("d.dimensao", "d.valor")
+           .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(SUM_MONEY).alias(name)
+                  for c, name in (("__h", "custo_hcc"), ("__r", "custo_demais"))]))
+    whole = Window.partitionBy("dimensao")  # a handful of values each
+    return per.select("dimensao", "valor", "custo_hcc", "custo_demais",
+                      D.pct(F.col("custo_hcc"), F.sum("custo_hcc").over(whole)).alias("pct_hcc"),
+                      D.pct(F.col("custo_demais"), F.sum("custo_demais").over(whole)).alias("pct_demais"))
+
+
+def high_cost_cost_mix(flags: DataFrame) -> DataFrame:
+    """Cost of high-cost claimants and of the rest by age band and by sex; shares add up to 100 per group."""
+    return _cost_by_attribute(flags, {"FAIXA_ETARIA": "faixa_etaria", "SEXO": "sexo"})
+
+
 def high_cost_demographics(flags: DataFrame) -> DataFrame:
-    """HCC against the rest: share of claims by age band, sex and member type, plus mean age and
-    the share of inactive (cancelled) members, as long rows (dimension, value, pct per group)."""
+    """HCC against the rest as long rows (dimensao, valor, hcc, demais).
+
+    ``faixa_etaria``, ``sexo`` and ``tipo_beneficiario`` give shares of the group's cost; ``idade_media`` and
+    ``pct_cancelados`` describe its members, each counted once.
+    """
     df = flags.where(F.col("beneficiario_id").isNotNull())
-    parts = []
-    for dim in ("faixa_etaria", "sexo", "tipo_beneficiario"):
-        counts = df.groupBy(F.lit(dim).alias("dimensao"), F.col(dim).alias("valor")).agg(
-            F.count_if(F.col("grupo") == HCC).alias("__h"), F.count_if(F.col("grupo") == REST).alias("__r"))
-        parts.append(counts)
-    tall = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    totals = df.agg(F.count_if(F.col("grupo") == HCC).alias("__th"), F.count_if(F.col("grupo") == REST).alias("__tr"))
-    shares = attach_totals(tall, totals).select(
-        "dimensao", "valor", D.pct(F.col("__h"), F.col("__th")).alias("hcc"),
-        D.pct(F.col("__r"), F.col("__tr")).alias("demais"))
-    members = df.groupBy("grupo", "beneficiario_id").agg(F.first("idade", True).alias("idade"),
-                                                         F.first("flag_ativo", True).alias("ativo"))
-    summary = members.agg(
-        F.avg(F.when(F.col("grupo") == HCC, F.col("idade"))).alias("hcc_idade"),
-        F.avg(F.when(F.col("grupo") == REST, F.col("idade"))).alias("demais_idade"),
-        D.pct(F.count_if((F.col("grupo") == HCC) & ~F.col("ativo")), F.count_if(F.col("grupo") == HCC)).alias("hcc_canc"),
-        D.pct(F.count_if((F.col("grupo") == REST) & ~F.col("ativo")), F.count_if(F.col("grupo") == REST)).alias("demais_canc"))
-    extra = summary.select(F.explode(F.array(
-        F.struct(F.lit("idade_media").alias("dimensao"), F.lit(None).cast("string").alias("valor"),
-                 F.col("hcc_idade").alias("hcc"), F.col("demais_idade").alias("demais")),
-        F.struct(F.lit("pct_cancelados").alias("dimensao"), F.lit(None).cast("string").alias("valor"),
-                 F.col("hcc_canc").alias("hcc"), F.col("demais_canc").alias("demais")))).alias("r")).select("r.*")
+    shares = _cost_by_attribute(df, {c: c for c in ("faixa_etaria", "sexo", "tipo_beneficiario")}).select(
+        "dimensao", "valor", F.col("pct_hcc").alias("hcc"), F.col("pct_demais").alias("demais"))
+    members = df.groupBy("grupo", "beneficiario_id").agg(F.max("idade").alias("idade"), F.max("flag_ativo").alias("ativo"))
+    hcc, rest = F.col("grupo") == HCC, F.col("grupo") == REST
+    summary = members.agg(*[x for name, group in (("hcc", hcc), ("demais", rest)) for x in (
+        F.avg(F.when(group, F.col("idade"))).alias(f"{name}_idade"),
+        D.pct(F.count_if(group & ~F.col("ativo")), F.count_if(group)).alias(f"{name}_canc"))])
+    extra = summary.select(F.explode(F.array(*[
+        F.struct(F.lit(label).alias("dimensao"), F.lit(None).cast("string").alias("valor"),
+                 F.col(f"hcc_{c}").alias("hcc"), F.col(f"demais_{c}").alias("demais"))
+        for label, c in (("idade_media", "idade"), ("pct_cancelados", "canc"))])).alias("r")).select("r.*")
     return shares.unionByName(extra).orderBy("dimensao", "valor")
 
 
@@ -327,3 +344,15 @@ SELECT quantile_cont(CAST(custo AS DOUBLE), 0.5) AS mediana, avg(CAST(custo AS D
        quantile_cont(CAST(custo AS DOUBLE), 0.9) AS p90, max(CAST(custo AS DOUBLE)) AS maximo
 FROM member_cost
 """
+
+HIGH_COST_COST_MIX_SQL = """
+WITH t AS (SELECT 'FAIXA_ETARIA' AS dimensao, faixa_etaria AS valor, grupo, valor_sinistro AS v FROM high_cost_claim_flags
+           UNION ALL SELECT 'SEXO', sexo, grupo, valor_sinistro FROM high_cost_claim_flags),
+     c AS (SELECT dimensao, valor, coalesce(sum(v) FILTER (WHERE grupo = 'HCC'), 0) AS h,
+                  coalesce(sum(v) FILTER (WHERE grupo = 'DEMAIS'), 0) AS r
+           FROM t WHERE valor IS NOT NULL GROUP BY 1, 2)
+SELECT dimensao, valor, CAST(h AS DECIMAL(28,2)) AS custo_hcc, CAST(r AS DECIMAL(28,2)) AS custo_demais,
+       CAST(h AS DOUBLE) * 100 / CAST(sum(h) OVER (PARTITION BY dimensao) AS DOUBLE) AS pct_hcc,
+       CAST(r AS DOUBLE) * 100 / CAST(sum(r) OVER (PARTITION BY dimensao) AS DOUBLE) AS pct_demais
+FROM c
+"""

@@ -56,7 +56,9 @@ _FINAL = {
     "technical_loss_ranking": A.TECHNICAL_LOSS_RANKING_SQL,
     "post_coverage_diagnosis": A.POST_COVERAGE_DIAGNOSIS_SQL,
     "earned_vs_annualized_premium": A.EARNED_VS_ANNUALIZED_PREMIUM_SQL,
+    "loss_ratio_by_segment": A.LOSS_RATIO_BY_SEGMENT_SQL,
     "top_plans": CM.TOP_PLANS_SQL,
+    "broker_renewal_rate": CM.BROKER_RENEWAL_RATE_SQL,
     "top_account_share": CM.TOP_ACCOUNT_SHARE_SQL,
     "broker_index_diagnostics": CM.BROKER_INDEX_DIAGNOSTICS_SQL,
     "value_at_risk": CM.VALUE_AT_RISK_SQL,
@@ -74,6 +76,8 @@ _FINAL = {
     "cost_mix_by_event_type": CC.COST_MIX_BY_EVENT_TYPE_SQL,
     "cost_mix_gap_by_specialty": CC.COST_MIX_GAP_BY_SPECIALTY_SQL,
     "member_cost_distribution": CC.MEMBER_COST_DISTRIBUTION_SQL,
+    "high_cost_cost_mix": CC.HIGH_COST_COST_MIX_SQL,
+    "er_admission_cascade": U.ER_ADMISSION_CASCADE_SQL,
     "cost_by_event_type": U.COST_BY_EVENT_TYPE_SQL,
     "cost_by_specialty": U.COST_BY_SPECIALTY_SQL,
     "event_group_savings": U.EVENT_GROUP_SAVINGS_SQL,

@@ -156,6 +156,12 @@ def value_at_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     return commercial.value_at_risk(expiring_contracts(spark, raw_dir))
 
 
+def broker_renewal_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each broker's contracts that ended in the trailing twelve months and were renewed."""
+    wh = _wh(spark, raw_dir)
+    return commercial.broker_renewal_rate(wh["silver_contratos"], wh["silver_corretores"], REF)
+
+
 def upcoming_renewals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Contracts whose coverage ends in the 30 days after the reference date."""
     return commercial.expiring_contracts(_wh(spark, raw_dir), REF, direction="next")
@@ -200,6 +206,12 @@ def portfolio_risk_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return actuarial.portfolio_risk_summary(actuarial.loss_ratio_risk_bands(ratio, wh["dim_empresa"]), ratio)
 
 
+def loss_ratio_by_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean, median and weighted loss ratio, flagged employers and technical loss: portfolio, sectors, sizes."""
+    wh = _wh(spark, raw_dir)
+    return actuarial.loss_ratio_by_segment(actuarial.employer_loss_ratio(wh, REF), wh["dim_empresa"])
+
+
 def technical_loss_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Employers ranked by claims minus premium, with flagged counts and a watch flag."""
     wh = _wh(spark, raw_dir)
@@ -302,8 +314,13 @@ def cost_mix_gap_by_specialty(spark: SparkSession, raw_dir: str) -> DataFrame:
     return concentration.cost_mix_gap_by_specialty(high_cost_claim_flags(spark, raw_dir))
 
 
+def high_cost_cost_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How the cost of high-cost claimants and of the rest divides by age band and by sex."""
+    return concentration.high_cost_cost_mix(high_cost_claim_flags(spark, raw_dir))
+
+
 def high_cost_demographics(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """HCC against the rest by age band, sex, member type, mean age and cancellations."""
+    """HCC against the rest: cost by age band, sex and member type; members' mean age and cancellations."""
     return concentration.high_cost_demographics(high_cost_claim_flags(spark, raw_dir))
 
 
@@ -331,37 +348,43 @@ def claims_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def cost_by_event_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Volume, cost, mean ticket and shares per event type, orphans included."""
-    return utilization.cost_by_event_type(claims_wide(spark, raw_dir))
+    return utilization.cost_by_event_type(utilization.claim_events(_wh(spark, raw_dir)))
 
 
 def cost_by_specialty(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Volume, cost, ticket and cost share per specialty, with the mean share."""
-    return utilization.cost_by_specialty(claims_wide(spark, raw_dir))
+    return utilization.cost_by_specialty(utilization.claim_events(_wh(spark, raw_dir)))
 
 
 def er_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Emergency visits and cost, and the avoidable part, as shares of the portfolio."""
-    return utilization.er_summary(claims_wide(spark, raw_dir))
+    return utilization.er_summary(utilization.claim_events(_wh(spark, raw_dir)))
 
 
 def er_by_specialty(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Avoidable and other emergency visits per specialty."""
-    return utilization.er_by_specialty(claims_wide(spark, raw_dir))
+    return utilization.er_by_specialty(utilization.claim_events(_wh(spark, raw_dir)))
 
 
 def er_recurrence(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Members by number of avoidable emergency visits."""
-    return utilization.er_recurrence(claims_wide(spark, raw_dir))
+    return utilization.er_recurrence(utilization.member_er_use(_wh(spark, raw_dir)))
+
+
+def er_admission_cascade(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How often avoidable and other emergency visits are followed by an admission within thirty days."""
+    wh = _wh(spark, raw_dir)
+    return utilization.er_admission_cascade(wh["silver_utilizacao"], wh["silver_beneficiarios"])
 
 
 def event_group_savings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cost per event group and the saving from cutting it by 10%."""
-    return utilization.event_group_savings(claims_wide(spark, raw_dir))
+    return utilization.event_group_savings(utilization.claim_events(_wh(spark, raw_dir)))
 
 
 def flag_dependency_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Whether specialty alone determines the avoidable-ER flag within ER visits."""
-    return utilization.flag_dependency_check(claims_wide(spark, raw_dir))
+    return utilization.flag_dependency_check(utilization.claim_events(_wh(spark, raw_dir)))
 
 
 # Segmentation and statistics ----------------------------------------------
@@ -437,12 +460,12 @@ def age_spearman(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def surgery_kruskal_wallis(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Kruskal-Wallis test of surgery claim amounts across specialties."""
-    return segmentation.surgery_kruskal_wallis(claims_wide(spark, raw_dir))
+    return segmentation.surgery_kruskal_wallis(utilization.claim_events(_wh(spark, raw_dir)))
 
 
 def er_admission_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Spearman correlation of a member's avoidable ER visits and admissions."""
-    return segmentation.er_admission_correlation(claims_wide(spark, raw_dir))
+    return segmentation.er_admission_correlation(utilization.member_er_use(_wh(spark, raw_dir)))
 
 
 def copay_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:

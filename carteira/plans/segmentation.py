@@ -9,9 +9,8 @@ from carteira.functions import domain as D
 from carteira.operators.aggregates import attach_totals, pearson
 from carteira.operators.clustering import kmeans_best_of
 from carteira.operators.ordering import exact_quantiles
-from carteira.operators.permutation import permutation_test, permutation_tests
+from carteira.operators.permutation import permutation_test, permutation_tests, permutation_tests_of_rows
 from carteira.operators.stats import chi_square, kruskal_wallis, spearman
-from carteira.plans.utilization import per_member_er_admissions
 
 SUM_MONEY = "decimal(28,2)"
 ATTRIBUTES = ("sexo", "tipo_beneficiario", "faixa_etaria", "flag_coparticipacao", "acomodacao", "porte", "setor",
@@ -20,7 +19,7 @@ SCREENED = ("flag_coparticipacao", "tipo_beneficiario", "sexo", "acomodacao", "p
             "faixa_etaria", "operadora_nome")
 CHI_SQUARE_DIMENSIONS = ("flag_coparticipacao", "setor", "porte", "faixa_etaria", "operadora_nome")
 SURGERY = "CIRURGIA"
-NULL_MARK = "\u0001"  # sorts before any text, marks a NULL attribute in tie-breaks
+NULL_MARK = "\u0001"  # sorts before any text, marks a missing price in tie-breaks
 
 # Cohort naming rules, first match wins: (minimum mean cost, minimum mean claims, name).
 COHORT_RULES = (
@@ -41,8 +40,7 @@ def member_features(wide: DataFrame) -> DataFrame:
     the tie, so the choice never depends on row order.
     """
     attrs = F.struct(*[F.col(c) for c in ("idade",) + ATTRIBUTES])
-    order = F.concat_ws("|", F.format_string("%020d", F.col("evento_id")),
-                        *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_MARK)) for c in ("idade",) + ATTRIBUTES])
+    order = F.struct("evento_id", attrs)
     per = (wide.where(F.col("beneficiario_id").isNotNull()).groupBy("beneficiario_id")
            .agg(F.coalesce(F.sum("valor_sinistro"), F.lit(0)).cast(SUM_MONEY).alias("custo"),
                 F.count(F.lit(1)).alias("sinistros"),
@@ -143,14 +141,14 @@ def age_spearman(features: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def surgery_kruskal_wallis(wide: DataFrame) -> DataFrame:
+def surgery_kruskal_wallis(events: DataFrame) -> DataFrame:
     """Kruskal-Wallis test of surgery claim amounts across specialties."""
-    return kruskal_wallis(wide.where(F.col("tipo_evento") == SURGERY), "especialidade", "valor_sinistro")
+    return kruskal_wallis(events.where(F.col("tipo_evento") == SURGERY), "especialidade", "valor_sinistro")
 
 
-def er_admission_correlation(wide: DataFrame) -> DataFrame:
+def er_admission_correlation(use: DataFrame) -> DataFrame:
     """Spearman correlation between a member's avoidable ER visits and admissions (time order ignored)."""
-    return spearman(per_member_er_admissions(wide), "x", "y")
+    return spearman(use, "evitaveis", "internacoes")
 
 
 def cohort_hospital_share(cohorts: DataFrame, wide: DataFrame) -> DataFrame:
@@ -175,17 +173,15 @@ def copay_comparison(features: DataFrame, wide: DataFrame, reps: int = 4000, see
           .select("beneficiario_id", "flag_coparticipacao",
                   *[F.col(c).cast("double").alias(c) for c in ("custo", "sinistros", "ticket")],
                   *[F.coalesce(F.col(g), F.lit(0)).cast("double").alias(g) for g in groups]))
-    tall = df.select("beneficiario_id", "flag_coparticipacao", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metrica"), F.col(m).alias("v")) for m in COPAY_METRICS])).alias("p")
-    ).select(F.concat_ws("#", F.col("p.metrica"), F.col("beneficiario_id").cast("string")).alias("k"),
-             "flag_coparticipacao", "p.metrica", "p.v")
+    # one test per metric, so one row per member and metric
+    tall = df.select(F.col("beneficiario_id").alias("key"), F.col("flag_coparticipacao").cast("string").alias("label"),
+                     F.explode(F.array(*[F.struct(F.lit(i).alias("dim"), F.lit(m).alias("metrica"), F.col(m).alias("x"))
+                                         for i, m in enumerate(COPAY_METRICS)])).alias("p")).select("key", "label", "p.*")
     means = tall.groupBy("metrica").agg(
-        F.avg(F.when(F.col("flag_coparticipacao"), F.col("v"))).alias("media_com"),
-        F.avg(F.when(~F.col("flag_coparticipacao"), F.col("v"))).alias("media_sem"))
-    # one permutation dimension per metric: the label is the flag, only rows of that metric carry it
-    wide_labels = tall.select("k", "v", *[F.when(F.col("metrica") == m, F.col("flag_coparticipacao").cast("string"))
-                                          .alias(m) for m in COPAY_METRICS])
-    tests = permutation_tests(wide_labels, "k", "v", list(COPAY_METRICS), reps, seed)
+        F.avg(F.when(F.col("label") == "true", F.col("x"))).alias("media_com"),
+        F.avg(F.when(F.col("label") == "false", F.col("x"))).alias("media_sem"))
+    tests = permutation_tests_of_rows(tall.where("x is not null").select("key", "x", "dim", "label"),
+                                      list(COPAY_METRICS), reps, seed)
     return (means.join(tests.select(F.col("dimensao").alias("metrica"), "p_valor"), "metrica", "left")
             .select("metrica", "media_com", "media_sem", "p_valor").orderBy("metrica"))
 

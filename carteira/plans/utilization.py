@@ -1,19 +1,19 @@
 """Utilisation patterns: cost by event type, specialty and group, emergency-room use.
 
 These keep orphan claims in their totals. Every report is one or two
-aggregates over the wide claim table; shares divide by a one-row total.
+aggregates over the claim fact and its small event dimension; members join
+only after their claims are counted. Shares divide by a one-row total.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.functions import domain as D
 from carteira.operators.aggregates import attach_totals
-from carteira.plans.concentration import claims_with_member
 
 SUM_MONEY = "decimal(28,2)"
 ADMISSION = "INTERNACAO"
@@ -54,9 +54,31 @@ def claims_wide(model: Mapping[str, DataFrame]) -> DataFrame:
                      "acomodacao", "flag_coparticipacao", "preco_vida_mes")
 
 
-def _by_category(wide: DataFrame, by: str) -> DataFrame:
-    totals = wide.agg(F.count(F.lit(1)).alias("__rows"), F.sum("valor_sinistro").alias("__cost"))
-    per = (wide.where(F.col(by).isNotNull()).groupBy(by)
+def claim_events(model: Mapping[str, DataFrame]) -> DataFrame:
+    """The claim fact with its event attributes: all that reports by event, specialty or group need."""
+    events = model["dim_evento_saude"].select("sk_evento_saude", "tipo_evento", "especialidade", "grupo_evento",
+                                              "flag_ps_evitavel")
+    claims = model["fct_utilizacao"].select("sk_evento_saude", "sk_beneficiario", "valor_sinistro")
+    return claims.join(events, "sk_evento_saude").drop("sk_evento_saude")
+
+
+def member_er_use(model: Mapping[str, DataFrame]) -> DataFrame:
+    """Per claimant member: avoidable emergency visits (evitaveis) and hospital admissions (internacoes).
+
+    Claims are counted per member key first; the member dimension is joined to those counts, which also
+    brings the rows of a member listed twice together.
+    """
+    per_key = (claim_events(model).where(F.col("sk_beneficiario").isNotNull()).groupBy("sk_beneficiario")
+               .agg(F.count_if(F.col("flag_ps_evitavel")).alias("evitaveis"),
+                    F.count_if(F.col("tipo_evento") == ADMISSION).alias("internacoes")))
+    members = model["dim_beneficiario"].select("sk_beneficiario", "beneficiario_id")
+    return (per_key.join(members, "sk_beneficiario").where(F.col("beneficiario_id").isNotNull())
+            .groupBy("beneficiario_id").agg(F.sum("evitaveis").alias("evitaveis"), F.sum("internacoes").alias("internacoes")))
+
+
+def _by_category(events: DataFrame, by: str) -> DataFrame:
+    totals = events.agg(F.count(F.lit(1)).alias("__rows"), F.sum("valor_sinistro").alias("__cost"))
+    per = (events.where(F.col(by).isNotNull()).groupBy(by)
            .agg(F.count("valor_sinistro").alias("qtd"), F.sum("valor_sinistro").cast(SUM_MONEY).alias("custo")))
     return attach_totals(per, totals).select(
         by, "qtd", "custo", D.ratio(F.col("custo"), F.col("qtd")).alias("ticket"),
@@ -64,30 +86,30 @@ def _by_category(wide: DataFrame, by: str) -> DataFrame:
         D.pct(F.col("custo"), F.col("__cost")).alias("pct_custo"))
 
 
-def cost_by_event_type(wide: DataFrame) -> DataFrame:
+def cost_by_event_type(events: DataFrame) -> DataFrame:
     """Per event type: non-NULL amounts, cost, mean ticket, % of all claim rows and % of cost."""
-    return _by_category(wide, "tipo_evento").orderBy(F.desc("custo"), "tipo_evento")
+    return _by_category(events, "tipo_evento").orderBy(F.desc("custo"), "tipo_evento")
 
 
-def cost_by_specialty(wide: DataFrame) -> DataFrame:
+def cost_by_specialty(events: DataFrame) -> DataFrame:
     """Per specialty: volume, cost, ticket and % of cost, with the mean share across specialties."""
-    per = _by_category(wide, "especialidade").drop("pct_volume")
+    per = _by_category(events, "especialidade").drop("pct_volume")
     mean = per.agg(F.avg("pct_custo").alias("pct_medio"))
     return attach_totals(per, mean).orderBy(F.desc("custo"), "especialidade")
 
 
-def event_group_savings(wide: DataFrame, cut: float = 0.10) -> DataFrame:
+def event_group_savings(events: DataFrame, cut: float = 0.10) -> DataFrame:
     """Per event group: volume, cost, ticket and shares, and the saving from cutting cost by ``cut``."""
-    per = _by_category(wide, "grupo_evento")
+    per = _by_category(events, "grupo_evento")
     return per.withColumn("economia", F.col("custo").cast("double") * cut).orderBy(F.desc("custo"))
 
 
-def er_summary(wide: DataFrame) -> DataFrame:
+def er_summary(events: DataFrame) -> DataFrame:
     """Emergency visits and cost, and the avoidable part, as shares of all claims and cost."""
     er = F.col("tipo_evento") == D.EMERGENCY
     av = F.coalesce(F.col("flag_ps_evitavel"), F.lit(False))
     v = F.col("valor_sinistro")
-    agg = wide.agg(
+    agg = events.agg(
         F.count(F.lit(1)).alias("__n"), F.sum(v).alias("__c"),
         F.count_if(er).alias("ps_qtd"), F.sum(F.when(er, v)).alias("__psc"),
         F.count_if(av).alias("ev_qtd"), F.sum(F.when(av, v)).alias("__evc"),
@@ -101,9 +123,9 @@ def er_summary(wide: DataFrame) -> DataFrame:
         F.col("__tev").cast("double").alias("ticket_evitavel"), F.col("__tne").cast("double").alias("ticket_nao_evitavel"))
 
 
-def er_by_specialty(wide: DataFrame) -> DataFrame:
+def er_by_specialty(events: DataFrame) -> DataFrame:
     """Avoidable and other emergency visits per specialty, most avoidable first."""
-    er = wide.where(F.col("tipo_evento") == D.EMERGENCY)
+    er = events.where(F.col("tipo_evento") == D.EMERGENCY)
     return (er.groupBy("especialidade")
             .agg(F.count_if(F.col("flag_ps_evitavel")).alias("evitaveis"),
                  F.count_if(~F.coalesce(F.col("flag_ps_evitavel"), F.lit(False))).alias("nao_evitaveis"),
@@ -111,39 +133,60 @@ def er_by_specialty(wide: DataFrame) -> DataFrame:
             .orderBy(F.desc("evitaveis"), F.desc("total"), "especialidade"))
 
 
-def _per_member_counts(wide: DataFrame) -> DataFrame:
-    return (wide.where(F.col("beneficiario_id").isNotNull()).groupBy("beneficiario_id")
-            .agg(F.count_if(F.col("flag_ps_evitavel")).alias("x"),
-                 F.count_if(F.col("tipo_evento") == ADMISSION).alias("y")))
-
-
-def er_recurrence(wide: DataFrame) -> DataFrame:
+def er_recurrence(use: DataFrame) -> DataFrame:
     """Members by number of avoidable emergency visits (one row per count >= 1)."""
-    per = _per_member_counts(wide)
-    totals = per.agg(F.count(F.lit(1)).alias("__members"), F.sum("x").alias("__visits"))
-    dist = per.where(F.col("x") >= 1).groupBy(F.col("x").alias("visitas")).agg(F.count(F.lit(1)).alias("membros"))
+    per = use.groupBy(F.col("evitaveis").alias("visitas")).agg(F.count(F.lit(1)).alias("membros"))
+    totals = per.agg(F.sum("membros").alias("__members"), F.sum(F.col("visitas") * F.col("membros")).alias("__visits"))
+    dist = per.where(F.col("visitas") >= 1)
     return attach_totals(dist, totals).select(
         F.col("visitas").cast("bigint").alias("visitas"), "membros",
         D.pct(F.col("membros"), F.col("__members")).alias("pct_usuarios"),
         D.pct(F.col("visitas") * F.col("membros"), F.col("__visits")).alias("pct_visitas")).orderBy("visitas")
 
 
-def flag_dependency_check(wide: DataFrame) -> DataFrame:
+def flag_dependency_check(events: DataFrame) -> DataFrame:
     """Within emergency visits: whether the specialty alone fixes the avoidable flag."""
-    er = wide.where(F.col("tipo_evento") == D.EMERGENCY)
+    er = events.where(F.col("tipo_evento") == D.EMERGENCY)
     out = er.groupBy("especialidade").agg(
         F.countDistinct("flag_ps_evitavel").alias("valores"),
         (F.avg(F.col("flag_ps_evitavel").cast("double")) * 100.0).alias("pct_evitavel"))
     return out.withColumn("determinado", F.col("valores") == 1).orderBy("especialidade")
 
 
-def per_member_er_admissions(wide: DataFrame) -> DataFrame:
-    """Per claimant member: avoidable emergency visits (x) and hospital admissions (y)."""
-    return _per_member_counts(wide)
-
+def er_admission_cascade(claims: DataFrame, members: DataFrame, days: int = 30) -> DataFrame:
+    """Avoidable and other emergency visits, and how many are followed by an admission within ``days`` days.
 
-__all__ = ["claims_wide", "claims_with_member", "cost_by_event_type", "cost_by_specialty", "event_group_savings",
-           "er_summary", "er_by_specialty", "er_recurrence", "flag_dependency_check", "per_member_er_admissions"]
+    An admission on the day of the visit does not count, as their order is unknown. Claims are first counted
+    per member and day, so the window over a member holds one row a day however many claims the member has.
+    """
+    er = F.col("tipo_evento") == D.EMERGENCY
+    avoidable = D.avoidable_er("tipo_evento", "especialidade")
+    daily = (claims.where(F.col("data_evento").isNotNull() & (er | (F.col("tipo_evento") == ADMISSION)))
+             .groupBy("beneficiario_id", F.unix_date("data_evento").alias("dia"))
+             .agg(F.count_if(er & avoidable).alias("__a"), F.count_if(er & ~avoidable).alias("__o"),
+                  F.count_if(F.col("tipo_evento") == ADMISSION).alias("__i"))
+             .join(members.select("beneficiario_id"), "beneficiario_id", "left_semi"))
+    later = Window.partitionBy("beneficiario_id").orderBy("dia").rangeBetween(1, days)
+    visits = (daily.withColumn("espera", F.min(F.when(F.col("__i") > 0, F.col("dia"))).over(later) - F.col("dia"))
+              .select("beneficiario_id", "espera", F.explode(F.array(
+                  F.struct(F.lit(True).alias("flag_ps_evitavel"), F.col("__a").alias("n")),
+                  F.struct(F.lit(False).alias("flag_ps_evitavel"), F.col("__o").alias("n")))).alias("v"))
+              .select("beneficiario_id", "espera", "v.*").where(F.col("n") > 0))
+    per_member = visits.groupBy("flag_ps_evitavel", "beneficiario_id").agg(
+        F.sum("n").alias("v"), F.coalesce(F.sum(F.when(F.col("espera").isNotNull(), F.col("n"))), F.lit(0)).alias("s"))
+    totals = per_member.groupBy("flag_ps_evitavel").agg(
+        F.sum("v").alias("visitas"), F.sum("s").alias("seguidas"), F.count_if(F.col("s") > 0).alias("membros"))
+    # at most ``days`` waits for each kind of visit
+    waits = visits.where(F.col("espera").isNotNull()).groupBy("flag_ps_evitavel", "espera").agg(F.sum("n").alias("n"))
+    kind = Window.partitionBy("flag_ps_evitavel")
+    placed = waits.select("flag_ps_evitavel", "espera", F.sum("n").over(kind).alias("total"),
+                          F.sum("n").over(kind.orderBy("espera")).alias("upto"))
+    median = placed.groupBy("flag_ps_evitavel").agg(
+        ((F.min(F.when(F.col("upto") * 2 >= F.col("total"), F.col("espera")))
+          + F.min(F.when(F.col("upto") * 2 > F.col("total"), F.col("espera")))) / 2).alias("dias_mediana"))
+    return totals.join(median, "flag_ps_evitavel", "left").select(
+        "flag_ps_evitavel", "visitas", "seguidas", D.pct(F.col("seguidas"), F.col("visitas")).alias("pct"), "membros",
+        "dias_mediana")
 
 
 def distinct_claimants_approx(model, rsd: float = 0.02) -> DataFrame:
@@ -228,3 +271,17 @@ SELECT especialidade, count(DISTINCT flag_ps_evitavel) AS valores,
        avg(CAST(flag_ps_evitavel AS DOUBLE)) * 100 AS pct_evitavel, count(DISTINCT flag_ps_evitavel) = 1 AS determinado
 FROM claims_wide WHERE tipo_evento = 'PRONTO-SOCORRO' GROUP BY 1
 """
+
+ER_ADMISSION_CASCADE_SQL = """
+WITH c AS (SELECT u.*, coalesce(tipo_evento = 'PRONTO-SOCORRO' AND especialidade IN ({specialties}), false) AS ev
+           FROM silver_utilizacao u
+           WHERE data_evento IS NOT NULL AND beneficiario_id IN (SELECT beneficiario_id FROM silver_beneficiarios)),
+     v AS (SELECT c.evento_id, c.beneficiario_id, c.ev, min(i.data_evento) - c.data_evento AS espera
+           FROM c LEFT JOIN c i ON i.beneficiario_id = c.beneficiario_id AND i.tipo_evento = 'INTERNACAO'
+                AND i.data_evento > c.data_evento AND i.data_evento <= c.data_evento + 30
+           WHERE c.tipo_evento = 'PRONTO-SOCORRO' GROUP BY c.evento_id, c.beneficiario_id, c.ev, c.data_evento)
+SELECT ev AS flag_ps_evitavel, CAST(count(*) AS BIGINT) AS visitas, count(espera) AS seguidas,
+       count(espera) * 100.0 / count(*) AS pct, count(DISTINCT beneficiario_id) FILTER (WHERE espera IS NOT NULL) AS membros,
+       quantile_cont(CAST(espera AS DOUBLE), 0.5) AS dias_mediana
+FROM v GROUP BY 1
+""".replace("{specialties}", ", ".join(f"'{s}'" for s in D.AVOIDABLE_ER_SPECIALTIES))

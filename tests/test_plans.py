@@ -40,3 +40,10 @@ def test_windows_reach_the_scan(wh):
     assert "PushedFilters: [IsNotNull(sk_mes_competencia), GreaterThan(sk_mes_competencia,20240630)" in plan
     plan = _plan(actuarial.claims_without_exposure(wh, "2025-06-30"))
     assert "GreaterThanOrEqual(sk_data_evento,20240701)" in plan
+
+
+def test_event_reports_read_the_fact_and_events_only(wh):
+    events = utilization.claim_events(wh)
+    for report in (utilization.cost_by_event_type, utilization.er_summary, utilization.er_by_specialty):
+        scans = [line for line in _plan(report(events)).splitlines() if "FileScan" in line]
+        assert scans and all("fct_utilizacao" in s or "dim_evento_saude" in s for s in scans)
