@@ -42,30 +42,28 @@ def member_cost(claims: DataFrame) -> DataFrame:
                  F.count("valor_sinistro").alias("sinistros")))
 
 
-def _ranked_by_cost(costs: DataFrame, running: bool = False) -> DataFrame:
-    order = [F.desc("custo"), F.asc("beneficiario_id")]
-    if running:
-        return number_rows(costs, order, "posicao", running_sum="custo", running_name="acumulado")
-    return number_rows(costs, order, "posicao")
+def ranked_member_cost(costs: DataFrame) -> DataFrame:
+    """Members with their position by cost, most expensive first, and the cost accumulated up to it."""
+    return number_rows(costs, [F.desc("custo"), F.asc("beneficiario_id")], "posicao",
+                       running_sum="custo", running_name="acumulado")
 
 
-def lorenz_curve(costs: DataFrame) -> DataFrame:
+def lorenz_curve(ranked: DataFrame) -> DataFrame:
     """Cumulative % of members and of cost, most expensive first, from (0, 0) to (100, 100)."""
-    totals = costs.agg(F.count(F.lit(1)).alias("__n"), F.sum("custo").alias("__total"))
-    ranked = attach_totals(_ranked_by_cost(costs, running=True), totals)
-    curve = ranked.select(
+    totals = ranked.agg(F.count(F.lit(1)).alias("__n"), F.sum("custo").alias("__total"))
+    curve = attach_totals(ranked, totals).select(
         F.col("posicao").cast("bigint").alias("posicao"),
         D.pct(F.col("posicao"), F.col("__n")).alias("pct_membros"),
         D.pct(F.col("acumulado"), F.col("__total")).alias("pct_custo"),
     )
-    origin = costs.sparkSession.createDataFrame([(0, 0.0, 0.0)], "posicao bigint, pct_membros double, pct_custo double")
-    return origin.unionByName(curve).orderBy("posicao")
+    origin = ranked.sparkSession.createDataFrame([(0, 0.0, 0.0)], "posicao bigint, pct_membros double, pct_custo double")
+    return origin.unionByName(curve)
 
 
-def top_cost_share(costs: DataFrame, percents: tuple[int, ...] = TOP_PERCENTS) -> DataFrame:
+def top_cost_share(ranked: DataFrame, percents: tuple[int, ...] = TOP_PERCENTS) -> DataFrame:
     """Share of cost held by the top max(1, ceil(n p / 100)) members, for each p (exact integer cut)."""
-    totals = costs.agg(F.count(F.lit(1)).alias("__n"), F.sum("custo").alias("__total"))
-    ranked = attach_totals(_ranked_by_cost(costs), totals)
+    totals = ranked.agg(F.count(F.lit(1)).alias("__n"), F.sum("custo").alias("__total"))
+    ranked = attach_totals(ranked, totals)
     cut = {p: F.greatest(F.lit(1), F.floor((F.col("__n") * p + 99) / 100)) for p in percents}
     agg = ranked.groupBy("__n", "__total").agg(
         *[F.sum(F.when(F.col("posicao") <= cut[p], F.col("custo"))).alias(f"s{p}") for p in percents])
@@ -96,11 +94,10 @@ def population_for_half_cost(curve: DataFrame, share: float = 50.0) -> DataFrame
     return body.agg(D.pct(F.count_if(F.col("pct_custo") <= share), F.count(F.lit(1))).alias("pct_membros"))
 
 
-def high_cost_claim_flags(claims: DataFrame, costs: DataFrame, pct: int = 5) -> DataFrame:
+def high_cost_claim_flags(claims: DataFrame, ranked: DataFrame, pct: int = 5) -> DataFrame:
     """Label each claim HCC when its member is among the top ceil(n pct / 100) by cost, else DEMAIS."""
-    totals = costs.agg(F.count(F.lit(1)).alias("__n"))
-    ranked = attach_totals(_ranked_by_cost(costs), totals)
-    top = (ranked.where(F.col("posicao") <= F.floor((F.col("__n") * pct + 99) / 100))
+    totals = ranked.agg(F.count(F.lit(1)).alias("__n"))
+    top = (attach_totals(ranked, totals).where(F.col("posicao") <= F.floor((F.col("__n") * pct + 99) / 100))
            .select("beneficiario_id", F.lit(HCC).alias("__g")))
     df = claims.join(top, "beneficiario_id", "left")
     return df.select("evento_id", "beneficiario_id", "valor_sinistro", "tipo_evento", "especialidade", "idade",

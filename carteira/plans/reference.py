@@ -13,7 +13,9 @@ from carteira import DEFAULT_REF_DATE
 from carteira.plans import actuarial as A
 from carteira.plans import commercial as CM
 from carteira.plans import concentration as CC
+from carteira.plans import exposure as E
 from carteira.plans import quality as Q
+from carteira.plans import records as R
 from carteira.plans import segmentation as S
 from carteira.plans import utilization as U
 from carteira.plans.warehouse import GOLD_TABLES, SILVER_TABLES
@@ -87,6 +89,9 @@ _FINAL = {
     "flag_dependency_check": U.FLAG_DEPENDENCY_CHECK_SQL,
     "data_quality_audit": Q.DATA_QUALITY_AUDIT_SQL,
     "log_standardize_features": S.LOG_STANDARDIZE_FEATURES_SQL,
+    "member_exposure_rates": E.MEMBER_EXPOSURE_RATES_SQL,
+    "claims_seasonality": E.CLAIMS_SEASONALITY_SQL,
+    "relink_claims_to_contracts": R.RELINK_CLAIMS_TO_CONTRACTS_SQL,
     "monthly_claims_stream": MONTHLY_CLAIMS_STREAM_SQL,
     "bronze_ingest": BRONZE_CLAIMS_SQL,
     "row_count_audit": RAW_ROW_COUNTS_SQL,

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carteira import DEFAULT_REF_DATE as REF
-from carteira.plans import (actuarial, adhoc, commercial, concentration, quality, segmentation, utilization,
-                            warehouse)
+from carteira.plans import (actuarial, adhoc, commercial, concentration, exposure, mart, pricing, quality, records,
+                            segmentation, utilization, warehouse)
 from carteira.plans.warehouse import session_location, warehouse_for
 from carteira.sources import raw, storage
 from carteira.sources.raw import ENTITIES
@@ -262,14 +262,20 @@ def member_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
     return wh.derived("member_cost", lambda: concentration.member_cost(claims_with_member(spark, raw_dir)))
 
 
+def ranked_member_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Members ranked by cost with accumulated cost; published once for the reports that need the order."""
+    return _wh(spark, raw_dir).derived(
+        "ranked_member_cost", lambda: concentration.ranked_member_cost(member_cost(spark, raw_dir)))
+
+
 def lorenz_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cumulative share of members against cumulative share of cost, costliest first."""
-    return concentration.lorenz_curve(member_cost(spark, raw_dir))
+    return concentration.lorenz_curve(ranked_member_cost(spark, raw_dir))
 
 
 def top_cost_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of cost held by the top 1, 2, 5, 10, 20 and 50 percent of members."""
-    return concentration.top_cost_share(member_cost(spark, raw_dir))
+    return concentration.top_cost_share(ranked_member_cost(spark, raw_dir))
 
 
 def member_cost_gini(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -286,7 +292,7 @@ def high_cost_claim_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every claim labelled HCC (member in the top 5% by cost) or DEMAIS."""
     wh = _wh(spark, raw_dir)
     return wh.derived("high_cost_claim_flags", lambda: concentration.high_cost_claim_flags(
-        claims_with_member(spark, raw_dir), member_cost(spark, raw_dir)))
+        claims_with_member(spark, raw_dir), ranked_member_cost(spark, raw_dir)))
 
 
 def frequency_severity(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -528,6 +534,51 @@ def query_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
                             {"inicio": 20240701, "fim": 20250630})
 
 
+# Exposure, prices and repaired records --------------------------------------
+def member_exposure_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Claims and cost per covered month of each member over the trailing twelve months."""
+    wh = _wh(spark, raw_dir)
+    return exposure.member_exposure_rates(wh["silver_utilizacao"], wh["silver_beneficiarios"], REF)
+
+
+def claims_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Seasonal index of claims and cost per covered life, by event group and calendar month, over three years."""
+    wh = _wh(spark, raw_dir)
+    return exposure.claims_seasonality(wh["silver_utilizacao"], wh["silver_beneficiarios"], REF)
+
+
+def plan_price_effects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What was sold under each price list of a plan, and how premium per life followed the price."""
+    prices = pricing.clean_price_lists(spark.read.parquet(raw.raw_path(raw_dir, "precos_plano")))
+    return pricing.plan_price_effects(prices, _wh(spark, raw_dir)["silver_contratos"])
+
+
+def relink_claims_to_contracts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Claims booked on the contract in force on the event date; written as a table."""
+    wh = _wh(spark, raw_dir)
+    return wh.derived("relinked_claims", lambda: records.relink_claims_to_contracts(
+        wh["silver_utilizacao"], wh["silver_beneficiarios"], wh["silver_contratos"]))
+
+
+def consolidate_resent_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge re-sent rows into one record per id and set contradictions aside; returns counts per table."""
+    return records.consolidate_resent_records(_wh(spark, raw_dir), _location(spark, raw_dir, "records"))
+
+
+def report_mart_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the seven standing reports from the stored gold tables; gold is built only where none is stored."""
+    location = _location(spark, raw_dir, "refresh")
+
+    def stored_gold() -> dict[str, DataFrame | None]:
+        return {n: storage.published(spark, storage.table_path(location, "gold", n)) for n in warehouse.GOLD_TABLES}
+
+    gold = stored_gold()
+    if any(table is None for table in gold.values()):
+        gold_refresh(spark, raw_dir)
+        gold = stored_gold()
+    return mart.publish_reports(spark, gold, location, REF, QUARTER)
+
+
 # Streaming ------------------------------------------------------------------
 def claims_stream_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stream the raw claim files into the silver claims folder, exactly once; returns it."""

@@ -102,4 +102,12 @@ def register_tables(spark: SparkSession, database: str, location: str, layer: st
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/catalog/{database}'")
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{table_path(location, layer, name)}'")
+        point_table(spark, database, name, table_path(location, layer, name))
+
+
+def point_table(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Let catalog table ``name`` show the files at ``path``: one step for readers of an existing table."""
+    if spark.catalog.tableExists(f"`{database}`.`{name}`"):
+        spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")

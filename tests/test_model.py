@@ -90,7 +90,7 @@ def test_concentration_on_tiny_model(wh):
     claims = concentration.claims_with_member(wh)
     costs = concentration.member_cost(claims)
     assert {r["beneficiario_id"] for r in costs.collect()} == {100, 101, 102, 103}
-    curve = concentration.lorenz_curve(costs).collect()
+    curve = concentration.lorenz_curve(concentration.ranked_member_cost(costs)).orderBy("posicao").collect()
     assert curve[0]["pct_custo"] == 0 and curve[-1]["pct_custo"] == pytest.approx(100.0)
 
 
@@ -136,7 +136,8 @@ def test_tie_at_the_high_cost_cut(spark):
     for c in ("tipo_evento", "especialidade", "faixa_etaria", "sexo", "tipo_beneficiario"):
         claims = claims.withColumn(c, F.lit(None).cast("string"))
     claims = claims.withColumn("idade", F.lit(None).cast("int")).withColumn("flag_ativo", F.lit(True))
-    flags = {r["beneficiario_id"]: r["grupo"] for r in concentration.high_cost_claim_flags(claims, costs).collect()}
+    ranked = concentration.ranked_member_cost(costs)
+    flags = {r["beneficiario_id"]: r["grupo"] for r in concentration.high_cost_claim_flags(claims, ranked).collect()}
     assert [m for m, g in sorted(flags.items()) if g == "HCC"] == [3, 7]
 
 
