@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -73,6 +76,27 @@ def test_benchmark_passages_survive_edits(spark, docs):
     assert contamination.find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [5, 10, 15, 30, 59])
+def test_benchmark_passages_with_the_most_edits_allowed_are_found(size):
+    """Random words made up for the test; the edits are spread evenly or fall anywhere."""
+    draw = random.Random(size)
+    word = lambda: f"w{draw.randrange(10 ** 9)}"
+    items, texts = [], []
+    for i in range(400):
+        words = [word() for _ in range(size)]
+        items.append(" ".join(words))
+        edits = size // 5
+        places = [(k + 1) * size // (edits + 1) for k in range(edits)] if i % 2 else draw.sample(range(size), edits)
+        for place in sorted(places, reverse=True):
+            words[place:place + 1] = draw.choice([[word()], [], [word(), words[place]]])
+        texts.append(" ".join([word() for _ in range(20 + i % 9)] + words + [word() for _ in range(20)]))
+    known, texts = contamination.words_of(items), contamination.words_of(texts)
+    first = np.cumsum([0, *map(len, texts)])
+    found = contamination.search_texts(np.concatenate(texts), first, known, contamination.prepare_walks(known), 0.8)
+    assert {r for r, i in found if r != i} == set()
+    assert len(found) >= 0.99 * len(items)
+
+
 def test_held_out_languages_and_quality(spark, empty, docs):
     documents = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     held = langid.identify_languages(documents).where("held_out").join(documents, "doc_id").toPandas()
