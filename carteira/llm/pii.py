@@ -18,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm.common import bounded_sample, read_documents, table_of
+from carteira.llm.common import read_documents, table_of
 
 KINDS = ("email", "ip", "card", "phone")
 STATES = len(KINDS) + 1
 SHAPES = 4_096
-TRAINING_DOCUMENTS = 50_000
 ROUNDS = 8
 #: A token found by the field alone must be this likely to be personal data of one kind.
 CERTAIN = 0.9
@@ -137,14 +136,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield table_of({"what": what, "a": a, "b": b, "n": list(counts.values())}, schema)
 
 
-def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:
+def train(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Log potentials of (shape, state) and of (sort of link, state, state), from what the format rules label.
 
-    Each factor is fitted on its own from counts over about ``documents`` texts, chosen by a hash of the id. The
-    counts have a fixed number of cells, whatever the input.
+    Each factor is fitted on its own from counts over all texts. The counts have a fixed number of cells, whatever
+    the input.
     """
-    rows = bounded_sample(docs.select("doc_id", F.col("text").cast("string")), documents, docs.count()).select("text")
-    found = (rows.mapInArrow(_count, "what int, a int, b int, n long").groupBy("what", "a", "b")
+    found = (docs.select(F.col("text").cast("string")).mapInArrow(_count, "what int, a int, b int, n long").groupBy("what", "a", "b")
              .agg(F.sum("n").alias("n")).collect())
     shapes, links = np.full((SHAPES, STATES), 0.02), np.full((3, STATES, STATES), 0.5)
     shapes[:, 0] = 0.5

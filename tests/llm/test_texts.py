@@ -45,6 +45,14 @@ def test_the_field_adds_look_alikes_and_keeps_ordinary_numbers(spark):
     assert masked.collect() == [(1, "to <EMAIL> now", 3)]
 
 
+def test_the_field_learns_from_every_document(spark):
+    rows = spark.range(60_000).selectExpr("id as doc_id", "if(id % 1000 = 7, 'write to a.b@c.example', 'page 12') as text")
+    shapes, _ = pii.train(rows)
+    for token, state, other, count in (("12", 0, 1, 59_940), ("a.b@c.example", 1, 2, 60)):
+        odds = np.exp(shapes[pii.shape_of(token), state] - shapes[pii.shape_of(token), other])
+        assert round(odds * 0.02 - (0.02 if state else 0.5)) == count
+
+
 def test_measurements_match_a_plain_count(docs, texts):
     def count(text):
         words = re.findall(r"[^ \t-\r]+", text or "")
