@@ -23,11 +23,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay, as none is the smallest."""
-    groups = simhash.simhash_components(docs)
-    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id is null")))
+    """One row of each group of near duplicates: the one with the smallest id, null ids last, then the smallest text hash.
+
+    Groups follow from the texts alone, so rows that share an id but not a text are judged each on its own, and several
+    of them can stay. Of rows with the same id and text one stays.
+    """
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    groups = (simhash.simhash_components(hashed.select(F.col("text_hash").alias("doc_id"), "text"))
+              .groupBy(F.col("doc_id").alias("text_hash")).agg(F.min("component_id").alias("component")))
+    first = hashed.groupBy("text_hash").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id")).alias("row"))
+    chosen = (first.join(groups, "text_hash").groupBy("component")
+              .agg(F.min(F.struct("row", "text_hash")).alias("least"))
+              .select(F.col("least.row.doc_id").alias("chosen_id"), F.col("least.text_hash").alias("chosen_hash")))
+    same = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_hash") == F.col("chosen_hash"))
+    return hashed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

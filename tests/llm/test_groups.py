@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from carteira.llm import graph, packing, sharding, simhash
 
+from .conftest import prose
+
 
 def _roots(prints, radius=2):
     root = {p: p for p in prints}
@@ -63,6 +66,14 @@ def test_links_connect_what_is_near(spark, limit):
     assert {frozenset(g) for g in groups.values()} == {frozenset(g) for g in joined.values()}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    texts = {name: prose(seed, 80) for seed, name in enumerate("abcde", 700)}
+    rows = [(1, "a"), (1, "b"), (2, "b"), (3, "a"), (4, "c"), (4, "c"), (None, "c"), (None, "d"), (None, "d"), (None, "e")]
+    made = spark.createDataFrame([(i, texts[t], t) for i, t in rows], "doc_id long, text string, lang string").repartition(4)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, made, "").select("doc_id", "lang").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, "a"), (1, "b"), (4, "c"), (None, "d"), (None, "e")])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = dict(graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
