@@ -2,8 +2,9 @@
 
 Prefix hashes give the hash of any stretch in constant time, so a binary search finds how far two suffixes agree and
 comparing them takes logarithmic time. Only suffixes that can matter are sorted: each 100-byte window is filed under
-the rarest-looking short string in it, and only strings that several documents share are looked at. Every agreement
-by hash is checked against the bytes.
+the rarest-looking short string in it, and only strings that several documents share are looked at. Agreements found
+by sorting are checked against the bytes; runs that are equal as a whole, and windows of very common short strings, are
+matched by a 64-bit hash alone.
 """
 
 from __future__ import annotations
