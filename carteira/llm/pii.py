@@ -65,7 +65,8 @@ def find_by_format(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     failed = []
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            good = all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))
+            parts = [p.lstrip("0") for p in m[0].split(".")]
+            good = all(len(p) < 3 or len(p) == 3 and p <= "255" for p in parts)
             found.append(("ip", *m.span())) if good else failed.append(m.span())
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 12:
