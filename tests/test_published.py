@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -16,8 +17,11 @@ from .conftest import data_dir, same_rows
 
 @pytest.fixture
 def raw_copy(tmp_path):
+    """Contents alone are copied: the sample files may be read-only."""
     folder = tmp_path / "raw"
-    shutil.copytree(data_dir("sf0.001"), folder)
+    folder.mkdir()
+    for name in os.listdir(data_dir("sf0.001")):
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), name), folder / name)
     return folder
 
 
