@@ -27,8 +27,8 @@ from carteira.llm.packing import byte_level_tokens, encoder, vocabulary
 #: Vectors that one task of the tree adds up.
 FAN_IN = 8
 #: Tokens that are aligned together, besides those of the last document among them.
-TOKENS_AT_ONCE = 1 << 20
-_TOKENS = pa.schema([("doc_id", pa.int64()), ("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))])
+TOKENS_AT_ONCE = 1 << 18
+_TOKENS = pa.schema([("doc_id", pa.int64()), ("a", pa.binary()), ("b", pa.binary())])
 _PAIRS = pa.schema([("pair", pa.int64())])
 _VECTOR = pa.schema([("node", pa.int32()), ("counts", pa.binary())])
 _LINKED = pa.schema([("doc_id", pa.int64()), *[(name, pa.int64()) for name in (
@@ -36,12 +36,16 @@ _LINKED = pa.schema([("doc_id", pa.int64()), *[(name, pa.int64()) for name in (
 
 
 class Vocabularies(NamedTuple):
-    """A byte-level ``tokenizers`` definition (A), a ``sentencepiece`` model (B) and the bytes of all their tokens."""
+    """A byte-level ``tokenizers`` definition (A), a ``sentencepiece`` model (B) and the bytes of all their tokens.
+
+    Ids are stored as whole numbers of type ``dtype``.
+    """
 
     definition: str
     model: bytes
     tokens_a: list[bytes]
     tokens_b: list[bytes]
+    dtype: str
 
 
 class PerfectHash:
@@ -97,7 +101,8 @@ def open_vocabularies(definition: str, model: bytes) -> Vocabularies:
     pieces = SentencePieceProcessor(model_proto=model)
     spelt = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
     return Vocabularies(definition, model, [known.get(i, b"") for i in range(max(known) + 1)], [
-        bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(spelt)])
+        bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(spelt)],
+        "<u2" if max(max(known), len(spelt)) < 1 << 16 else "<u4")
 
 
 def _tokenise(shared):
@@ -107,26 +112,23 @@ def _tokenise(shared):
         for batch in batches:
             for low, high, data, at in text_blocks(batch.column(1)):
                 raw, found = data.tobytes(), ([], [])
-                texts = [raw[a:b] for a, b in zip(at.tolist(), at[1:].tolist())]
-                strings = [t.decode("utf-8", "replace") for t in texts]
-                for text, string, b in zip(texts, strings, pieces.encode(strings, num_threads=1)):
-                    a, whole = encode_a(" " + string).tolist(), b" " + text
-                    good = text and all(b"".join([names[i] for i in ids]) == whole
-                                        for names, ids in ((both.tokens_a, a), (both.tokens_b, b)))
-                    found[0].append(a if good else [])
-                    found[1].append(b if good else [])
+                for first, last in zip(at.tolist(), at[1:].tolist()):
+                    text = raw[first:last].decode("utf-8", "replace")
+                    ids, whole = (encode_a(f" {text}").tolist(), pieces.encode(text, num_threads=1)), b" " + raw[first:last]
+                    good = text and all(b"".join([names[i] for i in side]) == whole
+                                        for names, side in zip((both.tokens_a, both.tokens_b), ids))
+                    for column, side in zip(found, ids):
+                        column.append(np.array(side if good else [], both.dtype).tobytes())
                 yield table_of({"doc_id": batch.column(0)[low:high], "a": found[0], "b": found[1]}, _TOKENS)
     return run
 
 
-def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about TOKENS_AT_ONCE tokens."""
-    ends = np.cumsum(np.append(0, batch.column("a").value_lengths().to_numpy().astype(np.int64)))
-    first = 0
-    while first < len(batch):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + TOKENS_AT_ONCE, "right")) - 1)
-        yield batch.slice(first, last - first)
-        first = last
+def _runs(batch: pa.RecordBatch, dtype: str) -> Iterator[tuple[int, int, tuple[np.ndarray, np.ndarray], list[np.ndarray]]]:
+    """First row, last row + 1, and the ids of A and B with each row's first place in them, about TOKENS_AT_ONCE at a time."""
+    width = np.dtype(dtype).itemsize
+    for low, high, a, at_a in text_blocks(batch.column("a"), TOKENS_AT_ONCE * width):
+        _, _, b, at_b = next(text_blocks(batch.column("b")[low:high], 1 << 62))
+        yield low, high, tuple(x.view(dtype).astype(np.int64) for x in (a, b)), [at_a // width, at_b // width]
 
 
 def align(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,30 +142,30 @@ def align(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray)
     return met, at[met]
 
 
-def _linked(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]):
-    a, b = (batch.column(name).flatten().to_numpy().astype(np.int64) for name in ("a", "b"))
-    met = align(a, b, *sizes)
-    return a, b, *met, a[met[0]] << 32 | b[met[1]]
+def _pairs(a: np.ndarray, b: np.ndarray, sizes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The ids of tokens that end together, both in one number."""
+    met_a, met_b = align(a, b, *sizes)
+    return a[met_a] << 32 | b[met_b]
 
 
-def _distinct_pairs(shared):
+def _distinct_pairs(shared, dtype: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.int64)
         for batch in batches:
-            for part in _runs(batch):
-                known = np.union1d(known, _linked(part, shared.value)[-1])
+            for _, _, ids, _ in _runs(batch, dtype):
+                known = np.union1d(known, _pairs(*ids, shared.value))
         yield table_of({"pair": known}, _PAIRS)
     return run
 
 
-def _count_pairs(shared):
+def _count_pairs(shared, dtype: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, places = shared.value
         counts, node = np.zeros(len(places.keys), np.int64), None
         for batch in batches:
-            for part in _runs(batch):
-                node = part.column("node")[0].as_py()
-                counts += np.bincount(places(_linked(part, sizes)[-1]), minlength=len(counts))
+            for low, _, ids, _ in _runs(batch, dtype):
+                node = batch.column("node")[low].as_py()
+                counts += np.bincount(places(_pairs(*ids, sizes)), minlength=len(counts))
         if node is not None:
             yield table_of({"node": [node], "counts": [counts.tobytes()]}, _VECTOR)
     return run
@@ -195,20 +197,19 @@ def _spell_groups(a: np.ndarray, b: np.ndarray, met_a: np.ndarray, met_b: np.nda
     return spelt
 
 
-def _look_up(shared):
+def _look_up(shared, dtype: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, places, counts, best = shared.value
         names = [np.array([[f"{i}{sign}" for i in range(len(s))] for sign in ("," + end)], object)
                  for s, end in zip(sizes, "|;")]
         for batch in batches:
-            for part in _runs(batch):
-                a, b, met_a, met_b, pairs = _linked(part, sizes)
-                ends_a, ends_b = (np.cumsum(np.append(0, part.column(c).value_lengths().to_numpy())) for c in ("a", "b"))
+            for low, high, (a, b), (ends_a, ends_b) in _runs(batch, dtype):
+                met_a, met_b = align(a, b, *sizes)
                 links = np.searchsorted(met_a, ends_a)
-                place = places(pairs)
+                place = places(a[met_a] << 32 | b[met_b])
                 total = lambda values: np.diff(np.append(0, np.cumsum(values))[links])
                 spelt, ends = _spell_groups(a, b, met_a, met_b, names).tolist(), (ends_a + ends_b).tolist()
-                yield table_of({"doc_id": part.column("doc_id"), "n_a": np.diff(ends_a), "n_b": np.diff(ends_b),
+                yield table_of({"doc_id": batch.column("doc_id")[low:high], "n_a": np.diff(ends_a), "n_b": np.diff(ends_b),
                                 "n_groups": np.diff(links), "n_links": np.diff(links), "n_best": total(best[place]),
                                 "count_sum": total(counts[place]),
                                 "groups": ["".join(spelt[x:y])[:-1] for x, y in zip(ends, ends[1:])]}, _LINKED)
@@ -227,17 +228,17 @@ def align_tokens(docs: DataFrame, both: Vocabularies) -> DataFrame:
     """
     context = docs.sparkSession.sparkContext
     tokens = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                    .mapInArrow(_tokenise(context.broadcast(both)), "doc_id long, a array<int>, b array<int>"))
+                    .mapInArrow(_tokenise(context.broadcast(both)), "doc_id long, a binary, b binary"))
     sizes = tuple(np.array([len(t) for t in names]) for names in (both.tokens_a, both.tokens_b))
-    pairs = tokens.mapInArrow(_distinct_pairs(context.broadcast(sizes)), "pair long").distinct().toArrow()
+    pairs = tokens.mapInArrow(_distinct_pairs(context.broadcast(sizes), both.dtype), "pair long").distinct().toArrow()
     places = PerfectHash(np.sort(pairs["pair"].to_numpy()))
     counted = tokens.withColumn("node", F.spark_partition_id()).mapInArrow(
-        _count_pairs(context.broadcast((sizes, places))), "node int, counts binary")
+        _count_pairs(context.broadcast((sizes, places)), both.dtype), "node int, counts binary")
     counts = tree_sum(counted, tokens.rdd.getNumPartitions(), len(places.keys))
     most = np.zeros(len(both.tokens_b), np.int64)
     np.maximum.at(most, places.keys & 0xFFFFFFFF, counts)
     shared = context.broadcast((sizes, places, counts, counts == most[places.keys & 0xFFFFFFFF]))
-    return tokens.mapInArrow(_look_up(shared), "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
+    return tokens.mapInArrow(_look_up(shared, both.dtype), "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
                                                "n_best long, count_sum long, groups string")
 
 

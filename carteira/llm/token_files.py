@@ -8,7 +8,9 @@ stretch of ids begins; all its stretches are decoded side by side.
 from __future__ import annotations
 
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +29,25 @@ BLOCK_IDS = 1 << 18
 #: Ids from one noted bit to the next.
 STRETCH = 128
 #: Encoded words that a task remembers.
-WORDS_KNOWN = 1_000_000
-_IDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
+WORDS_KNOWN = 400_000
+_IDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 _COUNTS = pa.schema([("id", pa.int32()), ("n", pa.int64())])
 _BLOCKS = pa.schema([("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
                      ("offsets", pa.list_(pa.int64())), ("bits", pa.binary())])
-_DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
-def word_encoder(definition: str, known: int = WORDS_KNOWN) -> Callable[[list[bytes]], list[bytes]]:
-    """Token ids (32-bit, little-endian) of UTF-8 texts under a ``tokenizers`` JSON definition.
+@lru_cache(2)
+def word_encoder(definition: str, known: int = WORDS_KNOWN, dtype: str = "<u4") -> Callable[[list[bytes]], list[bytes]]:
+    """Token ids (as bytes of ``dtype``) of UTF-8 texts under a ``tokenizers`` JSON definition.
 
     Where the vocabulary drops white space, the ids of a text are those of its words in a row, and each word is
-    encoded once. Other vocabularies get whole texts.
+    encoded once. Other vocabularies get whole texts. The tasks of a Python worker share the words known.
     """
     tokenizer = Tokenizer.from_str(definition)
 
     def fresh(texts: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        found = [tokenizer.encode(t.decode("utf-8", "replace"), add_special_tokens=False).ids for t in texts]
+        return [array(np.dtype(dtype).char, ids).tobytes() for ids in found]
 
     whole, first, second = fresh([b" it's  one\n", b"it's", b"one"])
     if whole != first + second:
@@ -62,30 +64,32 @@ def word_encoder(definition: str, known: int = WORDS_KNOWN) -> Callable[[list[by
     return encode
 
 
-def _tokenise(definition, end: int):
+def _tokenise(definition, end: int, dtype: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(definition.value)
-        start, last = 0, np.array([end], "<u4").tobytes()
+        encode = word_encoder(definition.value, dtype=dtype)
+        start, last = 0, np.array([end], dtype).tobytes()
         for batch in batches:
             for low, high, data, at in text_blocks(batch.column(1)):
                 raw = data.tobytes()
                 parts = [e + last for e in encode([raw[a:b] for a, b in zip(at.tolist(), at[1:].tolist())])]
-                ends = np.cumsum([0] + [len(p) // 4 for p in parts])
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+                ends = np.cumsum([0] + [len(p) // len(last) for p in parts])
                 yield table_of({"doc_id": batch.column(0)[low:high], "start": start + ends[:-1],
-                                "n_tokens": np.diff(ends), "ids": ids}, _IDS)
+                                "n_tokens": np.diff(ends), "ids": parts}, _IDS)
                 start += int(ends[-1])
     return run
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        part = np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(total))
-        part[:len(total)] += total
-        total = part
-    seen = np.flatnonzero(total)
-    yield table_of({"id": seen, "n": total[seen]}, _COUNTS)
+def _count_ids(dtype: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for _, _, data, _ in text_blocks(batch.column(0)):
+                part = np.bincount(data.view(dtype), minlength=len(total))
+                part[:len(total)] += total
+                total = part
+        seen = np.flatnonzero(total)
+        yield table_of({"id": seen, "n": total[seen]}, _COUNTS)
+    return run
 
 
 def code_lengths(counts: np.ndarray, limit: int = LONGEST_CODE) -> np.ndarray:
@@ -154,23 +158,20 @@ class Codebook:
         return ids.T.ravel()[:size]
 
 
-def _encode(shared):
+def _encode(shared, dtype: str):
+    width = np.dtype(dtype).itemsize
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = shared.value
         for batch in batches:
-            doc_id, start, lists = batch.columns
-            sizes = lists.value_lengths().to_numpy()
-            ids, ends = lists.flatten().to_numpy(), np.cumsum(np.append(0, sizes))
-            first = 0
-            while first < len(batch):
-                last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_IDS, "right")) - 1)
+            for low, high, data, at in text_blocks(batch.column(2), BLOCK_IDS * width):
+                doc_id, start, ends = batch.column(0)[low:high], batch.column(1)[low:high].to_numpy(), at // width
                 # Rows of another file may follow in the same batch; a block holds one run of the order.
-                follows = np.diff(start.to_numpy()[first:last]) == sizes[first:last - 1]
-                last = first + 1 + int(np.argmin(np.append(follows, False)))
-                words, offsets = book.encode(ids[ends[first]:ends[last]])
-                yield table_of({"start": [start[first].as_py()], "doc_ids": [doc_id[first:last].to_pylist()],
-                                "sizes": [sizes[first:last]], "offsets": [offsets], "bits": [words.tobytes()]}, _BLOCKS)
-                first = last
+                cuts = np.flatnonzero(np.diff(start) != np.diff(ends)[:-1]) + 1
+                for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), high - low]):
+                    words, offsets = book.encode(data.view(dtype)[ends[a]:ends[b]])
+                    yield table_of({"start": [start[a]], "doc_ids": [doc_id[a:b].to_pylist()],
+                                    "sizes": [np.diff(ends[a:b + 1])], "offsets": [offsets], "bits": [words.tobytes()]}, _BLOCKS)
     return run
 
 
@@ -182,7 +183,7 @@ def _decode(shared):
                 ends = np.cumsum(np.append(0, sizes.values.to_numpy()))
                 raw = book.decode(np.frombuffer(bits.as_py(), ">u4"), offsets.values.to_numpy(), int(ends[-1])).tobytes()
                 yield table_of({"doc_id": doc_ids.values, "start": start.as_py() + ends[:-1], "n_tokens": np.diff(ends),
-                                "ids": [raw[4 * a:4 * b] for a, b in zip(ends.tolist(), ends[1:].tolist())]}, _DOCUMENTS)
+                                "ids": [raw[4 * a:4 * b] for a, b in zip(ends.tolist(), ends[1:].tolist())]}, _IDS)
     return run
 
 
@@ -194,14 +195,14 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end: int =
     come in an open order; an empty table gives files without rows. A text of any length is one document in one block.
     """
     context = docs.sparkSession.sparkContext
-    text = F.col("text").cast("string")
-    ids = stored(docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    dtype = "<u2" if max(end, Tokenizer.from_str(definition).get_vocab_size()) <= 1 << 16 else "<u4"
+    ids = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                  .repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
-                 .mapInArrow(_tokenise(context.broadcast(definition), end),
-                             "doc_id long, start long, n_tokens long, ids array<int>")
+                 .mapInArrow(_tokenise(context.broadcast(definition), end, dtype),
+                             "doc_id long, start long, n_tokens long, ids binary")
                  .withColumn("part", F.spark_partition_id()))
     # One row for each id of the vocabulary, and one for each part.
-    counts = ids.select("ids").mapInArrow(_count_ids, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = ids.select("ids").mapInArrow(_count_ids(dtype), "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     sizes = dict(ids.groupBy("part").agg(F.sum("n_tokens")).collect())
     before, total = {}, 0
     for part in sorted(sizes):
@@ -212,7 +213,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end: int =
     book = context.broadcast(Codebook(counts["id"].to_numpy(np.int64), lengths))
     offset = docs.sparkSession.createDataFrame(list(before.items()), "part int, before long")
     (ids.join(F.broadcast(offset), "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "ids")
-     .mapInArrow(_encode(book), "start long, doc_ids array<long>, sizes array<long>, offsets array<long>, bits binary")
+     .mapInArrow(_encode(book, dtype), "start long, doc_ids array<long>, sizes array<long>, offsets array<long>, bits binary")
      .repartitionByRange("start").sortWithinPartitions("start").write.parquet(f"{folder}/blocks"))
 
 
