@@ -7,19 +7,22 @@ stretch of ids begins; all its stretches are decoded side by side.
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carteira.llm.common import read_documents, stored, table_of, text_blocks
-from carteira.llm.packing import vocabulary
+from carteira.llm.packing import byte_level_tokens, vocabulary
 from carteira.sources.storage import shared_location
 
 END = 2
@@ -30,12 +33,52 @@ BLOCK_IDS = 1 << 18
 STRETCH = 128
 #: Encoded words that a task remembers.
 WORDS_KNOWN = 400_000
+#: Words of Latin letters, digits and signs that folding case or composing accents never joins or splits. Names of
+#: special tokens have a bar in them, so words with a bar are left out.
+PLAIN = re.compile("[!-{}~¡-įı-ɏ]+")
 _IDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 _COUNTS = pa.schema([("id", pa.int32()), ("n", pa.int64())])
 _BLOCKS = pa.schema([("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
                      ("offsets", pa.list_(pa.int64())), ("bits", pa.binary())])
 
 
+def fast_words(definition: str, dtype: str = "<u4") -> Callable[[list[str]], list[bytes]] | None:
+    """Ids (as bytes of ``dtype``) of plain words under a BPE vocabulary with word ends, by ``tiktoken``; None for other vocabularies.
+
+    A zero byte stands for the end of a word and is joined to the byte before it first. As ids follow their merges, the
+    outcome is that of ``tokenizers``, several times faster.
+    """
+    parts = json.loads(definition)
+    model, suffix = parts["model"], parts["model"].get("end_of_word_suffix")
+    split = ((parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0].get("pattern", {}).get("Regex")
+    folded = [n["type"] for n in (parts.get("normalizer") or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+    if not (model.get("type") == "BPE" and suffix and split and folded):
+        return None
+    merged = [("".join(m) if isinstance(m, list) else m.replace(" ", "", 1)) for m in model["merges"]]
+    if any(model["vocab"][a] >= model["vocab"][b] for a, b in zip(merged, merged[1:])):
+        return None
+    added = {t["content"] for t in parts.get("added_tokens", [])}
+    bare = {t: t.removesuffix(suffix) for t in model["vocab"] if t not in added}
+    spelt = byte_level_tokens({b: i for i, b in enumerate(dict.fromkeys(bare.values()))})
+    bytes_of = dict(zip(dict.fromkeys(bare.values()), spelt.values()))
+    bytes_of = {t: bytes_of[b] + b"\0" * (t != b) for t, b in bare.items()}
+    single = [bytes([b]) for b in range(256)]
+    order = [*single, *(b + b"\0" for b in single[1:]), *(bytes_of[t] for t in merged)]
+    fast = tiktoken.Encoding("words", pat_str="[^\\x00]+\\x00", mergeable_ranks={t: i for i, t in enumerate(order)},
+                             special_tokens={})
+    known = {t: model["vocab"][name] for name, t in bytes_of.items()}
+    ids, closes = np.array([known.get(t, 0) for t in order], dtype), np.array([t.endswith(b"\0") for t in order])
+    pattern = regex.compile(split)
+
+    def encode(words: list[str]) -> list[bytes]:
+        pieces = [pattern.findall(w.lower()) for w in words]
+        tokens = np.array(fast.encode_ordinary("".join([f"{p}\0" for part in pieces for p in part])), np.int64)
+        ends = np.append(0, np.flatnonzero(closes[tokens]) + 1)[np.cumsum([0, *map(len, pieces)])]
+        raw, ends = ids[tokens].tobytes(), (ends * ids.itemsize).tolist()
+        return [raw[a:b] for a, b in zip(ends, ends[1:])]
+    return encode
+
+
 @lru_cache(2)
 def word_encoder(definition: str, known: int = WORDS_KNOWN, dtype: str = "<u4") -> Callable[[list[bytes]], list[bytes]]:
     """Token ids (as bytes of ``dtype``) of UTF-8 texts under a ``tokenizers`` JSON definition.
@@ -43,11 +86,13 @@ def word_encoder(definition: str, known: int = WORDS_KNOWN, dtype: str = "<u4")
     Where the vocabulary drops white space, the ids of a text are those of its words in a row, and each word is
     encoded once. Other vocabularies get whole texts. The tasks of a Python worker share the words known.
     """
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, fast = Tokenizer.from_str(definition), fast_words(definition, dtype)
+
+    def exact(text: str) -> bytes:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype).tobytes()
 
     def fresh(texts: list[bytes]) -> list[bytes]:
-        found = [tokenizer.encode(t.decode("utf-8", "replace"), add_special_tokens=False).ids for t in texts]
-        return [array(np.dtype(dtype).char, ids).tobytes() for ids in found]
+        return [exact(t.decode("utf-8", "replace")) for t in texts]
 
     whole, first, second = fresh([b" it's  one\n", b"it's", b"one"])
     if whole != first + second:
@@ -55,12 +100,17 @@ def word_encoder(definition: str, known: int = WORDS_KNOWN, dtype: str = "<u4")
     ids: dict[bytes, bytes] = {}
 
     def encode(texts: list[bytes]) -> list[bytes]:
-        words = [t.split() for t in texts]
         if len(ids) > known:
             ids.clear()
-        new = list({w for part in words for w in part if w not in ids})
-        ids.update(zip(new, fresh(new)))
-        return [b"".join([ids[w] for w in part]) for part in words]
+        words = [t.split() for t in texts]
+        found = [[*map(ids.get, part)] for part in words]
+        new = {w: w.decode("utf-8", "replace") for part, seen in zip(words, found) if None in seen
+               for w, i in zip(part, seen) if i is None}
+        plain = {w: t for w, t in new.items() if fast and PLAIN.fullmatch(t)}
+        if plain:
+            ids.update(zip(plain, fast(list(plain.values()))))
+        ids.update({w: exact(t) for w, t in new.items() if w not in plain})
+        return [b"".join(map(ids.get, part) if None in seen else seen) for part, seen in zip(words, found)]
     return encode
 
 
