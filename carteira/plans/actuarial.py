@@ -17,6 +17,7 @@ from carteira.functions import domain as D
 from carteira.operators.aggregates import attach_totals, histogram_quantile
 from carteira.operators.ordering import exact_quantiles, number_rows
 from carteira.plans import periods
+from carteira.plans.facts import coverage_months
 
 SUM_MONEY = "decimal(28,2)"
 ALERT, CRITICAL = 70.0, 100.0
@@ -150,7 +151,8 @@ def claim_allocation(model: Mapping[str, DataFrame], ref_date: str, months: int
 
     ORFAO: no contract; ALOCADO: a covered month inside the window; APOS /
     ANTES: after the coverage's last month / before its first; BORDA: a
-    covered month outside the window, or unknown coverage dates. The class
+    covered month outside the window, a month between two coverages of one
+    contract id, or unknown coverage dates. The class
     depends only on (contract, event month), so claims are summed to that
     grain before they meet the contracts.
     """
@@ -163,14 +165,15 @@ def claim_allocation(model: Mapping[str, DataFrame], ref_date: str, months: int
     cover = (model["silver_contratos"].groupBy("contrato_id")
              .agg(F.min("vigencia_inicio").alias("inicio"), F.max("vigencia_fim").alias("fim"),
                   F.count(F.lit(1)).alias("__rows")))
-    df = per.join(cover, "contrato_id", "left")
+    covered = coverage_months(model["silver_contratos"]).select("contrato_id", "mes", F.lit(True).alias("coberto")).distinct()
+    df = per.join(cover, "contrato_id", "left").join(covered, ["contrato_id", "mes"], "left")
     labels = periods.trailing_month_labels(ref_date, months)
     em = F.col("mes")
     sm, endm = F.trunc("inicio", "MM"), F.trunc("fim", "MM")
     in_window = D.month_label("mes").isin(*labels)
     classe = (F.when(F.col("contrato_id").isNull() | F.col("__rows").isNull(), F.lit("ORFAO"))
               .when(F.col("inicio").isNull() | F.col("fim").isNull(), F.lit("BORDA"))
-              .when((em >= sm) & (em <= endm) & in_window, F.lit("ALOCADO"))
+              .when(F.col("coberto") & in_window, F.lit("ALOCADO"))
               .when(em > endm, F.lit("APOS"))
               .when(em < sm, F.lit("ANTES"))
               .otherwise(F.lit("BORDA")))

@@ -13,14 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carteira import DEFAULT_REF_DATE as REF
-from carteira.plans import (actuarial, adhoc, commercial, concentration, exposure, mart, pricing, quality, records,
-                            segmentation, utilization, warehouse)
+from carteira.plans import (actuarial, adhoc, commercial, concentration, exposure, mart, migration, pricing, quality,
+                            records, risk, segmentation, utilization, warehouse)
 from carteira.plans.warehouse import session_location, warehouse_for
 from carteira.sources import raw, storage
 from carteira.sources.raw import ENTITIES
 from carteira.streaming import claims as stream
 
 QUARTER = ("2025-04-01", "2025-06-30")
+RISK_CUTOFF = "2024-06-30"
+YEARS = ((20230701, 20240630), (20240701, 20250630))
 CLAIM_FILES = "utilizacao*.parquet"  # raw claim files in the extract folder
 
 
@@ -484,6 +486,22 @@ def insurer_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return segmentation.insurer_profile(member_features(spark, raw_dir), claims_wide(spark, raw_dir))
 
 
+def cohort_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each member's cost cohort in two years in a row; the counts per pair of cohorts are written as a table."""
+    wh = _wh(spark, raw_dir)
+    moved = wh.derived("cohort_migration", lambda: migration.cohort_migration(
+        *[migration.period_cohorts(wh, *year, wh.derived) for year in YEARS]))
+    wh.derived("cohort_migration_pairs", lambda: migration.migration_pairs(moved))
+    return moved
+
+
+def high_cost_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chance of each member to be among the costliest five percent of the coming year, beside the outcome."""
+    wh = _wh(spark, raw_dir)
+    return wh.derived("high_cost_risk", lambda: risk.high_cost_risk_model(
+        wh["silver_beneficiarios"], wh["silver_utilizacao"], RISK_CUTOFF))
+
+
 # Quality ------------------------------------------------------------------
 def data_quality_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Counts of data defects: orphans, missing premium or sex, duplicate keys, bad coverage."""

@@ -9,9 +9,9 @@ may see a partial table.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +28,15 @@ def shared_location(spark: SparkSession) -> str:
 
 
 def files_state(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the names, sizes and times of all files under ``paths``; their contents are not read."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
-    return ":".join(map(str, files.agg(F.count("file"), F.bit_xor("file")).first()))
+    """Digest of the names, sizes and times of all files under ``paths``, listed by the file system without a Spark job."""
+    files = []
+    for path in paths:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(place, True)
+        while found.hasNext():
+            file = found.next()
+            files.append(f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()
 
 
 def table_path(location: str, layer: str, name: str) -> str:
@@ -59,11 +64,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def published(spark: SparkSession, path: str) -> DataFrame | None:
     """The table stored at ``path`` by a completed write, or None."""
-    try:
-        spark.read.format("text").load(f"{path}/_SUCCESS")
-        return read_table(spark, path)
-    except AnalysisException:
-        return None
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return read_table(spark, path) if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done) else None
 
 
 def read_layer(spark: SparkSession, location: str, layer: str, name: str) -> DataFrame:
