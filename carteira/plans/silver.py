@@ -8,7 +8,7 @@ the only shuffle; everything else stays inside one whole-stage-codegen span.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from carteira.functions import cleansing as C
 from carteira.sources.raw import RAW_COLUMNS
@@ -104,8 +104,8 @@ def clean_claims(raw: DataFrame) -> DataFrame:
     return claims_columns(df)
 
 
-def claims_columns(df: DataFrame) -> DataFrame:
-    """The claim cleansing projection alone (shared with the streaming job)."""
+def claims_columns(df: DataFrame, *more: Column) -> DataFrame:
+    """The claim cleansing projection alone, with ``more`` columns of the raw rows beside it."""
     return df.select(
         C.as_long("evento_id").alias("evento_id"),
         C.parse_id("beneficiario_id").alias("beneficiario_id"),
@@ -113,6 +113,7 @@ def claims_columns(df: DataFrame) -> DataFrame:
         C.fold_text("tipo_evento").alias("tipo_evento"),
         C.fold_text("especialidade").alias("especialidade"),
         C.parse_money("valor_sinistro").alias("valor_sinistro"),
+        *more,
     )
 
 

@@ -68,6 +68,15 @@ def published(spark: SparkSession, path: str) -> DataFrame | None:
     return read_table(spark, path) if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done) else None
 
 
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The last subfolder by name that a completed write left in ``folder``, or None."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [str(f.getPath()) for f in files.listStatus(place)] if files.exists(place) else []
+    done = lambda path: files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+    return next(filter(done, sorted(found, reverse=True)), None)
+
+
 def read_layer(spark: SparkSession, location: str, layer: str, name: str) -> DataFrame:
     """Scan a stored table by layer and name."""
     return read_table(spark, table_path(location, layer, name))
