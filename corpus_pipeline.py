@@ -16,9 +16,15 @@ from carteira.llm.common import read_documents, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the others teach, with ``lang`` set to it; null and letterless texts go."""
+    """Documents in a language that the others teach, with ``lang`` set to it; null and letterless texts go.
+
+    Where no document names a language there is nothing to tell them by, and all texts with letters stay.
+    """
+    languages = langid.train(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select("text", F.struct("*").alias("row"))
-    found = langid.predict(whole, langid.train(docs), ["row"]).where(F.col("lang_pred") != langid.UNKNOWN)
+    found = langid.predict(whole, languages, ["row"]).where(F.col("lang_pred") != langid.UNKNOWN)
     return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
