@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carteira import DEFAULT_REF_DATE as REF
-from carteira.plans import (actuarial, adhoc, commercial, concentration, exposure, mart, migration, pricing, quality,
-                            records, risk, segmentation, utilization, warehouse)
+from carteira.plans import (actuarial, adhoc, commercial, concentration, employer_use, exposure, mart, migration,
+                            pricing, quality, records, risk, segmentation, utilization, warehouse)
 from carteira.plans.warehouse import session_location, warehouse_for
 from carteira.sources import raw, storage
 from carteira.sources.raw import ENTITIES
 from carteira.streaming import claims as stream
 
 QUARTER = ("2025-04-01", "2025-06-30")
+USE_PERIODS = [("2025-04", "2025-06"), ("2024-07", "2025-06"), ("2023-07", "2024-06")]
 RISK_CUTOFF = "2024-06-30"
 YEARS = ((20230701, 20240630), (20240701, 20250630))
 CLAIM_FILES = "utilizacao*.parquet"  # raw claim files in the extract folder
@@ -583,6 +584,14 @@ def consolidate_resent_records(spark: SparkSession, raw_dir: str) -> DataFrame:
     return records.consolidate_resent_records(_wh(spark, raw_dir), _location(spark, raw_dir, "records"))
 
 
+def employer_use_by_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Claimants and typical amounts of each employer over three periods, from stored monthly summaries."""
+    wh = _wh(spark, raw_dir)
+    merged = lambda table, key: records.merge_records(wh[f"silver_{table}"], key)
+    return employer_use.employer_use_by_period(wh.derived("employer_monthly_use", lambda: employer_use.monthly_use(
+        merged("utilizacao", "evento_id"), merged("beneficiarios", "beneficiario_id"))), USE_PERIODS)
+
+
 def report_mart_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the seven standing reports from the stored gold tables; gold is built only where none is stored."""
     location = _location(spark, raw_dir, "refresh")

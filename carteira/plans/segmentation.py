@@ -19,7 +19,6 @@ SCREENED = ("flag_coparticipacao", "tipo_beneficiario", "sexo", "acomodacao", "p
             "faixa_etaria", "operadora_nome")
 CHI_SQUARE_DIMENSIONS = ("flag_coparticipacao", "setor", "porte", "faixa_etaria", "operadora_nome")
 SURGERY = "CIRURGIA"
-NULL_MARK = "\u0001"  # sorts before any text, marks a missing price in tie-breaks
 
 # Cohort naming rules, first match wins: (minimum mean cost, minimum mean claims, name).
 COHORT_RULES = (
@@ -192,8 +191,7 @@ def insurer_profile(features: DataFrame, wide: DataFrame) -> DataFrame:
     ``kruskal_<metric>``); and the Pearson correlation of plan price with member cost
     (section ``correlacao_preco_custo``). The member's plan price is the one of its first claim."""
     df = features.where(F.col("operadora_nome").isNotNull())
-    first = F.concat_ws("|", F.format_string("%020d", F.col("evento_id")),
-                        F.coalesce(F.col("preco_vida_mes").cast("string"), F.lit(NULL_MARK)))
+    first = F.struct("evento_id", "preco_vida_mes")
     prices = (wide.where(F.col("beneficiario_id").isNotNull()).groupBy("beneficiario_id")
               .agg(F.min_by(F.col("preco_vida_mes"), first).cast("double").alias("preco")))
     df = df.join(prices, "beneficiario_id", "left")
