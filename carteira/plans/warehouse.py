@@ -7,8 +7,8 @@ read back from storage, so later queries reuse it, its lineage is cut and a
 lost executor never forces a rebuild from raw. Facts are built from the
 *published* dimensions, so their surrogate keys match the stored ones.
 
-Tables that the location already holds are opened as they are; a refresh
-rebuilds and replaces them. Without a location the tables stay lazy plans
+Tables that the location already holds are opened if they were built for the
+same reference date; a refresh rebuilds and replaces them. Without a location the tables stay lazy plans
 (useful for tests and ad hoc work); results are the same.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import time
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -65,6 +66,7 @@ class Warehouse(Mapping):
         self._lock = threading.RLock()
         self._building: dict[str, threading.Lock] = {}
         self._refreshed: set[str] = set()
+        self._about: tuple[str, str] | None = None
 
     # Mapping interface -------------------------------------------------
     def _name_lock(self, name: str) -> threading.Lock:
@@ -81,10 +83,16 @@ class Warehouse(Mapping):
             with self._lock:
                 if name in self._tables:
                     return self._tables[name]
-            path = self.location and storage.table_path(self.location, layer, name)
+            location, folder = self.location, layer
+            if location and layer != "silver":
+                date, stamp = self.about()
+                # The stored model is that of one reference date; for another one, tables are built and not stored.
+                location = location if date == self.ref_date or name in self._refreshed else None
+                folder = f"derived/{stamp}" if layer == "derived" else layer
+            path = location and storage.table_path(location, folder, name)
             known = storage.published(self.spark, path) if path and name not in self._refreshed else None
             df = known if known is not None else build()
-            if self.location and known is None:
+            if location and known is None:
                 ordered = df.sortWithinPartitions(PUBLISH_ORDER[name]) if name in PUBLISH_ORDER else df
                 count = storage.publish_table(ordered, path)
                 df = storage.read_table(self.spark, path)
@@ -132,6 +140,20 @@ class Warehouse(Mapping):
             return self.raw_tables[entity]
         return read_raw(self.spark, self.raw_dir, entity, self.raw_format)
 
+    def about(self) -> tuple[str, str]:
+        """Reference date of the stored gold tables, and a stamp that changes with every refresh."""
+        with self._lock:
+            if self._about is None:
+                newest = storage.newest_version(self.spark, f"{self.location}/about")
+                self._about = tuple(self.spark.read.parquet(newest).first()) if newest else self._note(self.ref_date)
+            return self._about
+
+    def _note(self, ref_date: str) -> tuple[str, str]:
+        stamp = f"{time.time_ns():020d}"
+        self.spark.createDataFrame([(ref_date, stamp)], "ref_date string, stamp string").coalesce(1).write.parquet(
+            f"{self.location}/about/{stamp}")
+        return ref_date, stamp
+
     # Builders ----------------------------------------------------------
     def _build(self, name: str) -> DataFrame:
         if name.startswith("silver_"):
@@ -165,7 +187,10 @@ class Warehouse(Mapping):
 
     # Refresh -----------------------------------------------------------
     def refresh(self, names: tuple[str, ...]) -> list[tuple[str, int]]:
-        """Rebuild and publish ``names`` in order; return (table_name, rows written)."""
+        """Rebuild and publish ``names`` in order; return (table_name, rows written).
+
+        Tables derived before are not used again. Refreshed gold tables set the location's reference date.
+        """
         if not self.location:
             raise ValueError("a refresh needs a storage location")
         with self._lock:
@@ -173,6 +198,11 @@ class Warehouse(Mapping):
                 self._tables.pop(n, None)
             self._refreshed.update(names)
         self.build(names)
+        date = self.ref_date if set(names) & set(GOLD_TABLES) else self.about()[0]
+        with self._lock:
+            self._about = self._note(date)
+            for n in set(self._tables) - {*SILVER_TABLES, *GOLD_TABLES}:
+                del self._tables[n]
         return [(n, self.counts[n]) for n in names]
 
 

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from carteira.operators.ordering import number_rows
-from carteira.plans.warehouse import Warehouse, warehouse_for, warehouse_refresh
+from carteira.plans.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse, warehouse_for, warehouse_refresh
 from carteira.streaming import claims as stream
 
 from .conftest import data_dir, same_rows
+from .fixtures import raw_tables
 
 
 @pytest.fixture
@@ -50,6 +51,20 @@ def test_published_tables_are_opened_without_raw_files(spark, raw_copy, tmp_path
     assert opened.counts == {}
 
 
+def test_stored_tables_serve_one_reference_date_and_one_refresh(spark, tmp_path):
+    raw, location = raw_tables(spark), str(tmp_path / "warehouse")
+    first = Warehouse(spark, "", "2025-06-30", location, raw_tables=raw)
+    first.refresh(SILVER_TABLES + GOLD_TABLES)
+    ages = lambda wh: [r[0] for r in wh["dim_beneficiario"].orderBy("beneficiario_id").select("idade").collect()]
+    assert ages(Warehouse(spark, "", "2035-06-30", location, raw_tables=raw)) == [a and a + 10 for a in ages(first)]
+    members = lambda wh: wh.derived("members", lambda: wh["dim_beneficiario"].groupBy().count()).first()[0]
+    assert members(first) == members(Warehouse(spark, "", "2025-06-30", location)) == 4
+    fewer = {**raw, "beneficiarios": raw["beneficiarios"].where("beneficiario_id < 102")}
+    again = Warehouse(spark, "", "2025-06-30", location, raw_tables=fewer)
+    again.refresh(SILVER_TABLES + GOLD_TABLES)
+    assert members(again) == members(Warehouse(spark, "", "2025-06-30", location)) == 2
+
+
 def test_streams_read_files_and_folders_of_files_alike(spark, raw_copy, tmp_path):
     source = f"{raw_copy}/utilizacao*.parquet"
     as_file = stream.claims_stream_clean(spark, source, str(tmp_path / "a"), str(tmp_path / "a-state")).collect()
