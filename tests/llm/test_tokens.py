@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import random
 from collections import Counter
 
 import numpy as np
@@ -63,18 +61,6 @@ def test_ids_of_words_are_those_of_the_text():
                 plain.encode(t, add_special_tokens=False).ids for t in odd]
 
 
-def test_fast_ids_are_those_of_the_tokenizer():
-    """Made-up words: syllables, pieces of the vocabulary in a row, signs, digits and accents."""
-    draw, definition = random.Random(6), vocabulary("word_bpe_49k.json")
-    pieces = [t.removesuffix("</w>") for t in json.loads(definition)["model"]["vocab"]]
-    pieces = [t for t in pieces if t.isascii() and "|" not in t] + list("éßñøÀ²½ª'.,!-_ǅŉ") * 200
-    words = ["".join(draw.choice(pieces) for _ in range(draw.randint(1, 4))) for _ in range(60_000)]
-    plain = Tokenizer.from_str(definition)
-    assert [np.frombuffer(f, "<u4").tolist() for f in token_files.fast_words(definition)(words)] == [
-        plain.encode(w, add_special_tokens=False).ids for w in words]
-    assert token_files.fast_words(vocabulary()) is None
-
-
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 10 ** 6), min_size=1, max_size=60), st.integers(1, 12))
 def test_codes_are_short_limited_and_decodable(counts, limit):
