@@ -33,6 +33,13 @@ def test_formats_match_plain_patterns(text):
     assert pii.find_by_format(text)[0] == sorted(expected, key=lambda s: (s[1], pii.KINDS.index(s[0])))
 
 
+def test_parts_of_an_address_may_have_any_number_of_zeros():
+    zeros = "0" * 5_000
+    kinds = lambda text: [s for s in pii.find_by_format(text)[0] if s[0] == "ip"]
+    assert kinds(f"{zeros}.1.1.1") == [("ip", 0, 5_006)] and kinds(f"{zeros}255.1.1.{zeros}") == [("ip", 0, 10_008)]
+    assert kinds(f"{zeros}256.1.1.1") == kinds("1.1.1.1000") == []
+
+
 def test_the_field_adds_look_alikes_and_keeps_ordinary_numbers(spark):
     cards = ["4539578763621486", "6011000990139424", "5555555555554444", "4111111111111111"]
     rows = [(i, f"{prose(i, 9)} {cards[i % 4]} {prose(i + 1, 5)} in {i} of 2019") for i in range(200)]
