@@ -117,3 +117,14 @@ def test_loss_ratio_by_segment(spark):
     assert got == {("CARTEIRA", "TOTAL"): (3, 2, 1, 110.0, 110.0, 90.0, 50), ("SETOR", "SAUDE"): (2, 2, 1, 110.0, 110.0, 90.0, 50),
                    ("SETOR", None): (1, 0, 0, None, None, None, 0), ("PORTE", "GRANDE"): (1, 1, 1, 150.0, 150.0, 150.0, 50),
                    ("PORTE", None): (2, 1, 0, 70.0, 70.0, 70.0, 0)}
+
+
+def test_a_month_between_two_coverages_of_one_contract_is_not_allocated(spark):
+    model = {
+        "silver_contratos": spark.sql("""SELECT 1L contrato_id, date'2024-08-10' vigencia_inicio, date'2024-10-09' vigencia_fim
+            UNION ALL SELECT 1L, date'2025-01-01', date'2025-02-01' UNION ALL SELECT 2L, NULL, date'2025-01-01'"""),
+        "fct_utilizacao": spark.createDataFrame(
+            [(20241031, 1, 1), (20241115, 1, 2), (20250228, 1, 4), (20250301, 1, 8), (20240731, 1, 16), (20250101, 2, 32),
+             (20250101, 3, 64), (20250101, None, 128)], "sk_data_evento int, contrato_id long, valor_sinistro int")}
+    found = {r["classe"]: (r["qtd"], int(r["custo"])) for r in actuarial.claim_allocation(model, "2025-06-30").collect()}
+    assert found == {"ALOCADO": (2, 1 + 4), "BORDA": (2, 2 + 32), "APOS": (1, 8), "ANTES": (1, 16), "ORFAO": (2, 64 + 128)}
