@@ -10,6 +10,7 @@ import pytest
 
 from carteira.functions.tails import chi2_sf, t_two_sided
 from carteira.operators.ordering import average_ranks, exact_quantiles, number_rows
+from carteira.operators import permutation
 from carteira.operators.permutation import permutation_tests
 from carteira.operators.stats import chi_square, kruskal_wallis, spearman
 from carteira.plans import concentration as CC
@@ -122,3 +123,23 @@ def test_permutation_results_are_repeatable(spark):
     b = permutation_tests(df.repartition(7), "k", "x", ["g"], reps=200, seed=1, block_rows=70).first()
     assert a == b
     assert math.isclose(a["estatistica"], 2.0)
+
+
+def test_labels_split_between_blocks_keep_their_margins_and_spread(monkeypatch):
+    urns = np.tile([500, 300, 0, 200], (20_000, 1))
+    for largest in (permutation.LARGEST_URN, 1):
+        monkeypatch.setattr(permutation, "LARGEST_URN", largest)
+        left = permutation.split_labels(np.random.default_rng(3), urns, 400)
+        assert (left.sum(axis=1) == 400).all() and (left >= 0).all() and (left <= urns).all()
+        assert left.mean(axis=0) == pytest.approx([200, 120, 0, 80], abs=0.4)
+        # variance of a hypergeometric count: n p (1 - p) (N - n) / (N - 1)
+        assert left[:, 0].var() == pytest.approx(400 * 0.5 * 0.5 * 600 / 999, rel=0.05)
+
+
+def test_many_small_blocks_shuffle_like_one(spark):
+    rng = np.random.default_rng(8)
+    pdf = pd.DataFrame({"k": np.arange(2000), "x": rng.exponential(10, 2000), "g": rng.choice(["a", "b", "c"], 2000)})
+    one, many = (permutation_tests(spark.createDataFrame(pdf), "k", "x", ["g"], reps=3000, seed=2, block_rows=b).first()
+                 for b in (10_000, 60))
+    assert many["estatistica"] == pytest.approx(one["estatistica"])
+    assert abs(many["p_valor"] - one["p_valor"]) <= 0.035 and many["p95"] == pytest.approx(one["p95"], rel=0.06)
