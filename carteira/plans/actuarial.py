@@ -17,7 +17,7 @@ from carteira.functions import domain as D
 from carteira.operators.aggregates import attach_totals, histogram_quantile
 from carteira.operators.ordering import exact_quantiles, number_rows
 from carteira.plans import periods
-from carteira.plans.facts import coverage_months
+from carteira.plans.facts import claims_between, coverage_months
 
 SUM_MONEY = "decimal(28,2)"
 ALERT, CRITICAL = 70.0, 100.0
@@ -137,8 +137,7 @@ def earned_vs_annualized_premium(model: Mapping[str, DataFrame], ref_date: str,
 
 def _claims_with_coverage(model: Mapping[str, DataFrame], lo_key: int, hi_key: int) -> DataFrame:
     """Window claims with their event date and the coverage of their contract (one row per contract id)."""
-    k = F.col("sk_data_evento")
-    claims = model["fct_utilizacao"].where((k >= lo_key) & (k <= hi_key))
+    claims = claims_between(model, lo_key, hi_key)
     cover = (model["silver_contratos"].groupBy("contrato_id")
              .agg(F.min("vigencia_inicio").alias("inicio"), F.max("vigencia_fim").alias("fim"),
                   F.count(F.lit(1)).alias("__rows")))
@@ -158,7 +157,7 @@ def claim_allocation(model: Mapping[str, DataFrame], ref_date: str, months: int
     """
     lo, hi = periods.trailing_window(ref_date, months)
     k = F.col("sk_data_evento")
-    claims = model["fct_utilizacao"].where((k >= periods.key(lo)) & (k <= periods.key(hi)))
+    claims = claims_between(model, periods.key(lo), periods.key(hi))
     month = F.to_date((F.floor(k / 100) * 100 + 1).cast("string"), "yyyyMMdd")
     per = (claims.groupBy("contrato_id", month.alias("mes"))
            .agg(F.count(F.lit(1)).alias("qtd"), F.sum("valor_sinistro").alias("custo")))
@@ -241,7 +240,7 @@ def loss_ratio_by_employer_month(model: Mapping[str, DataFrame], ref_date: str,
                .groupBy("sk_empresa", "ano_mes").agg(F.sum("premio_competencia").alias("p")))
     lo, hi = _event_month_bounds(ref_date, months)
     k = F.col("sk_data_evento")
-    claims = (model["fct_utilizacao"].where((k >= lo) & (k <= hi))
+    claims = (claims_between(model, lo, hi)
               .groupBy("sk_empresa", F.format_string("%04d-%02d", (k / 10000).cast("int"),
                                                      ((k / 100).cast("int") % 100)).alias("ano_mes"))
               .agg(F.sum("valor_sinistro").alias("s")))
@@ -259,8 +258,7 @@ def loss_ratio_by_employer_month(model: Mapping[str, DataFrame], ref_date: str,
 def claims_without_exposure(model: Mapping[str, DataFrame], ref_date: str, months: int = 12) -> DataFrame:
     """Employers (member's employer) with claims in the window's months but no covered month."""
     lo, hi = _event_month_bounds(ref_date, months)
-    k = F.col("sk_data_evento")
-    claims = model["fct_utilizacao"].where((k >= lo) & (k <= hi) & F.col("sk_empresa").isNotNull())
+    claims = claims_between(model, lo, hi).where(F.col("sk_empresa").isNotNull())
     exposed = (_months_in_window(model, ref_date, months).where(F.col("sk_empresa").isNotNull())
                .select("sk_empresa").distinct())
     # claims are summed per employer first, so the anti-join meets one row per employer

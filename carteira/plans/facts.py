@@ -14,12 +14,31 @@ side once:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.functions import domain as D
 
 MONEY = "decimal(18,2)"
+#: Event month (yyyyMM) of a claim, by which the claim fact is stored.
+EVENT_MONTH = "mes_evento"
+#: Columns of the facts that are stored by month.
+STORED_FACTS = {
+    "fct_utilizacao": "sk_data_evento int, sk_beneficiario bigint, sk_empresa bigint, sk_plano bigint, "
+                      f"sk_evento_saude bigint, evento_id bigint, contrato_id bigint, valor_sinistro decimal(18,2), {EVENT_MONTH} int",
+    "fct_mensal_contrato": "sk_mes_competencia int, sk_empresa bigint, sk_plano bigint, sk_corretor bigint, "
+                           "contrato_id bigint, ano_mes string, premio_competencia decimal(18,2), vidas_ativas int, "
+                           "valor_sinistros_mes decimal(18,2), qtd_eventos_mes int",
+}
+
+
+def claims_between(model: Mapping[str, DataFrame], first: int, last: int) -> DataFrame:
+    """Claim fact rows with an event date between two yyyyMMdd keys; a stored model opens the files of those months only."""
+    if hasattr(model, "claims_between"):
+        return model.claims_between(first, last)
+    return model["fct_utilizacao"].where(F.col("sk_data_evento").between(first, last))
 
 
 def _keys(dim: DataFrame, natural: str, surrogate: str) -> DataFrame:

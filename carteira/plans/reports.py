@@ -521,7 +521,7 @@ def bronze_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Land all seven raw entities as bronze text tables; returns the claims table."""
     location = _location(spark, raw_dir, "bronze")
     for entity in ENTITIES:
-        storage.publish_table(raw.bronze_ingest(spark, raw_dir, entity), storage.table_path(location, "bronze", entity))
+        storage.publish_version(raw.bronze_ingest(spark, raw_dir, entity), storage.table_path(location, "bronze", entity))
     return storage.read_layer(spark, location, "bronze", "utilizacao")
 
 
@@ -595,14 +595,9 @@ def employer_use_by_period(spark: SparkSession, raw_dir: str) -> DataFrame:
 def report_mart_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the seven standing reports from the stored gold tables; gold is built only where none is stored."""
     location = _location(spark, raw_dir, "refresh")
-
-    def stored_gold() -> dict[str, DataFrame | None]:
-        return {n: storage.published(spark, storage.table_path(location, "gold", n)) for n in warehouse.GOLD_TABLES}
-
-    gold = stored_gold()
-    if any(table is None for table in gold.values()):
+    if any(storage.newest_version(spark, storage.table_path(location, "gold", n)) is None for n in warehouse.GOLD_TABLES):
         gold_refresh(spark, raw_dir)
-        gold = stored_gold()
+    gold = warehouse.Warehouse(spark, raw_dir, REF, location=location)
     return mart.publish_reports(spark, gold, location, REF, QUARTER)
 
 

@@ -8,7 +8,9 @@ lost executor never forces a rebuild from raw. Facts are built from the
 *published* dimensions, so their surrogate keys match the stored ones.
 
 Tables that the location already holds are opened if they were built for the
-same reference date; a refresh rebuilds and replaces them. Without a location the tables stay lazy plans
+same reference date; a refresh publishes new versions of them. The snapshot is
+stored by accounting month and the claim fact by event month, so a window opens
+the files of its own months only. Without a location the tables stay lazy plans
 (useful for tests and ad hoc work); results are the same.
 """
 
@@ -21,6 +23,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carteira import DEFAULT_REF_DATE
 from carteira.plans import dimensions as dims
@@ -34,13 +37,10 @@ DIMENSION_TABLES = ("dim_data", "dim_empresa", "dim_plano", "dim_corretor", "dim
 FACT_TABLES = ("fct_contratos", "fct_utilizacao", "fct_mensal_contrato")
 GOLD_TABLES = DIMENSION_TABLES + FACT_TABLES
 
-# Facts are written sorted by their date key inside each file, so the Parquet
-# row-group statistics let date-window filters skip most of a large fact.
-PUBLISH_ORDER = {
-    "fct_contratos": "sk_data_venda",
-    "fct_utilizacao": "sk_data_evento",
-    "fct_mensal_contrato": "sk_mes_competencia",
-}
+# Contracts are few beside claims: sorted by their date key, row-group statistics let filters skip most of them.
+PUBLISH_ORDER = {"fct_contratos": "sk_data_venda"}
+# Column whose values have a folder each.
+PARTITIONS = {"fct_utilizacao": facts.EVENT_MONTH, "fct_mensal_contrato": "sk_mes_competencia"}
 
 
 class Warehouse(Mapping):
@@ -67,6 +67,8 @@ class Warehouse(Mapping):
         self._building: dict[str, threading.Lock] = {}
         self._refreshed: set[str] = set()
         self._about: tuple[str, str] | None = None
+        self._versions: dict[str, str | None] = {}
+        self._claims_by_month: DataFrame | None = None
 
     # Mapping interface -------------------------------------------------
     def _name_lock(self, name: str) -> threading.Lock:
@@ -90,21 +92,44 @@ class Warehouse(Mapping):
                 location = location if date == self.ref_date or name in self._refreshed else None
                 folder = f"derived/{stamp}" if layer == "derived" else layer
             path = location and storage.table_path(location, folder, name)
-            known = storage.published(self.spark, path) if path and name not in self._refreshed else None
-            df = known if known is not None else build()
-            if location and known is None:
+            version = storage.newest_version(self.spark, path) if path and name not in self._refreshed else None
+            df = None if version else build()
+            if location and not version:
                 ordered = df.sortWithinPartitions(PUBLISH_ORDER[name]) if name in PUBLISH_ORDER else df
-                count = storage.publish_table(ordered, path)
-                df = storage.read_table(self.spark, path)
+                version, count = storage.publish_version(ordered, path, PARTITIONS.get(name))
                 with self._lock:
                     self.counts[name] = count
+            if version:
+                df = self._open(name, version)
             with self._lock:
+                self._versions[name] = version
+                if name == "fct_utilizacao":
+                    self._claims_by_month, df = df, df.drop(facts.EVENT_MONTH)
                 self._tables[name] = df
             return df
 
+    def _open(self, name: str, version: str) -> DataFrame:
+        """Scan a stored version; columns that name folders get their type and place back."""
+        if name not in PARTITIONS:
+            return storage.read_table(self.spark, version)
+        schema = facts.STORED_FACTS[name]
+        return self.spark.read.schema(schema).parquet(version).select(*[c.split()[0] for c in schema.split(", ")])
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._resolve(name, self.layer(name), lambda: self._build(name))
 
+    def claims_between(self, first: int, last: int) -> DataFrame:
+        """Rows of the claim fact with an event date between two yyyyMMdd keys, from the files of those months."""
+        columns = self["fct_utilizacao"].columns
+        month, day = F.col(facts.EVENT_MONTH), F.col("sk_data_evento")
+        return (self._claims_by_month.where(month.between(first // 100, last // 100) & day.between(first, last))
+                .select(*columns))
+
+    def register(self, database: str, names: tuple[str, ...]) -> None:
+        """Show the stored versions of ``names`` in catalog namespace ``database``."""
+        storage.register_tables(self.spark, database, self.location,
+                                {n: (self._versions[n], self[n].columns) for n in names})
+
     def build(self, names: tuple[str, ...], workers: int = 6) -> None:
         """Build (and publish) ``names`` as concurrent Spark jobs.
 
@@ -178,7 +203,8 @@ class Warehouse(Mapping):
         if name == "fct_utilizacao":
             return facts.fact_claims(self["silver_utilizacao"], self["silver_beneficiarios"],
                                      self["silver_contratos"], self["dim_beneficiario"], self["dim_empresa"],
-                                     self["dim_plano"], self["dim_evento_saude"])
+                                     self["dim_plano"], self["dim_evento_saude"]).withColumn(
+                facts.EVENT_MONTH, F.floor(F.col("sk_data_evento") / 100).cast("int"))
         if name == "fct_mensal_contrato":
             return facts.fact_contract_month(self["silver_contratos"], self["silver_beneficiarios"],
                                              self["silver_utilizacao"], self["dim_empresa"],
@@ -242,7 +268,7 @@ def silver_refresh(spark: SparkSession, raw_dir: str, location: str, raw_format:
     """
     wh = Warehouse(spark, raw_dir, location=location, raw_format=raw_format)
     counts = wh.refresh(SILVER_TABLES)
-    storage.register_tables(spark, database, location, "silver", SILVER_TABLES)
+    wh.register(database, SILVER_TABLES)
     return storage.audit_frame(spark, counts)
 
 
@@ -254,9 +280,9 @@ def gold_refresh(spark: SparkSession, raw_dir: str, location: str, ref_date: str
     """
     wh = Warehouse(spark, raw_dir, ref_date, location=location, raw_format=raw_format)
     for name in SILVER_TABLES:  # read the published silver tables; never re-clean here
-        wh._tables[name] = storage.read_table(spark, storage.table_path(location, "silver", name))
+        wh._tables[name] = storage.read_layer(spark, location, "silver", name)
     counts = wh.refresh(GOLD_TABLES)
-    storage.register_tables(spark, database, location, "gold", GOLD_TABLES)
+    wh.register(database, GOLD_TABLES)
     return storage.audit_frame(spark, counts)
 
 
@@ -264,14 +290,14 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, location: str, ref_date
                       raw_format: str = "parquet") -> DataFrame:
     """Full rebuild: every silver table is published before any gold table is touched.
 
-    If the silver stage raises, gold is left as it was. Each table is fully
-    replaced, so a run stopped at any point and started again ends with the
+    If the silver stage raises, gold is left as it was. Each table gets a new
+    version, so readers never meet half a table, and a run stopped at any point and started again ends with the
     same tables and audit as an uninterrupted run.
     """
     wh = Warehouse(spark, raw_dir, ref_date, location=location, raw_format=raw_format)
     silver_counts = wh.refresh(SILVER_TABLES)
-    storage.register_tables(spark, SILVER_DATABASE, location, "silver", SILVER_TABLES)
+    wh.register(SILVER_DATABASE, SILVER_TABLES)
     gold_counts = wh.refresh(GOLD_TABLES)
-    storage.register_tables(spark, GOLD_DATABASE, location, "gold", GOLD_TABLES)
+    wh.register(GOLD_DATABASE, GOLD_TABLES)
     rows = [("silver", n, c) for n, c in silver_counts] + [("gold", n, c) for n, c in gold_counts]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")

@@ -1,15 +1,17 @@
 """Publishing, reading and auditing stored tables.
 
-Tables are stored as Parquet folders ``<location>/<layer>/<name>``. A publish
-fully replaces the previous version (overwrite), so a rerun after a stop
-rewrites every table from scratch and ends with the same content. The default
-catalog has no atomic replace for Parquet: readers running during a publish
-may see a partial table.
+Warehouse tables are stored as ``<location>/<layer>/<name>/<version>``. Every
+publish writes a new version, and readers open the newest one that is complete,
+so they find the old table or the new one, whole. Versions that a stopped run
+left unfinished are never opened. Earlier versions stay for readers that still
+use them, until they are removed by hand.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,15 +59,30 @@ def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return int(obs.get["rows"])
 
 
+def publish_version(df: DataFrame, table: str, partition_by: str | None = None) -> tuple[str, int]:
+    """Write ``df`` as the newest version of folder ``table``; returns the version's path and the rows written.
+
+    With ``partition_by``, each value of that column gets its own folder, whose rows are sorted by the first other column.
+    """
+    path = f"{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if not partition_by:
+        return path, publish_table(df, path)
+    order = [partition_by, *[c for c in df.columns if c != partition_by][:1]]
+    rows = publish_table(df.hint("rebalance", partition_by).sortWithinPartitions(*order), path, (partition_by,))
+    if not rows:  # an empty table has no folders, so one empty file keeps its columns
+        df.limit(0).coalesce(1).write.mode("append").parquet(path)
+    return path, rows
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stored table."""
     return spark.read.parquet(path)
 
 
-def published(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table stored at ``path`` by a completed write, or None."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return read_table(spark, path) if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done) else None
+def published(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete version of folder ``table``, or None."""
+    newest = newest_version(spark, table)
+    return read_table(spark, newest) if newest else None
 
 
 def newest_version(spark: SparkSession, folder: str) -> str | None:
@@ -78,8 +95,11 @@ def newest_version(spark: SparkSession, folder: str) -> str | None:
 
 
 def read_layer(spark: SparkSession, location: str, layer: str, name: str) -> DataFrame:
-    """Scan a stored table by layer and name."""
-    return read_table(spark, table_path(location, layer, name))
+    """Scan the newest complete version of a stored table by layer and name."""
+    table = published(spark, table_path(location, layer, name))
+    if table is None:
+        raise FileNotFoundError(f"no complete table {name} in layer {layer} of {location}")
+    return table
 
 
 def audit_frame(spark: SparkSession, counts: list[tuple[str, int]], layer: str | None = None) -> DataFrame:
@@ -107,13 +127,17 @@ def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def register_tables(spark: SparkSession, database: str, location: str, layer: str, names: tuple[str, ...]) -> None:
-    """Create catalog namespace ``database`` if absent and point one external table per name at
-    its published folder, replacing earlier definitions (the data itself is not copied or removed)."""
+def register_tables(spark: SparkSession, database: str, location: str, tables: dict[str, tuple[str, list[str]]]) -> None:
+    """Let catalog namespace ``database`` (created if absent) show ``tables``: name -> stored version and its columns.
+
+    Each name is a view of the files of one version, replaced in one step for its readers.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/catalog/{database}'")
-    for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        point_table(spark, database, name, table_path(location, layer, name))
+    views = {t.name for t in spark.catalog.listTables(database) if t.tableType == "VIEW"}
+    for name, (path, columns) in tables.items():
+        if name not in views:  # a table of this name would block the view; its files stay
+            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {', '.join(columns)} FROM parquet.`{path}`")
 
 
 def point_table(spark: SparkSession, database: str, name: str, path: str) -> None:

@@ -3,7 +3,10 @@ and date windows pushed into the scans."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from carteira.plans import actuarial, concentration, facts, utilization
 from carteira.plans.warehouse import Warehouse
@@ -17,6 +20,7 @@ def wh(spark, tmp_path_factory):
 
 
 def _plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "2000")  # filters are cut off at 100 letters otherwise
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -35,11 +39,34 @@ def test_fact_builds_have_no_single_partition_step(wh):
         assert "BatchEvalPython" not in plan
 
 
-def test_windows_reach_the_scan(wh):
-    plan = _plan(actuarial.employer_loss_ratio(wh, "2025-06-30"))
-    assert "PushedFilters: [IsNotNull(sk_mes_competencia), GreaterThan(sk_mes_competencia,20240630)" in plan
-    plan = _plan(actuarial.claims_without_exposure(wh, "2025-06-30"))
-    assert "GreaterThanOrEqual(sk_data_evento,20240701)" in plan
+def _partition_filters(df) -> str:
+    return " ".join(re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", _plan(df)))
+
+
+def test_windows_open_their_months_only(wh):
+    found = _partition_filters(actuarial.employer_loss_ratio(wh, "2025-06-30"))
+    assert re.search(r"sk_mes_competencia#\d+ > 20240630", found) and re.search(r"sk_mes_competencia#\d+ <= 20250630", found)
+    claims = actuarial.claims_without_exposure(wh, "2025-06-30")
+    assert re.search(r"mes_evento#\d+ >= 202407", _partition_filters(claims))
+    assert "GreaterThanOrEqual(sk_data_evento,20240701)" in _plan(claims)
+    months = {re.search(r"mes_evento=(\w+)", f)[1] for f in wh.claims_between(20240701, 20250630).inputFiles()}
+    assert len(months) > 12  # files of the whole table; the scan below reads those of one year
+    read = wh.claims_between(20240701, 20250630).select(F.input_file_name().alias("f")).distinct().collect()
+    assert {re.search(r"mes_evento=(\w+)", r["f"])[1] for r in read} == {
+        str(m) for m in [*range(202407, 202413), *range(202501, 202507)]}
+
+
+def test_a_join_with_the_calendar_opens_its_months_only(wh):
+    days = wh["dim_data"]
+    joined = wh["fct_mensal_contrato"].join(days.where("ano = 2024"), F.col("sk_mes_competencia") == F.col("sk_data"))
+    assert "dynamicpruning" in _partition_filters(joined)
+
+
+def test_window_of_claims_equals_a_plain_filter(wh):
+    plain = wh["fct_utilizacao"].where("sk_data_evento between 20240215 and 20250103")
+    window = wh.claims_between(20240215, 20250103)
+    assert window.columns == plain.columns and window.count() > 0
+    assert window.exceptAll(plain).isEmpty() and plain.exceptAll(window).isEmpty()
 
 
 def test_event_reports_read_the_fact_and_events_only(wh):

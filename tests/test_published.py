@@ -65,6 +65,24 @@ def test_stored_tables_serve_one_reference_date_and_one_refresh(spark, tmp_path)
     assert members(again) == members(Warehouse(spark, "", "2025-06-30", location)) == 2
 
 
+def test_readers_keep_a_whole_table_through_a_refresh(spark, tmp_path):
+    raw, location = raw_tables(spark), str(tmp_path / "warehouse")
+    names = SILVER_TABLES + GOLD_TABLES
+    Warehouse(spark, "", "2025-06-30", location, raw_tables=raw).refresh(names)
+    reader = Warehouse(spark, "", "2025-06-30", location)
+    before = {n: reader[n].count() for n in names}
+    nothing = {n: t.limit(0) for n, t in raw.items()}
+    emptied = Warehouse(spark, "", "2025-06-30", location, raw_tables=nothing)
+    emptied.refresh(names)
+    assert {n: reader[n].count() for n in names} == before and before["fct_utilizacao"] > 0
+    again = Warehouse(spark, "", "2025-06-30", location)
+    assert {n for n in names if again[n].count()} == {"dim_data"}
+    assert all(again[n].schema.simpleString() == reader[n].schema.simpleString() for n in GOLD_TABLES)
+    unfinished = tmp_path / "warehouse" / "gold" / "dim_data" / "99999999999999999999-stopped"
+    unfinished.mkdir()
+    assert Warehouse(spark, "", "2025-06-30", location)["dim_data"].count() == before["dim_data"]
+
+
 def test_streams_read_files_and_folders_of_files_alike(spark, raw_copy, tmp_path):
     source = f"{raw_copy}/utilizacao*.parquet"
     as_file = stream.claims_stream_clean(spark, source, str(tmp_path / "a"), str(tmp_path / "a-state")).collect()
