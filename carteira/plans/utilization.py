@@ -192,18 +192,16 @@ def er_admission_cascade(claims: DataFrame, members: DataFrame, days: int = 30)
 def distinct_claimants_approx(model, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct claimant members per (employer, event month), HyperLogLog++ with ``rsd``.
 
-    Claims are first reduced to distinct (employer key, month, member key)
-    triples (combined map-side, so a member or employer holding a large share
-    of the claims adds no skew); member and employer ids are resolved on that
-    smaller set, and the sketches then combine per (employer, month).
+    Three narrow columns of the claims meet the member and employer ids; each task then sketches its own
+    claims, so only sketches are shuffled to the (employer, month) groups, however large one of them is.
     """
     k = F.col("sk_data_evento")
     month = F.format_string("%04d-%02d", (k / 10000).cast("int"), (k / 100).cast("int") % 100)
-    triples = (model["fct_utilizacao"].where(F.col("sk_empresa").isNotNull() & k.isNotNull())
-               .select("sk_empresa", month.alias("ano_mes"), "sk_beneficiario").distinct())
+    claims = (model["fct_utilizacao"].where(F.col("sk_empresa").isNotNull() & k.isNotNull())
+              .select("sk_empresa", month.alias("ano_mes"), "sk_beneficiario"))
     members = model["dim_beneficiario"].select("sk_beneficiario", "beneficiario_id")
     employers = model["dim_empresa"].select("sk_empresa", "empresa_id")
-    df = triples.join(members, "sk_beneficiario", "left").join(employers, "sk_empresa")
+    df = claims.join(members, "sk_beneficiario", "left").join(employers, "sk_empresa")
     return (df.groupBy("empresa_id", "ano_mes")
             .agg(F.approx_count_distinct("beneficiario_id", rsd).cast("bigint").alias("membros")))
 

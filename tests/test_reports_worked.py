@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from carteira.plans import actuarial, adhoc, commercial, concentration, segmentation, utilization
+from carteira.plans import actuarial, adhoc, commercial, concentration, exposure, segmentation, utilization
 from carteira.plans.warehouse import GOLD_TABLES
 
 FLAGS = ("evento_id bigint, beneficiario_id bigint, valor_sinistro decimal(18,2), idade int, faixa_etaria string, "
@@ -128,3 +128,21 @@ def test_a_month_between_two_coverages_of_one_contract_is_not_allocated(spark):
              (20250101, 3, 64), (20250101, None, 128)], "sk_data_evento int, contrato_id long, valor_sinistro int")}
     found = {r["classe"]: (r["qtd"], int(r["custo"])) for r in actuarial.claim_allocation(model, "2025-06-30").collect()}
     assert found == {"ALOCADO": (2, 1 + 4), "BORDA": (2, 2 + 32), "APOS": (1, 8), "ANTES": (1, 16), "ORFAO": (2, 64 + 128)}
+
+
+def test_seasonality_compares_months_with_their_own_year(spark):
+    months = [dt.date(2024, m, 9) for m in range(7, 13)] + [dt.date(2025, m, 9) for m in range(1, 7)]
+    # two lives until December, four from January on; one claim a month, of 100 before and 300 after
+    members = [(i, dt.date(2024, 7, 1) if i < 3 else dt.date(2025, 1, 1), None) for i in (1, 2, 3, 4)]
+    claims = [(1 if d.month != 3 else 77, d, "CONSULTA", Decimal(100 if d.year == 2024 else 300)) for d in months]
+    claims += [(2, dt.date(2025, 3, 31), "CIRURGIA", None), (2, dt.date(2022, 8, 1), "EXAME DE IMAGEM", Decimal(5)),
+               (2, dt.date(2022, 6, 30), "PRONTO-SOCORRO", Decimal(5)), (2, None, "PRONTO-SOCORRO", Decimal(5))]
+    got = {(r.grupo_evento, r.mes): (r.indice_qtd, r.indice_custo) for r in exposure.claims_seasonality(
+        spark.createDataFrame(claims, "beneficiario_id long, data_evento date, tipo_evento string, valor_sinistro decimal(18,2)"),
+        spark.createDataFrame(members, "beneficiario_id long, data_adesao date, data_cancelamento date"), "2025-06-30").collect()}
+    assert len(got) == 36 and {g for g, _ in got} == {"ELETIVO", "HOSPITALAR", "DIAGNOSTICO"}
+    for month in range(1, 13):
+        # rates 1/2 and 1/4 around a mean of 3/8; cost 50 and 75 around 62.50
+        assert got["ELETIVO", month] == pytest.approx((100 * 2 / 3, 120) if month < 7 else (100 * 4 / 3, 80))
+        assert got["HOSPITALAR", month] == (pytest.approx(1200) if month == 3 else 0, None)
+        assert got["DIAGNOSTICO", month] == (None, None)  # its only year had no lives
