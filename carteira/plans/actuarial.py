@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carteira.functions import domain as D
 from carteira.operators.aggregates import attach_totals, histogram_quantile
+from carteira.operators.joins import shuffled
 from carteira.operators.ordering import exact_quantiles, number_rows
 from carteira.plans import periods
 from carteira.plans.facts import claims_between, coverage_months
@@ -124,7 +125,7 @@ def earned_vs_annualized_premium(model: Mapping[str, DataFrame], ref_date: str,
     earned = rows.agg(F.sum("premio_competencia").alias("premio_ganho"))
     exposure = per_contract.agg(F.count(F.lit(1)).alias("contratos"), F.avg("meses").alias("meses_medio"))
     median = histogram_quantile(per_contract, "meses", 0.5, name="meses_mediana")
-    annual = (model["fct_contratos"].join(per_contract.select("contrato_id"), "contrato_id", "left_semi")
+    annual = (model["fct_contratos"].join(shuffled(per_contract.select("contrato_id")), "contrato_id", "left_semi")
               .agg(F.sum("valor_anualizado").alias("premio_anualizado")))
     out = attach_totals(attach_totals(attach_totals(exposure, median), earned), annual)
     return out.select(
@@ -141,7 +142,7 @@ def _claims_with_coverage(model: Mapping[str, DataFrame], lo_key: int, hi_key: i
     cover = (model["silver_contratos"].groupBy("contrato_id")
              .agg(F.min("vigencia_inicio").alias("inicio"), F.max("vigencia_fim").alias("fim"),
                   F.count(F.lit(1)).alias("__rows")))
-    df = claims.join(cover, "contrato_id", "left")
+    df = claims.join(shuffled(cover), "contrato_id", "left")
     return df.withColumn("data_evento", F.to_date(F.col("sk_data_evento").cast("string"), "yyyyMMdd"))
 
 
@@ -165,7 +166,7 @@ def claim_allocation(model: Mapping[str, DataFrame], ref_date: str, months: int
              .agg(F.min("vigencia_inicio").alias("inicio"), F.max("vigencia_fim").alias("fim"),
                   F.count(F.lit(1)).alias("__rows")))
     covered = coverage_months(model["silver_contratos"]).select("contrato_id", "mes", F.lit(True).alias("coberto")).distinct()
-    df = per.join(cover, "contrato_id", "left").join(covered, ["contrato_id", "mes"], "left")
+    df = per.join(shuffled(cover), "contrato_id", "left").join(shuffled(covered), ["contrato_id", "mes"], "left")
     labels = periods.trailing_month_labels(ref_date, months)
     em = F.col("mes")
     sm, endm = F.trunc("inicio", "MM"), F.trunc("fim", "MM")
@@ -196,7 +197,7 @@ def employer_day_coverage(contracts: DataFrame, days: DataFrame) -> DataFrame:
                .groupBy("empresa_id", "dia").agg(F.sum("d").alias("d")))
     running = Window.partitionBy("empresa_id").orderBy("dia").rowsBetween(Window.unboundedPreceding, 0)
     counts = per_day.withColumn("em_vigor", F.sum("d").over(running))
-    return (counts.join(wanted, ["empresa_id", "dia"], "left_semi")
+    return (counts.join(shuffled(wanted), ["empresa_id", "dia"], "left_semi")
             .select("empresa_id", F.col("dia").alias("data_evento"), "em_vigor"))
 
 
@@ -209,14 +210,14 @@ def post_coverage_diagnosis(model: Mapping[str, DataFrame], ref_date: str, month
     late = df.where(F.col("fim").isNotNull() & (F.trunc("data_evento", "MM") > F.trunc("fim", "MM")))
     status = model["silver_contratos"].groupBy("contrato_id").agg(F.max("status").alias("status"))
     emp = model["dim_empresa"].select("sk_empresa", "empresa_id")
-    late = (late.join(status, "contrato_id", "left").join(emp, "sk_empresa", "left")
+    late = (late.join(shuffled(status), "contrato_id", "left").join(emp, "sk_empresa", "left")
             .withColumn("dias_atraso", F.datediff("data_evento", "fim")))
     # A late claim's own contract ended before the claim's month, so "another contract in force"
     # is any contract of the employer covering the event day. Coverage per (employer, day) comes
     # from +1 / -1 deltas summed per day and a running sum over the employer's distinct days,
     # then an equi-join: no claim x contract pairs, whatever the employer's size.
     covered = employer_day_coverage(model["silver_contratos"], late.select("empresa_id", "data_evento"))
-    late = (late.join(covered, ["empresa_id", "data_evento"], "left")
+    late = (late.join(shuffled(covered), ["empresa_id", "data_evento"], "left")
             .withColumn("coberto", F.coalesce(F.col("em_vigor") > 0, F.lit(False))))
     late = late.withColumn("status", F.coalesce("status", F.lit("SEM STATUS")))
     both = late.unionByName(late.withColumn("status", F.lit("TODOS")))

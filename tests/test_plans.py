@@ -74,3 +74,13 @@ def test_event_reports_read_the_fact_and_events_only(wh):
     for report in (utilization.cost_by_event_type, utilization.er_summary, utilization.er_by_specialty):
         scans = [line for line in _plan(report(events)).splitlines() if "FileScan" in line]
         assert scans and all("fct_utilizacao" in s or "dim_evento_saude" in s for s in scans)
+
+
+def test_large_tables_meet_by_shuffle(wh):
+    """Files of a few short columns look small to the planner even where they hold many million rows."""
+    contracts, members = wh["silver_contratos"], wh["silver_beneficiarios"]
+    for df in (actuarial.claim_allocation(wh, "2025-06-30"),
+               facts.active_lives(facts.coverage_months(contracts).select("contrato_id", "mes").distinct(), members),
+               facts.monthly_claims(wh["silver_utilizacao"], members)):
+        plan = _plan(df)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
