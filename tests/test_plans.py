@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from carteira.plans import actuarial, concentration, facts, utilization
+from carteira.plans import actuarial, concentration, facts, records, utilization
 from carteira.plans.warehouse import Warehouse
 
 from .conftest import data_dir
@@ -80,6 +80,7 @@ def test_large_tables_meet_by_shuffle(wh):
     """Files of a few short columns look small to the planner even where they hold many million rows."""
     contracts, members = wh["silver_contratos"], wh["silver_beneficiarios"]
     for df in (actuarial.claim_allocation(wh, "2025-06-30"),
+               records.relink_claims_to_contracts(wh["silver_utilizacao"], members, contracts),
                facts.active_lives(facts.coverage_months(contracts).select("contrato_id", "mes").distinct(), members),
                facts.monthly_claims(wh["silver_utilizacao"], members)):
         plan = _plan(df)
