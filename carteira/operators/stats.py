@@ -8,7 +8,7 @@ computed in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.functions.tails import chi2_pvalue, t_pvalue
@@ -52,33 +52,34 @@ def kruskal_wallis(df: DataFrame, group: str, value: str) -> DataFrame:
     return out.withColumn("p_valor", chi2_pvalue(F.col("h"), F.col("grupos") - 1))
 
 
-def chi_square(df: DataFrame, row: str, col: str) -> DataFrame:
+def chi_square(df: DataFrame, row: str, col: str, count: str | None = None) -> DataFrame:
     """Chi-square test of independence of two categorical columns (NULL pairs dropped).
 
     Sums (O - E)^2 / E over every cell, empty ones included, through the
     identity sum O^2 / E - n over observed cells. With one degree of freedom
-    Yates' correction applies, over the (at most four) cells of the 2 x 2 table.
+    Yates' correction applies. Row and column totals come from windows over the
+    cells, so no join broadcasts a table.
+    With ``count``, a row stands for as many rows as that column says.
     Returns one row (qui2, gl, p_valor).
     """
     data = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).select(
-        F.col(row).cast("string").alias("__a"), F.col(col).cast("string").alias("__b"))
-    cells = data.groupBy("__a", "__b").agg(F.count(F.lit(1)).cast("double").alias("__o"))
-    rows = cells.groupBy("__a").agg(F.sum("__o").alias("__ra"))
-    cols = cells.groupBy("__b").agg(F.sum("__o").alias("__cb"))
-    shape = cells.agg(F.sum("__o").alias("__n"), F.countDistinct("__a").alias("__R"),
-                      F.countDistinct("__b").alias("__C"))
-    # 2 x 2 tables: build all four cells so an empty one still counts
-    small = shape.where("__R = 2 and __C = 2").select("__n")
-    grid = rows.join(small, how="inner", on=F.lit(True)).drop("__n").join(cols, how="inner", on=F.lit(True))
-    grid = (grid.join(cells, ["__a", "__b"], "left")
-            .withColumn("__o", F.coalesce(F.col("__o"), F.lit(0.0))))
-    grid = attach_totals(grid, shape.select("__n"))
-    e = F.col("__ra") * F.col("__cb") / F.col("__n")
-    yates = grid.agg(F.sum(F.pow(F.greatest(F.abs(F.col("__o") - e) - 0.5, F.lit(0.0)), 2) / e).alias("__y"))
-    observed = attach_totals(cells.join(rows, "__a").join(cols, "__b"), shape.select("__n"))
-    plain = observed.agg(F.sum(F.col("__o") * F.col("__o") / e).alias("__s"))
-    out = attach_totals(attach_totals(shape, plain), yates)
+        F.col(row).cast("string").alias("__a"), F.col(col).cast("string").alias("__b"),
+        (F.col(count) if count else F.lit(1)).alias("__w"))
+    cells = data.groupBy("__a", "__b").agg(F.sum("__w").cast("double").alias("__o"))
+    in_row, in_col = Window.partitionBy("__a"), Window.partitionBy("__b")
+    cells = cells.select(
+        "__a", "__b", "__o", F.sum("__o").over(in_row).alias("__ra"), F.count("__o").over(in_row).alias("__ka"),
+        F.sum("__o").over(in_col).alias("__cb"), F.count("__o").over(in_col).alias("__kb"))
+    out = cells.agg(
+        F.sum("__o").alias("__n"), F.countDistinct("__a").alias("__R"), F.countDistinct("__b").alias("__C"),
+        F.sum(F.col("__o") * F.col("__o") / (F.col("__ra") * F.col("__cb"))).alias("__s"),
+        F.sum(1 / (F.col("__ra") * F.col("__ka"))).alias("__1_r"), F.sum(1 / (F.col("__cb") * F.col("__kb"))).alias("__1_c"),
+        F.max(F.struct("__o", "__ra", "__cb")).alias("__cell"))
+    # in a 2 x 2 table |O - E| is the same in all four cells, so one observed cell tells it
+    n = F.col("__n")
+    off = F.abs(F.col("__cell.__o") - F.col("__cell.__ra") * F.col("__cell.__cb") / n)
+    yates = F.pow(F.greatest(off - 0.5, F.lit(0.0)), 2) * n * F.col("__1_r") * F.col("__1_c")
     dof = ((F.col("__R") - 1) * (F.col("__C") - 1)).cast("int")
-    stat = F.when(dof == 1, F.col("__y")).otherwise(F.col("__s") - F.col("__n"))
+    stat = F.when(dof == 1, yates).otherwise(n * F.col("__s") - n)
     res = out.select(stat.alias("qui2"), dof.alias("gl"))
     return res.withColumn("p_valor", F.when(F.col("gl") > 0, chi2_pvalue(F.col("qui2"), F.col("gl"))))

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from carteira.operators.stats import chi_square
 from carteira.plans import actuarial, concentration, facts, records, utilization
 from carteira.plans.warehouse import Warehouse
 
@@ -85,3 +86,12 @@ def test_large_tables_meet_by_shuffle(wh):
                facts.monthly_claims(wh["silver_utilizacao"], members)):
         plan = _plan(df)
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_chi_square_joins_nothing(spark):
+    table = spark.createDataFrame([("a", "x", 10), ("a", "y", 20), ("b", "x", 30), ("b", "y", 40)], "r string, c string, n int")
+    test = chi_square(table, "r", "c", "n")
+    assert "Join" not in _plan(test)
+    assert test.first()["qui2"] == pytest.approx(0.446429, abs=1e-6)
+    empty_cell = chi_square(table.where("n > 10"), "r", "c", "n").first()  # the table 0, 20 / 30, 40
+    assert empty_cell["qui2"] == pytest.approx(11.000892857142857, rel=1e-9)
