@@ -143,3 +143,15 @@ def test_many_small_blocks_shuffle_like_one(spark):
                  for b in (10_000, 60))
     assert many["estatistica"] == pytest.approx(one["estatistica"])
     assert abs(many["p_valor"] - one["p_valor"]) <= 0.035 and many["p95"] == pytest.approx(one["p95"], rel=0.06)
+
+
+def test_few_different_values_are_dealt_out_together(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"k": range(3000), "x": rng.integers(0, 4, 3000).astype(float), "g": rng.choice(["a", "b"], 3000, p=[0.3, 0.7])})
+    df = spark.createDataFrame(pdf)
+    dealt = permutation_tests(df, "k", "x", ["g"], reps=4000, seed=1, block_rows=1000).first()
+    monkeypatch.setattr(permutation, "DRAWS_PER_SHUFFLED_ROW", 10**9)
+    shuffled = permutation_tests(df, "k", "x", ["g"], reps=4000, seed=1, block_rows=1000).first()
+    assert dealt["p95"] != shuffled["p95"]  # drawn another way
+    assert dealt["p_valor"] == pytest.approx(shuffled["p_valor"], abs=0.04)
+    assert dealt["p95"] == pytest.approx(shuffled["p95"], rel=0.08)
