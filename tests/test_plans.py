@@ -95,3 +95,8 @@ def test_chi_square_joins_nothing(spark):
     assert test.first()["qui2"] == pytest.approx(0.446429, abs=1e-6)
     empty_cell = chi_square(table.where("n > 10"), "r", "c", "n").first()  # the table 0, 20 / 30, 40
     assert empty_cell["qui2"] == pytest.approx(11.000892857142857, rel=1e-9)
+
+
+def test_wide_claims_broadcast_small_dimensions_only(wh):
+    plan = _plan(utilization.claims_wide(wh))
+    assert plan.count("BroadcastHashJoin") == 3  # employers, plans and events
