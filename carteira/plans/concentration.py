@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carteira.functions import domain as D
 from carteira.operators.aggregates import attach_totals, histogram_quantile
+from carteira.operators.joins import shuffled
 from carteira.operators.ordering import average_ranks, exact_quantiles, number_rows
 
 SUM_MONEY = "decimal(28,2)"
@@ -28,7 +29,7 @@ def claims_with_member(model: Mapping[str, DataFrame]) -> DataFrame:
     members = model["dim_beneficiario"].select("sk_beneficiario", "beneficiario_id", "sexo", "idade",
                                                "faixa_etaria", "tipo_beneficiario", "data_adesao",
                                                "data_cancelamento", "flag_ativo")
-    df = model["fct_utilizacao"].join(events, "sk_evento_saude").join(members, "sk_beneficiario", "left")
+    df = model["fct_utilizacao"].join(events, "sk_evento_saude").join(shuffled(members), "sk_beneficiario", "left")
     return df.select("evento_id", "valor_sinistro", "tipo_evento", "especialidade", "grupo_evento",
                      "flag_ps_evitavel", "beneficiario_id", "sexo", "idade", "faixa_etaria", "tipo_beneficiario",
                      "data_adesao", "data_cancelamento", "flag_ativo")
@@ -99,7 +100,7 @@ def high_cost_claim_flags(claims: DataFrame, ranked: DataFrame, pct: int = 5) ->
     totals = ranked.agg(F.count(F.lit(1)).alias("__n"))
     top = (attach_totals(ranked, totals).where(F.col("posicao") <= F.floor((F.col("__n") * pct + 99) / 100))
            .select("beneficiario_id", F.lit(HCC).alias("__g")))
-    df = claims.join(top, "beneficiario_id", "left")
+    df = claims.join(shuffled(top), "beneficiario_id", "left")
     return df.select("evento_id", "beneficiario_id", "valor_sinistro", "tipo_evento", "especialidade", "idade",
                      "faixa_etaria", "sexo", "tipo_beneficiario", "flag_ativo",
                      F.coalesce(F.col("__g"), F.lit(REST)).alias("grupo"))

@@ -100,3 +100,7 @@ def test_chi_square_joins_nothing(spark):
 def test_wide_claims_broadcast_small_dimensions_only(wh):
     plan = _plan(utilization.claims_wide(wh))
     assert plan.count("BroadcastHashJoin") == 3  # employers, plans and events
+
+
+def test_claims_meet_members_by_shuffle(wh):
+    assert _plan(concentration.claims_with_member(wh)).count("BroadcastHashJoin") == 1  # events
