@@ -104,3 +104,8 @@ def test_wide_claims_broadcast_small_dimensions_only(wh):
 
 def test_claims_meet_members_by_shuffle(wh):
     assert _plan(concentration.claims_with_member(wh)).count("BroadcastHashJoin") == 1  # events
+
+
+def test_claimant_sketches_grow_with_their_groups(wh):
+    plan = _plan(utilization.distinct_claimants_approx(wh))
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
