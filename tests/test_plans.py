@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carteira.operators.stats import chi_square
-from carteira.plans import actuarial, concentration, facts, records, utilization
+from carteira.plans import actuarial, concentration, facts, records, segmentation, utilization
 from carteira.plans.warehouse import Warehouse
 
 from .conftest import data_dir
@@ -109,3 +109,10 @@ def test_claims_meet_members_by_shuffle(wh):
 def test_claimant_sketches_grow_with_their_groups(wh):
     plan = _plan(utilization.distinct_claimants_approx(wh))
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
+def test_hospital_share_never_broadcasts_claims(wh):
+    wide = utilization.claims_wide(wh)
+    cohorts = wh["dim_beneficiario"].select("beneficiario_id", F.lit("A").alias("coorte"))
+    plan = _plan(segmentation.cohort_hospital_share(cohorts, wide))
+    assert plan.count("BroadcastHashJoin") == _plan(wide).count("BroadcastHashJoin")
