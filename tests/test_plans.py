@@ -116,3 +116,9 @@ def test_hospital_share_never_broadcasts_claims(wh):
     cohorts = wh["dim_beneficiario"].select("beneficiario_id", F.lit("A").alias("coorte"))
     plan = _plan(segmentation.cohort_hospital_share(cohorts, wide))
     assert plan.count("BroadcastHashJoin") == _plan(wide).count("BroadcastHashJoin")
+
+
+def test_insurer_profile_reads_claims_once(wh):
+    wide = utilization.claims_wide(wh)
+    profile = segmentation.insurer_profile(segmentation.member_features(wide), wide)
+    assert "FileScan" not in _plan(profile)  # every section starts from the stored members
