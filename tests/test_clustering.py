@@ -22,3 +22,18 @@ def test_planted_clusters(spark):
     means = np.array([pts[found == j].mean(axis=0) for j in range(4)])
     dist = ((pts[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
     assert (dist.argmin(axis=1) == found).all()
+
+
+def test_starts_fitted_to_cells_settle_on_all_rows(spark):
+    rng = np.random.default_rng(8)
+    pts = rng.gamma(2.0, 1.0, (6000, 2))  # no gaps between clusters, so many rows lie near a border
+    df = spark.createDataFrame(pd.DataFrame({"k": np.arange(6000), "a": pts[:, 0], "b": pts[:, 1]}))
+
+    def labels(**more):
+        found = kmeans_best_of(df, "k", ["a", "b"], k=4, n_init=2, seed=42, **more).toPandas().sort_values("k")["cluster"].to_numpy()
+        means = np.array([pts[found == j].mean(axis=0) for j in range(4)])
+        dist = ((pts[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
+        assert (dist.argmin(axis=1) == found).all()
+        return dist.min(axis=1).sum()
+
+    assert labels(cells_from=1) <= 1.02 * labels()
