@@ -122,3 +122,8 @@ def test_insurer_profile_reads_claims_once(wh):
     wide = utilization.claims_wide(wh)
     profile = segmentation.insurer_profile(segmentation.member_features(wide), wide)
     assert "FileScan" not in _plan(profile)  # every section starts from the stored members
+
+
+def test_claims_travel_once_to_be_summed_by_contract_and_month(wh):
+    plan = _plan(facts.monthly_claims(wh["silver_utilizacao"], wh["silver_beneficiarios"]))
+    assert plan.count("Exchange hashpartitioning") == 3  # claims, members, and the sums
