@@ -43,6 +43,16 @@ def member_cost(claims: DataFrame) -> DataFrame:
                  F.count("valor_sinistro").alias("sinistros")))
 
 
+def member_cost_of_model(model: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`member_cost` of all claims in the model, summed per member key before they meet the members."""
+    per_key = (model["fct_utilizacao"].where(F.col("sk_beneficiario").isNotNull() & F.col("sk_evento_saude").isNotNull())
+               .groupBy("sk_beneficiario")
+               .agg(F.sum("valor_sinistro").alias("valor"), F.count("valor_sinistro").alias("qtd")))
+    members = model["dim_beneficiario"].select("sk_beneficiario", "beneficiario_id").where("beneficiario_id IS NOT NULL")
+    return (per_key.join(shuffled(members), "sk_beneficiario").groupBy("beneficiario_id")
+            .agg(F.coalesce(F.sum("valor"), F.lit(0)).cast(SUM_MONEY).alias("custo"), F.sum("qtd").alias("sinistros")))
+
+
 def ranked_member_cost(costs: DataFrame) -> DataFrame:
     """Members with their position by cost, most expensive first, and the cost accumulated up to it."""
     return number_rows(costs, [F.desc("custo"), F.asc("beneficiario_id")], "posicao",

@@ -127,3 +127,11 @@ def test_insurer_profile_reads_claims_once(wh):
 def test_claims_travel_once_to_be_summed_by_contract_and_month(wh):
     plan = _plan(facts.monthly_claims(wh["silver_utilizacao"], wh["silver_beneficiarios"]))
     assert plan.count("Exchange hashpartitioning") == 3  # claims, members, and the sums
+
+
+def test_member_cost_sums_claims_before_they_meet_members(wh):
+    costs = concentration.member_cost_of_model(wh)
+    want = concentration.member_cost(concentration.claims_with_member(wh))
+    assert costs.schema.simpleString() == want.schema.simpleString()
+    assert sorted(costs.collect()) == sorted(want.collect())
+    assert re.search(r"hashpartitioning\(sk_beneficiario#\d+L.*\n.*HashAggregate\(keys=\[sk_beneficiario", _plan(costs))
