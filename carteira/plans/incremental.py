@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.functions import domain as D
+from carteira.functions.cleansing import parse_date
 from carteira.operators.ordering import number_rows
 from carteira.plans import dimensions, facts
 from carteira.plans.silver import claims_columns
@@ -80,8 +81,9 @@ class StandingWarehouse:
             return
         number = len(before) + 1
         clean = claims_columns(raw.dropDuplicates(), row.alias("linha")).withColumn("mes", month_of("data_evento"))
-        months = {r[0] for r in clean.select("mes").distinct().collect()}
-        known = self.stored.table(CLAIMS, months, state)
+        # Copies change no month, so the months are read without looking for copies.
+        arrived = raw.select(parse_date("data_evento").alias("dia")).select(month_of("dia").alias("mes"))
+        known = self.stored.table(CLAIMS, {r[0] for r in arrived.distinct().collect()}, state) if state else None
         if known is not None:
             same = F.col("evento_id").eqNullSafe(F.col("k_id")) & (F.col("linha") == F.col("k_linha"))
             clean = clean.join(known.select(F.col("evento_id").alias("k_id"), F.col("linha").alias("k_linha")), same, "left_anti")
