@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carteira.operators.stats import chi_square
 from carteira.plans import actuarial, concentration, facts, records, segmentation, utilization
+from carteira.plans.silver import clean_claims
 from carteira.plans.warehouse import Warehouse
 
 from .conftest import data_dir
@@ -135,3 +136,8 @@ def test_member_cost_sums_claims_before_they_meet_members(wh):
     assert costs.schema.simpleString() == want.schema.simpleString()
     assert sorted(costs.collect()) == sorted(want.collect())
     assert re.search(r"hashpartitioning\(sk_beneficiario#\d+L.*\n.*HashAggregate\(keys=\[sk_beneficiario", _plan(costs))
+
+
+def test_claims_travel_before_copies_are_looked_for(wh):
+    plan = _plan(clean_claims(wh.raw("utilizacao")))
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
