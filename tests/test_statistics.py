@@ -155,3 +155,27 @@ def test_few_different_values_are_dealt_out_together(spark, monkeypatch):
     assert dealt["p95"] != shuffled["p95"]  # drawn another way
     assert dealt["p_valor"] == pytest.approx(shuffled["p_valor"], abs=0.04)
     assert dealt["p95"] == pytest.approx(shuffled["p95"], rel=0.08)
+
+
+def test_many_rows_are_dealt_out_by_cells(spark, monkeypatch):
+    # made-up skewed costs with one dominant member
+    df = spark.range(60_000).selectExpr(
+        "id k", "case when id = 7 then 3e6 else exp(5 + 1.2 * randn(4)) end x", "if(rand(5) < 0.3, 'a', 'b') g").cache()
+    shuffled = permutation_tests(df, "k", "x", ["g"], reps=2000, seed=1).first()
+    monkeypatch.setattr(permutation, "DRAWS_PER_SHUFFLED_ROW", 1)
+    monkeypatch.setattr(permutation, "_shuffled_blocks", None)  # rows are counted only, never moved
+    dealt = permutation_tests(df, "k", "x", ["g"], reps=2000, seed=1).first()
+    assert dealt["estatistica"] == shuffled["estatistica"]
+    assert dealt["p_valor"] == pytest.approx(shuffled["p_valor"], abs=0.05)
+    assert dealt["p95"] == pytest.approx(shuffled["p95"], rel=0.03)
+
+
+def test_cells_keep_the_spread_of_their_rows():
+    x = np.random.default_rng(2).lognormal(5, 1.5, 200_000)
+    group = [{"n": len(x), "s": x.sum(), "v": x.var(), "lo": x.min(), "hi": x.max()}]
+    mean, spread = permutation._cell_scale(group, 2)
+    z = (x - mean) / spread
+    cell = np.unique(np.floor(np.arcsinh(z) / permutation.CELL_WIDTH), return_inverse=True)[1]
+    means = (np.bincount(cell, x) / np.bincount(cell))[cell]
+    assert means.std() / x.std() > 1 - 1e-5 and cell.max() < 1500
+    assert permutation._cell_scale([{**group[0], "n": 3000, "s": x.mean() * 3000}], 2) is None  # few rows are shuffled
