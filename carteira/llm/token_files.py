@@ -7,10 +7,12 @@ stretch of ids begins; all its stretches are decoded side by side.
 
 from __future__ import annotations
 
+import re
 import uuid
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,11 @@ BLOCK_IDS = 1 << 18
 STRETCH = 128
 #: Encoded words that a task remembers.
 WORDS_KNOWN = 400_000
+#: Words that are encoded in one call.
+ROW_WORDS = 300
+#: Marks that may follow a word.
+MARKS = b"!#$%&*,.:;?|"
+LAST_LETTER_OR_MARK = re.compile(rb"[A-Za-z!#$%&*,.:;?|]$")
 _IDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 _COUNTS = pa.schema([("id", pa.int32()), ("n", pa.int64())])
 _BLOCKS = pa.schema([("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
@@ -41,9 +48,11 @@ def word_encoder(definition: str, known: int = WORDS_KNOWN, dtype: str = "<u4")
     """Token ids (as bytes of ``dtype``) of UTF-8 texts under a ``tokenizers`` JSON definition.
 
     Where the vocabulary drops white space, the ids of a text are those of its words in a row, and each word is
-    encoded once. Other vocabularies get whole texts. The tasks of a Python worker share the words known.
+    encoded once; where it also drops case and parts words from the marks behind them, each word is encoded once for
+    all its cases and marks. Other vocabularies get whole texts. The tasks of a Python worker share the words known.
     """
     tokenizer = Tokenizer.from_str(definition)
+    width = np.dtype(dtype).itemsize
 
     def fresh(texts: list[bytes]) -> list[bytes]:
         found = [tokenizer.encode(t.decode("utf-8", "replace"), add_special_tokens=False).ids for t in texts]
@@ -52,15 +61,43 @@ def word_encoder(definition: str, known: int = WORDS_KNOWN, dtype: str = "<u4")
     whole, first, second = fresh([b" it's  one\n", b"it's", b"one"])
     if whole != first + second:
         return fresh
+    marked, marks, upper = fresh([b"one.!", b".!", b"ONE"])
+    # A token of its own, such as <|end|>, must not come about or be cut in two.
+    own = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+    parted = marked == second + marks and upper == second and not any(LAST_LETTER_OR_MARK.search(t) for t in own)
     ids: dict[bytes, bytes] = {}
+    parts: dict[bytes, bytes] = {}
+
+    def in_rows(words: list[bytes]) -> Iterator[bytes]:
+        """Ids of each word; one call encodes a row of words, and the places of its tokens tell them apart."""
+        for low in range(0, len(words), ROW_WORDS):
+            row = [w.decode("utf-8", "replace") for w in words[low:low + ROW_WORDS]]
+            found = tokenizer.encode(" ".join(row), add_special_tokens=False)
+            data, begin = np.array(found.ids, dtype).tobytes(), [a for a, _ in found.offsets]
+            cuts = (np.searchsorted(begin, np.cumsum([0] + [len(w) + 1 for w in row])) * width).tolist()
+            yield from [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def split(word: bytes) -> tuple[bytes, bytes]:
+        stem = word.rstrip(MARKS)
+        if not stem[-1:].isalpha():
+            return word, b""
+        return stem.lower() if stem.isalpha() else stem, word[len(stem):]
 
     def encode(texts: list[bytes]) -> list[bytes]:
         words = [t.split() for t in texts]
-        if len(ids) > known:
-            ids.clear()
-        new = list({w for part in words for w in part if w not in ids})
-        ids.update(zip(new, fresh(new)))
-        return [b"".join([ids[w] for w in part]) for part in words]
+        for memory in (ids, parts):
+            if len(memory) > known:
+                memory.clear()
+        new = list(set(chain.from_iterable(words)).difference(ids))
+        if parted:
+            pairs = [split(w) for w in new]
+            fragments = list(set(chain.from_iterable(pairs)).difference(parts, [b""]))
+            parts.update(zip(fragments, in_rows(fragments)))
+            parts[b""] = b""
+            ids.update(zip(new, [parts[a] + parts[b] for a, b in pairs]))
+        else:
+            ids.update(zip(new, in_rows(new)))
+        return [b"".join(map(ids.__getitem__, part)) for part in words]
     return encode
 
 

@@ -127,3 +127,25 @@ def test_perfect_hash_places_every_key_once():
     assert sorted(places(keys).tolist()) == list(range(len(keys)))
     assert (places(keys + 1)[~np.isin(keys + 1, keys)] == -1).all()
     assert alignment.PerfectHash(keys[:0])(keys[:5]).tolist() == [-1] * 5
+
+
+def test_words_are_encoded_in_rows_whatever_their_case_and_marks(monkeypatch):
+    definition, calls = vocabulary("word_bpe_49k.json"), []
+    plain = Tokenizer.from_str(definition)
+
+    class Watched:
+        get_added_tokens_decoder = plain.get_added_tokens_decoder
+
+        def encode(self, text, **options):
+            calls.append(text)
+            return plain.encode(text, **options)
+
+    monkeypatch.setattr(token_files, "Tokenizer", type("Made", (), {"from_str": staticmethod(lambda _: Watched())}))
+    encode = token_files.word_encoder.__wrapped__(definition)
+    calls.clear()
+    # made-up texts: names of special tokens in other cases and beside marks, accents that combine, marks of several kinds
+    texts = ["Corpus corpus, CORPUS!? word.", "<|ENDOFTEXT|>. x<|endoftext|>, a<|endoftext|", "it's. IT'S one's, x—, e\u0301. H\u0331. 12."]
+    got = encode([texts[0].encode()])
+    assert len(calls) == 1 and sorted(calls[0].split()) == ["!?", ",", ".", "corpus", "word"]
+    got += encode([t.encode() for t in texts[1:]])
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
