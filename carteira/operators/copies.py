@@ -1,0 +1,30 @@
+"""Repeated rows of a large table, dropped without moving the rows that have no copy."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Places for hashes, in bitmaps of 2**15 bits: 16 MB for a table of any size.
+PLACES = 1 << 27
+_BITS = 15
+
+
+def without_copies(df: DataFrame) -> DataFrame:
+    """``df`` with rows that are equal in every column kept once.
+
+    At first only a hash of each row travels. Hashes met more than once mark their place in a bitmap; rows at marked
+    places are compared in full, and all others have no copy and stay where they are.
+    """
+    columns = df.columns
+    hashed = df.select(F.xxhash64(*columns).alias("h"))
+    place = F.col("h").bitwiseAND(F.lit(PLACES - 1))
+    bitmap, bit = F.shiftright(place, _BITS), place.bitwiseAND(F.lit((1 << _BITS) - 1))
+    marks = (hashed.repartition("h").groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+             .groupBy(bitmap.alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("marked")))
+    byte = F.conv(F.hex(F.substring("marked", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    repeated = F.coalesce(F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1, F.lit(False))
+    rows = (df.select(F.struct(*columns).alias("row"), F.xxhash64(*columns).alias("h")).withColumn("bitmap", bitmap)
+            .join(F.broadcast(marks), "bitmap", "left"))
+    return (rows.where(~repeated).select("row.*")
+            .unionByName(rows.where(repeated).select("row.*").repartition(*columns).dropDuplicates()))
