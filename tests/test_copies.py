@@ -1,12 +1,16 @@
-"""Rows without a copy stay where they are."""
+"""Rows without a copy stay where they are; claims meet their members as short rows."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from carteira.operators import copies
+from carteira.plans import segmentation, utilization
 from carteira.plans.silver import clean_claims
+from carteira.plans.warehouse import Warehouse
 
+from .conftest import same_rows
 from .fixtures import raw_tables
 
 
@@ -23,3 +27,21 @@ def test_claims_without_a_copy_are_not_moved(spark):
     plan = clean_claims(raw_tables(spark)["utilizacao"])._jdf.queryExecution().optimizedPlan().toString()
     others = plan.split("\n+- ")[0]  # the branch of all claims without a copy
     assert others.startswith("Union") and others.count("Repartition") == others.count("RepartitionByExpression [h#") == 1
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    raw = raw_tables(spark)
+    # made-up rows: claims without an id, a member and a contract listed twice with other values
+    raw["utilizacao"] = raw["utilizacao"].unionByName(spark.createDataFrame(
+        [(None, "100", "2025-02-10", "EXAME", "CARDIOLOGIA", "5,00"), (7, "102", "2025-02-11", "PRONTO-SOCORRO", "PEDIATRIA", "6,00"),
+         (8, "101", "2025-02-12", None, "PEDIATRIA", "6,00")], raw["utilizacao"].schema))
+    raw["beneficiarios"] = raw["beneficiarios"].unionByName(raw["beneficiarios"].where("beneficiario_id = 102").withColumn("sexo", F.lit("M")))
+    raw["contratos"] = raw["contratos"].unionByName(raw["contratos"].where("contrato_id = 10").withColumn("plano_id", F.lit("1020")))
+    return Warehouse(spark, "unused", "2025-06-30", raw_tables=raw)
+
+
+def test_features_of_the_model_are_those_of_its_wide_claims(model):
+    want = segmentation.member_features(utilization.claims_wide(model)).collect()
+    assert len(want) == 4
+    assert same_rows(segmentation.member_features_of_model(model).collect(), want) == (True, "")
