@@ -22,14 +22,21 @@ HCC, REST, RATIO = "HCC", "DEMAIS", "RAZAO"
 TOP_PERCENTS = (1, 2, 5, 10, 20, 50)
 
 
-def claims_with_member(model: Mapping[str, DataFrame]) -> DataFrame:
-    """Claims with event attributes (inner join) and the claimant's member attributes (left join)."""
+def _claims_of(members: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
+    """Claims with event attributes (inner join) and those that ``members`` has by member key (left join)."""
     events = model["dim_evento_saude"].select("sk_evento_saude", "tipo_evento", "especialidade", "grupo_evento",
                                               "flag_ps_evitavel")
+    claims = model["fct_utilizacao"].select("sk_beneficiario", "sk_evento_saude", "evento_id", "valor_sinistro")
+    # events last: claims travel to their members with a short key instead of its texts
+    return claims.join(shuffled(members), "sk_beneficiario", "left").join(events, "sk_evento_saude")
+
+
+def claims_with_member(model: Mapping[str, DataFrame]) -> DataFrame:
+    """Claims with event attributes (inner join) and the claimant's member attributes (left join)."""
     members = model["dim_beneficiario"].select("sk_beneficiario", "beneficiario_id", "sexo", "idade",
                                                "faixa_etaria", "tipo_beneficiario", "data_adesao",
                                                "data_cancelamento", "flag_ativo")
-    df = model["fct_utilizacao"].join(events, "sk_evento_saude").join(shuffled(members), "sk_beneficiario", "left")
+    df = _claims_of(members, model)
     return df.select("evento_id", "valor_sinistro", "tipo_evento", "especialidade", "grupo_evento",
                      "flag_ps_evitavel", "beneficiario_id", "sexo", "idade", "faixa_etaria", "tipo_beneficiario",
                      "data_adesao", "data_cancelamento", "flag_ativo")

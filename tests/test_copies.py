@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from carteira.operators import copies
-from carteira.plans import segmentation, utilization
+from carteira.plans import concentration, segmentation, utilization
 from carteira.plans.silver import clean_claims
 from carteira.plans.warehouse import Warehouse
 
@@ -45,3 +47,8 @@ def test_features_of_the_model_are_those_of_its_wide_claims(model):
     want = segmentation.member_features(utilization.claims_wide(model)).collect()
     assert len(want) == 4
     assert same_rows(segmentation.member_features_of_model(model).collect(), want) == (True, "")
+
+
+def test_claims_meet_their_members_before_their_event_texts(model):
+    plan = concentration.claims_with_member(model)._jdf.queryExecution().analyzed().toString()
+    assert re.findall(r"Join (\w+)", plan)[0] == "Inner"  # the outermost join is that with the events
