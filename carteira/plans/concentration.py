@@ -112,12 +112,26 @@ def population_for_half_cost(curve: DataFrame, share: float = 50.0) -> DataFrame
     return body.agg(D.pct(F.count_if(F.col("pct_custo") <= share), F.count(F.lit(1))).alias("pct_membros"))
 
 
-def high_cost_claim_flags(claims: DataFrame, ranked: DataFrame, pct: int = 5) -> DataFrame:
-    """Label each claim HCC when its member is among the top ceil(n pct / 100) by cost, else DEMAIS."""
+def _labelled(df: DataFrame, ranked: DataFrame, pct: int) -> DataFrame:
     totals = ranked.agg(F.count(F.lit(1)).alias("__n"))
     top = (attach_totals(ranked, totals).where(F.col("posicao") <= F.floor((F.col("__n") * pct + 99) / 100))
            .select("beneficiario_id", F.lit(HCC).alias("__g")))
-    df = claims.join(shuffled(top), "beneficiario_id", "left")
+    return df.join(shuffled(top), "beneficiario_id", "left")
+
+
+def high_cost_claim_flags(claims: DataFrame, ranked: DataFrame, pct: int = 5) -> DataFrame:
+    """Label each claim HCC when its member is among the top ceil(n pct / 100) by cost, else DEMAIS."""
+    return _flag_columns(_labelled(claims, ranked, pct))
+
+
+def high_cost_claim_flags_of_model(model: Mapping[str, DataFrame], ranked: DataFrame, pct: int = 5) -> DataFrame:
+    """:func:`high_cost_claim_flags` of all claims in the model; members are labelled before the claims meet them."""
+    members = model["dim_beneficiario"].select("sk_beneficiario", "beneficiario_id", "sexo", "idade", "faixa_etaria",
+                                               "tipo_beneficiario", "flag_ativo")
+    return _flag_columns(_claims_of(_labelled(members, ranked, pct), model))
+
+
+def _flag_columns(df: DataFrame) -> DataFrame:
     return df.select("evento_id", "beneficiario_id", "valor_sinistro", "tipo_evento", "especialidade", "idade",
                      "faixa_etaria", "sexo", "tipo_beneficiario", "flag_ativo",
                      F.coalesce(F.col("__g"), F.lit(REST)).alias("grupo"))

@@ -52,3 +52,11 @@ def test_features_of_the_model_are_those_of_its_wide_claims(model):
 def test_claims_meet_their_members_before_their_event_texts(model):
     plan = concentration.claims_with_member(model)._jdf.queryExecution().analyzed().toString()
     assert re.findall(r"Join (\w+)", plan)[0] == "Inner"  # the outermost join is that with the events
+
+
+def test_labels_of_the_model_are_those_of_its_claims(model):
+    claims = concentration.claims_with_member(model)
+    ranked = concentration.ranked_member_cost(concentration.member_cost(claims))
+    want = concentration.high_cost_claim_flags(claims, ranked).collect()
+    assert same_rows(concentration.high_cost_claim_flags_of_model(model, ranked).collect(), want) == (True, "")
+    assert {r["grupo"] for r in want} == {"HCC", "DEMAIS"}
